@@ -72,3 +72,46 @@ def price_panel(bars: DataFrame) -> DataFrame:
     return chosen.filter(F.col("chosen") & F.col("close").isNotNull() & (F.col("close") > 0)).select(
         *[F.col(c) for c in PANEL_COLUMNS]
     )
+
+
+def _drop_reason() -> Column:
+    return (
+        F.when(~F.col("chosen"), F.lit("superseded or repeated"))
+        .when(F.col("close").isNull(), F.lit("missing close"))
+        .when(F.col("close") <= 0, F.lit("non-positive close"))
+    )
+
+
+def quarantined_bars(bars: DataFrame) -> DataFrame:
+    """Landed rows that the panel does not keep, each with a ``reason``."""
+    marked = mark_chosen_bars(bars).withColumn("reason", _drop_reason())
+    return marked.filter(F.col("reason").isNotNull()).drop("chosen")
+
+
+def validation_report(bars: DataFrame) -> DataFrame:
+    """Per distinct ticker: row counts, repeated dates, missing and non-positive closes,
+    missing volumes, date range and the rows the panel keeps.
+
+    Law: ``usable_rows <= dates <= rows``.  Both levels of grouping reuse the ticker
+    partitioning of the deduplication window, so the report costs one exchange.
+    """
+    marked = mark_chosen_bars(bars)
+    usable = F.col("chosen") & F.col("close").isNotNull() & (F.col("close") > 0)
+    per_date = marked.groupBy("ticker", "date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("close").isNull()).alias("null_close"),
+        F.count_if(F.col("close") <= 0).alias("nonpositive_close"),
+        F.count_if(F.col("volume").isNull()).alias("null_volume"),
+        F.count_if(usable).alias("usable"),
+    )
+    return per_date.groupBy("ticker").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count(F.lit(1)).alias("dates"),
+        F.count_if(F.col("n") >= 2).alias("repeated_dates"),
+        F.sum("null_close").cast("bigint").alias("null_close"),
+        F.sum("nonpositive_close").cast("bigint").alias("nonpositive_close"),
+        F.sum("null_volume").cast("bigint").alias("null_volume"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.sum("usable").cast("bigint").alias("usable_rows"),
+    )
