@@ -27,7 +27,9 @@ PANEL_SQL = """
 panel AS (
   SELECT date, ticker, open, high, low, close, adj_close, volume FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker, date
-                                 ORDER BY loaded_at DESC, close DESC NULLS LAST) AS rn
+                                 ORDER BY loaded_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+                                          high DESC NULLS LAST, low DESC NULLS LAST,
+                                          adj_close DESC NULLS LAST, volume DESC NULLS LAST) AS rn
     FROM (SELECT date, ticker,
                  CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
                  CASE WHEN isnan(high) THEN NULL ELSE high END AS high,

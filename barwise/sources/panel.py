@@ -47,9 +47,14 @@ def clean_bars(bars: DataFrame) -> DataFrame:
 
 
 def _latest_first() -> list[Column]:
-    # Latest load wins; ties go to the larger close.  Only these two columns decide, so
-    # a job that needs just the close reads just (ticker, date, close, loaded_at).
-    return [F.col("date").asc(), F.col("loaded_at").desc(), F.col("close").desc_nulls_last()]
+    # Latest load wins; ties go to the larger close.  Rows that tie on both are ordered
+    # by their remaining values (non-null and larger first), so the choice never
+    # depends on arrival order.  The close of the chosen row does not depend on that
+    # last rule.
+    rest = ["open", "high", "low", "adj_close", "volume"]
+    return [F.col("date").asc(), F.col("loaded_at").desc(), F.col("close").desc_nulls_last()] + [
+        F.col(c).desc_nulls_last() for c in rest
+    ]
 
 
 def mark_chosen_bars(bars: DataFrame) -> DataFrame:
