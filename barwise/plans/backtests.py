@@ -20,7 +20,7 @@ from barwise.operators.backtest import (
     with_positions,
 )
 from barwise.operators.timeseries import ordered_head
-from barwise.plans.common import CURVES_SQL, PANEL_SQL, panel_of
+from barwise.plans.common import CURVES_SQL, PANEL_SQL, closes_of
 from barwise.session import scratch_path
 from barwise.sources.tables import read_table
 
@@ -30,12 +30,12 @@ METRIC_COLUMNS = ["ticker", "sharpe", "annual_return", "annual_vol", "max_drawdo
 
 def momentum_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """12-1 momentum position (0 or 1) on every panel row."""
-    return with_positions(panel_of(spark, base_dir), momentum_strategy()).select("date", "ticker", "position")
+    return with_positions(closes_of(spark, base_dir), momentum_strategy()).select("date", "ticker", "position")
 
 
 def momentum_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-row momentum backtest curve, including the drawdown column."""
-    return strategy_curves(with_positions(panel_of(spark, base_dir), momentum_strategy()))
+    return strategy_curves(with_positions(closes_of(spark, base_dir), momentum_strategy()))
 
 
 def strategy_pnl(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def write_backtest(result: BacktestResult, out_dir: str) -> BacktestFiles:
 
 def momentum_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The backtest command: momentum on every ticker, written out; returns the metrics."""
-    panel = panel_of(spark, base_dir)
+    panel = closes_of(spark, base_dir)
     files = write_backtest(run_backtest(panel), scratch_path(spark, "backtest"))
     return backtest_metrics(spark.read.parquet(files.curves)).select(*METRIC_COLUMNS)
 
@@ -121,12 +121,12 @@ def best_sharpe_head(spark: SparkSession, base_dir: str, n: int = 20) -> DataFra
 
 def strategy_positions_aligned(spark: SparkSession, base_dir: str) -> DataFrame:
     """User strategy positions on each ticker's panel dates, missing ones flat."""
-    return align_positions(panel_of(spark, base_dir), read_table(spark, base_dir, "strategy_positions"))
+    return align_positions(closes_of(spark, base_dir), read_table(spark, base_dir, "strategy_positions"))
 
 
 def custom_strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk and return metrics of user-supplied positions per (strategy, ticker)."""
-    result = positions_backtest(panel_of(spark, base_dir), read_table(spark, base_dir, "strategy_positions"))
+    result = positions_backtest(closes_of(spark, base_dir), read_table(spark, base_dir, "strategy_positions"))
     return result.metrics.select("strategy", *METRIC_COLUMNS)
 
 

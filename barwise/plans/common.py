@@ -9,14 +9,19 @@ from barwise.sources.panel import price_panel
 from barwise.sources.tables import read_table
 
 
-def panel_of(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned price panel of ``base_dir``'s landed bars."""
-    return price_panel(read_table(spark, base_dir, "price_bars"))
+def panel_of(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The cleaned price panel of ``base_dir``'s landed bars (optionally only ``columns``)."""
+    return price_panel(read_table(spark, base_dir, "price_bars"), columns)
+
+
+def closes_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``date, ticker, close`` of the cleaned panel; the scan reads only what that needs."""
+    return panel_of(spark, base_dir, ["close"])
 
 
 def returns_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """``date, ticker, ret``: daily log returns of the cleaned panel."""
-    return log_returns(panel_of(spark, base_dir))
+    return log_returns(closes_of(spark, base_dir))
 
 
 # SQL statements of the same jobs, for DuckDB over the stored tables registered as views

@@ -155,7 +155,7 @@ def write_sector_volume_csv(totals: DataFrame, path: str) -> None:
 
 def sector_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total panel volume per sector, sectors from the constituent pages."""
-    rows = constituents.with_sector(panel_of(spark, base_dir), sector_map(spark, base_dir))
+    rows = constituents.with_sector(panel_of(spark, base_dir, ["volume"]), sector_map(spark, base_dir))
     return sector_totals(rows)
 
 

@@ -11,7 +11,7 @@ from barwise.operators.backtest import backtest_metrics, strategy_curves, with_p
 from barwise.operators.features import build_features
 from barwise.operators.timeseries import log_returns
 from barwise.plans.backtests import momentum_metrics, summarise_metrics
-from barwise.plans.common import panel_of
+from barwise.plans.common import closes_of
 from barwise.plans.forecasting import classification_report, materialise
 from barwise.plans.ingest import sector_map
 from barwise.plans.risk import MC_PATHS, MC_SEED, PROFIT_FEE, VAR_CONFIDENCE, VAR_HORIZON
@@ -80,7 +80,7 @@ def build_risk_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> Da
 def risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """VaR, shortfall, profit bound and forecast scores per ticker, with the panel
     profile and backtest summary attached."""
-    return build_risk_report(spark, panel_of(spark, base_dir), scratch_path(spark, "risk-report"))
+    return build_risk_report(spark, closes_of(spark, base_dir), scratch_path(spark, "risk-report"))
 
 
 def sector_backtest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

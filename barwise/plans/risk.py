@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import profit, risk
-from barwise.plans.common import PANEL_SQL, RETURNS_SQL, panel_of, returns_of
+from barwise.plans.common import PANEL_SQL, RETURNS_SQL, closes_of, returns_of
 
 VAR_CONFIDENCE = 0.99
 VAR_HORIZON = 10
@@ -40,17 +40,17 @@ def var_report(spark: SparkSession, base_dir: str, confidence: float = VAR_CONFI
 
 def max_profit_with_fee(spark: SparkSession, base_dir: str, fee: float = PROFIT_FEE) -> DataFrame:
     """Best perfect-foresight profit per ticker with a fee per round trip."""
-    return profit.max_profit_with_fee(panel_of(spark, base_dir), fee)
+    return profit.max_profit_with_fee(closes_of(spark, base_dir), fee)
 
 
 def max_profit_k_trades(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """Best perfect-foresight profit per ticker with at most ``k`` round trips."""
-    return profit.max_profit_k_trades(panel_of(spark, base_dir), k)
+    return profit.max_profit_k_trades(closes_of(spark, base_dir), k)
 
 
 def max_profit_unlimited(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of all positive close-to-close changes per ticker."""
-    return profit.max_profit_unlimited(panel_of(spark, base_dir))
+    return profit.max_profit_unlimited(closes_of(spark, base_dir))
 
 
 HISTORICAL_TAIL_SQL = RETURNS_SQL + """,

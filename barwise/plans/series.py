@@ -9,7 +9,7 @@ from barwise.operators import timeseries as ts
 from barwise.operators.aggregates import panel_profile as profile_of
 from barwise.operators.aggregates import return_stats as stats_of
 from barwise.functions.windows import cumulative
-from barwise.plans.common import PANEL_SQL, RETURNS_SQL, panel_of, returns_of
+from barwise.plans.common import PANEL_SQL, RETURNS_SQL, closes_of, panel_of, returns_of
 
 
 def log_returns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def drawdown_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worst drawdown of each panel ticker's growth curve; 0.0 without a return row."""
-    panel = ts.with_log_returns(panel_of(spark, base_dir))
+    panel = ts.with_log_returns(closes_of(spark, base_dir))
     # On each ticker's first row ret is NULL, so growth and drawdown are NULL there and
     # single-row tickers still get a row (with 0.0).
     growth = panel.withColumn("growth", F.exp(F.sum("ret").over(cumulative())))
@@ -50,14 +50,14 @@ def max_drawdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rolling_avg_volume(spark: SparkSession, base_dir: str, window: int = 20) -> DataFrame:
     """Trailing average volume, partial windows included."""
-    return ts.rolling_avg_volume(panel_of(spark, base_dir), window).select(
+    return ts.rolling_avg_volume(panel_of(spark, base_dir, ["volume"]), window).select(
         "date", "ticker", "volume", f"avg_volume_{window}d"
     )
 
 
 def cross_sectional_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of each ticker's close among all tickers on the same date (1 = highest)."""
-    return ts.cross_sectional_rank(panel_of(spark, base_dir)).select("date", "ticker", "close", "rank_close")
+    return ts.cross_sectional_rank(closes_of(spark, base_dir)).select("date", "ticker", "close", "rank_close")
 
 
 def top_ranked_head(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
@@ -69,7 +69,7 @@ def top_ranked_head(spark: SparkSession, base_dir: str, n: int = 20) -> DataFram
 
 def momentum_signal(spark: SparkSession, base_dir: str, lookback: int = 252) -> DataFrame:
     """Close over the close ``lookback`` rows earlier, minus one (no skip period)."""
-    return ts.momentum_signal(panel_of(spark, base_dir), lookback).select(
+    return ts.momentum_signal(closes_of(spark, base_dir), lookback).select(
         "date", "ticker", "close", "lagged_close", f"momentum_{lookback}d"
     )
 
@@ -100,7 +100,7 @@ def approx_return_median(spark: SparkSession, base_dir: str, accuracy: int = 100
 
 def panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row: panel rows, distinct tickers and dates, first and last date."""
-    return profile_of(panel_of(spark, base_dir))
+    return profile_of(closes_of(spark, base_dir))
 
 
 

@@ -106,12 +106,15 @@ def parse_member_page(page_id: int, html: str) -> list[dict]:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["page_id", "symbol", "security", "sector", "sub_industry", "error"]
+    text_columns = ["symbol", "security", "sector", "sub_industry", "error"]
     for batch in batches:
         rows: list[dict] = []
         for page_id, html in zip(batch["page_id"], batch["html"]):
             rows.extend(parse_member_page(int(page_id), html))
-        yield pd.DataFrame(rows, columns=columns)
+        out = {"page_id": pd.Series([r["page_id"] for r in rows], dtype="int64")}
+        for name in text_columns:
+            out[name] = pd.Series([r.get(name) for r in rows], dtype=object)
+        yield pd.DataFrame(out)
 
 
 def parse_member_pages(pages: DataFrame) -> DataFrame:

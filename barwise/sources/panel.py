@@ -46,36 +46,45 @@ def clean_bars(bars: DataFrame) -> DataFrame:
     return bars.select(*cols)
 
 
-def _latest_first() -> list[Column]:
+TIE_BREAK_COLUMNS = ["open", "high", "low", "adj_close", "volume"]
+
+
+def _latest_first(columns: list[str] | None = None) -> list[Column]:
     # Latest load wins; ties go to the larger close.  Rows that tie on both are ordered
     # by their remaining values (non-null and larger first), so the choice never
     # depends on arrival order.  The close of the chosen row does not depend on that
-    # last rule.
-    rest = ["open", "high", "low", "adj_close", "volume"]
+    # last rule, so a job that keeps only some columns breaks ties on those alone and
+    # the scan reads nothing else.
+    rest = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
     return [F.col("date").asc(), F.col("loaded_at").desc(), F.col("close").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in rest
     ]
 
 
-def mark_chosen_bars(bars: DataFrame) -> DataFrame:
-    """Cleaned bars with ``chosen``: true for the one row kept per (ticker, date)."""
+def mark_chosen_bars(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Cleaned bars with ``chosen``: true for the one row kept per (ticker, date).
+
+    ``columns``, when given, are the value columns the caller keeps.
+    """
     # The first row of each date in this ordering is the chosen one.  Comparing with the
     # previous row's date keeps the work inside the ticker partitioning; a window on
     # (ticker, date) would force a second exchange before the time-series windows.
-    w = Window.partitionBy("ticker").orderBy(*_latest_first())
+    w = Window.partitionBy("ticker").orderBy(*_latest_first(columns))
     return clean_bars(bars).withColumn(
         "chosen", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
     )
 
 
-def price_panel(bars: DataFrame) -> DataFrame:
+def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The cleaned panel ``date, ticker, open, high, low, close, adj_close, volume``.
 
+    ``columns`` selects a subset (``date``, ``ticker`` and ``close`` are always kept).
     Law: no two rows share (ticker, date) and every close is positive.
     """
-    chosen = mark_chosen_bars(bars)
+    keep = PANEL_COLUMNS if columns is None else [c for c in PANEL_COLUMNS if c in {"date", "ticker", "close", *columns}]
+    chosen = mark_chosen_bars(bars, keep)
     return chosen.filter(F.col("chosen") & F.col("close").isNotNull() & (F.col("close") > 0)).select(
-        *[F.col(c) for c in PANEL_COLUMNS]
+        *[F.col(c) for c in keep]
     )
 
 
