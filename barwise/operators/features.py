@@ -48,23 +48,31 @@ def build_features(returns: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
     return returns.select(*cols).dropna()
 
 
-def time_series_folds(features: DataFrame, n_splits: int = 5, key: str = "ticker",
-                      order: str = "date") -> DataFrame:
-    """Expanding-window folds: ``key, fold, order, role`` with role ``train`` or ``test``.
+def fold_rows(features: DataFrame, n_splits: int = 5, key: str = "ticker", order: str = "date") -> DataFrame:
+    """Every row of ``features`` once per expanding-window fold it belongs to, with
+    ``fold`` (int) and ``role`` (``train`` or ``test``) added.
 
-    With n rows and ``m = n // (n_splits + 1)``, fold i tests on the m rows starting at
-    ``n - (n_splits - i) * m`` and trains on every earlier row, so no fold trains on
-    the future.  Series with ``n <= n_splits`` yield nothing.
+    With n rows in a series and ``m = n // (n_splits + 1)``, fold i tests on the m rows
+    starting at ``n - (n_splits - i) * m`` and trains on every earlier row, so no fold
+    trains on the future.  Series with ``n <= n_splits`` yield nothing.  Positions are
+    windows on the series' own partitioning and the folds an explode, so the rows keep
+    that partitioning: grouping by (series, fold) afterwards needs no exchange.
     """
     if n_splits < 2:
         raise ValueError(f"n_splits must be >= 2, got {n_splits}")
-    pos = (F.row_number().over(series_window(key, order)) - 1).alias("_pos")
-    n = F.count(F.lit(1)).over(whole_series(key, order)).alias("_n")
-    rows = features.select(key, order, pos, n).filter(F.col("_n") > n_splits)
+    pos = F.row_number().over(series_window(key, order)) - 1
+    n = F.count(F.lit(1)).over(whole_series(key, order))
+    rows = features.withColumn("_pos", pos).withColumn("_n", n).filter(F.col("_n") > n_splits)
     m = F.floor(F.col("_n") / (n_splits + 1))
     folds = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
+    folds = folds.withColumn("fold", F.col("fold").cast("int"))
     start = F.col("_n") - (n_splits - F.col("fold")) * m
     role = F.when(F.col("_pos") < start, F.lit("train")).when(F.col("_pos") < start + m, F.lit("test"))
-    return folds.select(key, F.col("fold").cast("int").alias("fold"), order, role.alias("role")).filter(
-        F.col("role").isNotNull()
-    )
+    return folds.withColumn("role", role).filter(F.col("role").isNotNull()).drop("_pos", "_n")
+
+
+def time_series_folds(features: DataFrame, n_splits: int = 5, key: str = "ticker",
+                      order: str = "date") -> DataFrame:
+    """Expanding-window folds: ``key, fold, order, role`` with role ``train`` or ``test``
+    (see :func:`fold_rows`)."""
+    return fold_rows(features.select(key, order), n_splits, key, order).select(key, "fold", order, "role")

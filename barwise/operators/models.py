@@ -6,9 +6,9 @@ deviation (a constant feature keeps scale 1).  Model tables hold one row per gro
 with ``coef``, ``intercept``, ``means`` and ``scales`` arrays in feature order, so
 predictions are a join and a native dot product.
 
-Ridge needs only second moments, so it is fitted with Spark aggregates: the mergeable
-``covar_pop`` of every feature pair and of each feature with the target, computed with
-partial aggregation whatever the group sizes.  Only the p-by-p solve runs in NumPy, one
+Ridge needs only second moments, so it is fitted with Spark aggregates: sums of the
+products of centred values for every feature pair and for each feature with the
+target, computed with partial aggregation whatever the group sizes.  Only the p-by-p solve runs in NumPy, one
 small system per group, vectorised with a pandas UDF.
 
 Logistic regression has no closed form: each group's rows go to a grouped pandas
@@ -18,11 +18,11 @@ it), which the trading calendar bounds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,14 +34,44 @@ def _pairs(p: int) -> list[tuple[int, int]]:
 
 
 def ridge_moments(df: DataFrame, features: Sequence[str], target: str, keys: Sequence[str]) -> DataFrame:
-    """Per group: ``n``, means, population stds and the covariances ridge needs."""
+    """Per group: ``_n``, ``_ybar``, means ``_m{i}``, population stds ``_s{i}`` and the
+    population covariances ``_c{i}_{j}`` (features) and ``_cy{i}`` (feature, target).
+
+    Two passes, the numerically stable way: each value is centred on its group mean,
+    then the centred products are summed.  Plain sums are mergeable, so the grouping
+    still pre-aggregates on the map side, and their one-field buffers keep the whole
+    aggregate inside generated code.  With keys the means are a window over the group,
+    which reuses the grouping's exchange; without keys they are a one-row aggregate
+    joined to every row by broadcast.
+    """
     feats = list(features)
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_n"), F.avg(target).alias("_ybar")]
+    keys = list(keys)
+    p = len(feats)
+    values = feats + [target]
+    if keys:
+        group = Window.partitionBy(*keys)
+        centred = df.select(
+            *keys, *[F.col(c) for c in values],
+            *[(F.col(c) - F.avg(c).over(group)).alias(f"_d{i}") for i, c in enumerate(values)],
+        )
+    else:
+        means = df.agg(*[F.avg(c).alias(f"_a{i}") for i, c in enumerate(values)])
+        centred = df.crossJoin(F.broadcast(means)).select(
+            *[F.col(c) for c in values],
+            *[(F.col(c) - F.col(f"_a{i}")).alias(f"_d{i}") for i, c in enumerate(values)],
+        )
+    n = F.count(F.lit(1))
+
+    def mean_product(i: int, j: int) -> Column:
+        return F.sum(F.col(f"_d{i}") * F.col(f"_d{j}")) / n
+
+    aggs: list[Column] = [n.alias("_n"), F.avg(target).alias("_ybar")]
     aggs += [F.avg(f).alias(f"_m{i}") for i, f in enumerate(feats)]
-    aggs += [F.stddev_pop(f).alias(f"_s{i}") for i, f in enumerate(feats)]
-    aggs += [F.covar_pop(feats[i], feats[j]).alias(f"_c{i}_{j}") for i, j in _pairs(len(feats))]
-    aggs += [F.covar_pop(f, target).alias(f"_cy{i}") for i, f in enumerate(feats)]
-    grouped = df.groupBy(*keys) if keys else df.groupBy()
+    aggs += [F.sqrt(mean_product(i, i)).alias(f"_s{i}") for i in range(p)]
+    aggs += [mean_product(i, j).alias(f"_c{i}_{j}") for i, j in _pairs(p)]
+    aggs += [mean_product(i, p).alias(f"_cy{i}") for i in range(p)]
+    aggs.append(mean_product(p, p).alias("_vy"))
+    grouped = centred.groupBy(*keys) if keys else centred.groupBy()
     return grouped.agg(*aggs)
 
 
@@ -55,6 +85,22 @@ def _solve_ridge(gram: pd.Series, rhs: pd.Series, alpha: pd.Series) -> pd.Series
     return pd.Series(out)
 
 
+def _ridge_solution(mom: Callable[[str], Column], p: int, alpha: float) -> tuple[Column, list[Column]]:
+    """Coefficients (standardised scale) and feature scales from one group's moments.
+
+    ``mom(name)`` is the column holding the moment ``name`` of :func:`ridge_moments`.
+    """
+    scale = [F.when(mom(f"_s{i}") > 0, mom(f"_s{i}")).otherwise(F.lit(1.0)) for i in range(p)]
+    n = mom("_n").cast("double")
+
+    def cov(i: int, j: int) -> Column:
+        return mom(f"_c{min(i, j)}_{max(i, j)}")
+
+    gram = F.array(*[n * cov(i, j) / (scale[i] * scale[j]) for i in range(p) for j in range(p)])
+    rhs = F.array(*[n * mom(f"_cy{i}") / scale[i] for i in range(p)])
+    return _solve_ridge(gram, rhs, F.lit(float(alpha))), scale
+
+
 def fit_ridge(df: DataFrame, features: Sequence[str], target: str = "y_next_ret",
               keys: Sequence[str] = ("ticker",), alpha: float = 1.0) -> DataFrame:
     """Ridge of ``target`` on standardised ``features`` per group.
@@ -68,24 +114,57 @@ def fit_ridge(df: DataFrame, features: Sequence[str], target: str = "y_next_ret"
     feats = list(features)
     p = len(feats)
     mom = ridge_moments(df, feats, target, list(keys))
-    scale = [F.when(F.col(f"_s{i}") > 0, F.col(f"_s{i}")).otherwise(F.lit(1.0)) for i in range(p)]
-    n = F.col("_n").cast("double")
-
-    def cov(i: int, j: int) -> Column:
-        a, b = min(i, j), max(i, j)
-        return F.col(f"_c{a}_{b}")
-
-    gram = F.array(*[n * cov(i, j) / (scale[i] * scale[j]) for i in range(p) for j in range(p)])
-    rhs = F.array(*[n * F.col(f"_cy{i}") / scale[i] for i in range(p)])
-    solved = mom.select(
+    coef, scale = _ridge_solution(F.col, p, alpha)
+    return mom.select(
         *keys,
-        _solve_ridge(gram, rhs, F.lit(float(alpha))).alias("coef"),
+        coef.alias("coef"),
         F.col("_ybar").alias("intercept"),
         F.array(*[F.col(f"_m{i}") for i in range(p)]).alias("means"),
         F.array(*scale).alias("scales"),
         F.col("_n").alias("n_obs"),
     )
-    return solved
+
+
+def ridge_fold_scores(rows: DataFrame, features: Sequence[str], target: str = "y_next_ret",
+                      keys: Sequence[str] = ("ticker", "fold"), role: str = "role",
+                      alpha: float = 1.0) -> DataFrame:
+    """Per group (``keys``): ridge fitted on the ``train`` rows, scored by the negative
+    mean squared error of its predictions on the ``test`` rows.
+
+    Both sides reduce to moments in one aggregation by (group, role).  With ``b`` the
+    coefficients on the raw feature scale, the test error ``e = y - c - b'(x - m)`` has
+    mean ``ybar_t - c - b'(xbar_t - m)`` and population variance
+    ``var(y) - 2 b'cov(x, y) + b'cov(x) b`` over the test rows, and the mean squared
+    error is their variance plus the squared mean.  No prediction is joined back to a
+    row.  ``keys..., score``; NULL when a group has no train or no test rows.
+    """
+    if alpha < 0:
+        raise ValueError(f"alpha must be >= 0, got {alpha}")
+    feats = list(features)
+    keys = list(keys)
+    p = len(feats)
+    mom = ridge_moments(rows, feats, target, keys + [role])
+    names = [c for c in mom.columns if c not in keys + [role]]
+    packed = mom.select(*keys, role, F.struct(*names).alias("_mom"))
+
+    def side(which: str) -> Column:
+        return F.first(F.when(F.col(role) == which, F.col("_mom")), ignorenulls=True).alias(f"_{which}")
+
+    paired = packed.groupBy(*keys).agg(side("train"), side("test"))
+    coef, scale = _ridge_solution(lambda name: F.col("_train")[name], p, alpha)
+    solved = paired.select(*keys, "_train", "_test", coef.alias("_coef"))
+    b = [F.col("_coef")[j] / scale[j] for j in range(p)]
+    test = F.col("_test")
+    mean_err = test["_ybar"] - F.col("_train")["_ybar"]
+    for j in range(p):
+        mean_err = mean_err - b[j] * (test[f"_m{j}"] - F.col("_train")[f"_m{j}"])
+    var_err = test["_vy"]
+    for j in range(p):
+        var_err = var_err - 2.0 * b[j] * test[f"_cy{j}"]
+        for k in range(p):
+            var_err = var_err + b[j] * b[k] * test[f"_c{min(j, k)}_{max(j, k)}"]
+    score = F.when(F.col("_train").isNotNull() & test.isNotNull(), -(var_err + mean_err * mean_err))
+    return solved.select(*keys, score.alias("score"))
 
 
 def linear_score(features: Sequence[str]) -> Column:

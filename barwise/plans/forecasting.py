@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barwise.operators import evaluation, models
 from barwise.operators.features import build_features as features_of
-from barwise.operators.features import feature_names, time_series_folds as folds_of
+from barwise.operators.features import feature_names, fold_rows, time_series_folds as folds_of
 from barwise.plans.common import RETURNS_SQL, returns_of
 from barwise.plans.ingest import sector_map
 from barwise.session import scratch_path
@@ -45,17 +45,13 @@ def fit_pooled_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fold_rows(features: DataFrame) -> DataFrame:
-    return folds_of(features, N_SPLITS).join(features, ["ticker", "date"])
+    return fold_rows(features, N_SPLITS)
 
 
 def cross_validate_ridge_scores(features: DataFrame) -> DataFrame:
     """``ticker, fold, score``: negative test MSE of ridge fitted on each fold's train rows."""
-    rows = _fold_rows(features)
-    model = models.fit_ridge(rows.filter(F.col("role") == "train"), FEATURES, "y_next_ret",
-                             ["ticker", "fold"], RIDGE_ALPHA)
-    test = models.predict(rows.filter(F.col("role") == "test"), model, FEATURES, ["ticker", "fold"])
-    err = F.col("y_next_ret") - F.col("y_pred")
-    return test.groupBy("ticker", "fold").agg((-F.avg(err * err)).alias("score"))
+    return models.ridge_fold_scores(_fold_rows(features), FEATURES, "y_next_ret", ["ticker", "fold"],
+                                    "role", RIDGE_ALPHA)
 
 
 def cross_validate_ridge(spark: SparkSession, base_dir: str) -> DataFrame:

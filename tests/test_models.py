@@ -79,3 +79,46 @@ def test_reports_have_one_row_per_ticker(spark, small):
     assert all(len(s) == 5 for s in reg.cv_scores)
     cls = fc.forecast_classification_report(spark, small).toPandas()
     assert cls.ticker.is_unique and all(len(s) == 5 for s in cls.cv_scores)
+
+
+def _ridge_fit(x, y, alpha=1.0):
+    mu = x.mean(0)
+    sd = x.std(0)
+    sd[sd == 0] = 1.0
+    z = (x - mu) / sd
+    zc = z - z.mean(0)
+    b = np.linalg.solve(zc.T @ zc + alpha * np.eye(x.shape[1]), zc.T @ (y - y.mean()))
+    return b, y.mean(), mu, sd
+
+
+def test_cross_validated_ridge_equals_refitting_each_fold(spark, medium):
+    feats = fc.build_features(spark, medium).toPandas()
+    got = fc.cross_validate_ridge(spark, medium).toPandas().set_index(["ticker", "fold"])["score"]
+    want = {}
+    for t, g in feats.sort_values("date").groupby("ticker"):
+        n = len(g)
+        if n <= 5:
+            continue
+        m = n // 6
+        x, y = g[fc.FEATURES].to_numpy(), g.y_next_ret.to_numpy()
+        for i in range(5):
+            start = n - (5 - i) * m
+            b, b0, mu, sd = _ridge_fit(x[:start], y[:start])
+            pred = b0 + ((x[start:start + m] - mu) / sd) @ b
+            want[(t, i)] = -np.mean((y[start:start + m] - pred) ** 2)
+    assert set(got.index) == set(want)
+    for k, v in want.items():
+        assert np.isclose(got[k], v, rtol=1e-7, atol=1e-14), (k, got[k], v)
+
+
+def test_fold_scores_on_a_constant_feature(spark):
+    # A feature constant in the train rows keeps scale 1; its test values still enter the error.
+    rows = [("A", 0, "train", 1.0, float(i), 0.01 * i) for i in range(8)]
+    rows += [("A", 0, "test", 2.0, float(i), 0.02 * i) for i in range(8, 12)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["ticker", "fold", "role", "c", "x", "y"]))
+    score = models.ridge_fold_scores(df, ["c", "x"], "y").first().score
+    tr = np.array([[1.0, float(i)] for i in range(8)])
+    b, b0, mu, sd = _ridge_fit(tr, np.array([0.01 * i for i in range(8)]))
+    te = np.array([[2.0, float(i)] for i in range(8, 12)])
+    pred = b0 + ((te - mu) / sd) @ b
+    assert np.isclose(score, -np.mean((np.array([0.02 * i for i in range(8, 12)]) - pred) ** 2), rtol=1e-9)
