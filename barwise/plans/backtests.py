@@ -16,6 +16,7 @@ from barwise.operators.backtest import (
     portfolio_curve,
     positions_backtest,
     run_backtest,
+    short_series,
     strategy_curves,
     with_positions,
 )
@@ -38,6 +39,11 @@ def momentum_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return strategy_curves(with_positions(closes_of(spark, base_dir), momentum_strategy()))
 
 
+def short_history_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tickers left out of every backtest for short history: ``ticker, rows``."""
+    return short_series(closes_of(spark, base_dir))
+
+
 def strategy_pnl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lagged positions, returns, PnL and equity of the default momentum strategy."""
     return momentum_curves(spark, base_dir).select(*CURVE_COLUMNS)
@@ -224,3 +230,7 @@ SELECT strategy, ticker,
        avg(pnl) * 252 AS annual_return, stddev_samp(pnl) * sqrt(252) AS annual_vol, min(dd) AS max_drawdown
 FROM dd GROUP BY strategy, ticker
 """
+
+SHORT_HISTORY_TICKERS_SQL = "WITH " + PANEL_SQL + """
+SELECT ticker, count(*) AS rows FROM panel GROUP BY ticker HAVING count(*) < 5
+"""

@@ -12,7 +12,8 @@ from barwise.operators.aggregates import sector_totals
 from barwise.plans.common import PANEL_SQL, panel_of
 from barwise.session import scratch_path
 from barwise.sources import constituents, refresh, vendor
-from barwise.sources.panel import price_panel, quarantined_bars, validation_report
+from barwise.sources.panel import price_panel, validation_report
+from barwise.sources.panel import quarantined_bars as quarantined_bars_of
 from barwise.sources.sector_lines import parse_sector_lines
 from barwise.sources.tables import PANEL_COLUMNS, read_table
 
@@ -50,7 +51,7 @@ def write_panel(bars: DataFrame, out_dir: str) -> PanelFiles:
     """
     files = PanelFiles(f"{out_dir}/panel", f"{out_dir}/quarantine", f"{out_dir}/report")
     price_panel(bars).write.mode("overwrite").partitionBy("ticker").parquet(files.panel)
-    quarantined_bars(bars).write.mode("overwrite").parquet(files.quarantine)
+    quarantined_bars_of(bars).write.mode("overwrite").parquet(files.quarantine)
     validation_report(bars).write.mode("overwrite").parquet(files.report)
     return files
 
@@ -61,6 +62,12 @@ def load_price_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_stored_panel(spark, files.panel)
 
 
+def quarantined_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed bars the cleaned panel drops, each with its ``reason``: superseded or
+    repeated, missing close, or non-positive close."""
+    return quarantined_bars_of(read_table(spark, base_dir, "price_bars"))
+
+
 def validate_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-ticker data quality report of the landed bars."""
     return validation_report(read_table(spark, base_dir, "price_bars"))
@@ -272,3 +279,40 @@ SELECT * FROM panel
 UNION ALL
 SELECT date, ticker, open, high, low, close, adj_close, volume FROM vendor_bars
 """
+
+QUARANTINED_BARS_SQL = """
+WITH b AS (
+  SELECT date, ticker,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+         volume, loaded_at, source
+  FROM price_bars),
+r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker, date
+                               ORDER BY loaded_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+                                        high DESC NULLS LAST, low DESC NULLS LAST,
+                                        adj_close DESC NULLS LAST, volume DESC NULLS LAST, source) AS rn
+  FROM b)
+SELECT date, ticker, open, high, low, close, adj_close, volume, loaded_at, source,
+       CASE WHEN rn > 1 THEN 'superseded or repeated'
+            WHEN close IS NULL THEN 'missing close'
+            ELSE 'non-positive close' END AS reason
+FROM r WHERE rn > 1 OR close IS NULL OR close <= 0
+"""
+
+REJECTED_REFRESH_REQUESTS_SQL = """
+SELECT request_id,
+       CASE WHEN end_date < start_date THEN 'end date before start date' ELSE 'no tickers requested' END AS reason
+FROM refresh_requests WHERE end_date < start_date OR len(tickers) = 0
+"""
+
+REJECTED_VENDOR_DOWNLOADS_SQL = """
+SELECT download_id,
+       CASE WHEN max(len(list_distinct(requested))) > 1 THEN 'flat download requested several tickers'
+            ELSE 'flat download requested no ticker' END AS reason
+FROM vendor_rows WHERE shape = 'flat' AND len(list_distinct(requested)) <> 1
+GROUP BY download_id
+"""

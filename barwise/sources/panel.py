@@ -56,9 +56,12 @@ def _latest_first(columns: list[str] | None = None) -> list[Column]:
     # last rule, so a job that keeps only some columns breaks ties on those alone and
     # the scan reads nothing else.
     rest = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
-    return [F.col("date").asc(), F.col("loaded_at").desc(), F.col("close").desc_nulls_last()] + [
+    order = [F.col("date").asc(), F.col("loaded_at").desc(), F.col("close").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in rest
     ]
+    # Whole rows (the quarantine) also order by source, so which copy is kept never
+    # depends on arrival order even for rows equal in every value.
+    return order + ([F.col("source").asc()] if columns is None else [])
 
 
 def mark_chosen_bars(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
