@@ -46,11 +46,11 @@ def write_panel(bars: DataFrame, out_dir: str) -> PanelFiles:
     rows with their reason, and the per-ticker validation report.
 
     Every output is overwritten as a whole, so a rerun after a stop leaves the same
-    tables.  The panel leaves the deduplication window hash-partitioned by ticker, so
-    each ticker's folder is written by a single task.
+    tables.  The panel is hash-partitioned by ticker before the write, so each
+    ticker's folder is written by a single task instead of one file per task and ticker.
     """
     files = PanelFiles(f"{out_dir}/panel", f"{out_dir}/quarantine", f"{out_dir}/report")
-    price_panel(bars).write.mode("overwrite").partitionBy("ticker").parquet(files.panel)
+    price_panel(bars).repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(files.panel)
     quarantined_bars_of(bars).write.mode("overwrite").parquet(files.quarantine)
     validation_report(bars).write.mode("overwrite").parquet(files.report)
     return files

@@ -5,11 +5,15 @@ Landed bars arrive more than once: exact re-deliveries and corrections that repe
 loaded last (ties: the larger close), reads NaN as NULL, and then drops rows whose close
 is NULL or not positive.
 
-The deduplication is a window partitioned by ticker and ordered by
-``(date, loaded_at desc, close desc)``; keeping the first row of each date leaves the
-data hash-partitioned by ticker and sorted by date, which is exactly what every
-per-ticker time-series window downstream needs.  A chain of panel -> returns ->
-backtest therefore runs on a single exchange.
+Two steps keep every task bounded.  Exact copies are dropped first by a ``distinct``
+over the columns the job needs: a hash aggregate that pre-aggregates on the map side,
+so even a row repeated across a large share of the table reaches the reducers as one
+row per map task.  The remaining rows of a (ticker, date) are then ordered by
+``(loaded_at desc, close desc, ...)`` in a window partitioned by ticker; keeping the
+first row of each date leaves the data hash-partitioned by ticker and sorted by date,
+which is what every per-ticker time-series window downstream needs, so a chain of
+panel -> returns -> backtest adds no further exchange.  After the distinct, a ticker's
+rows are bounded by its trading calendar and its corrections.
 """
 
 from __future__ import annotations
@@ -69,13 +73,10 @@ def mark_chosen_bars(bars: DataFrame, columns: list[str] | None = None) -> DataF
 
     ``columns``, when given, are the value columns the caller keeps.
     """
-    # The first row of each date in this ordering is the chosen one.  Comparing with the
-    # previous row's date keeps the work inside the ticker partitioning; a window on
-    # (ticker, date) would force a second exchange before the time-series windows.
-    w = Window.partitionBy("ticker").orderBy(*_latest_first(columns))
-    return clean_bars(bars).withColumn(
-        "chosen", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
-    )
+    # The first row of each (ticker, date) in this ordering is the chosen one.  The
+    # window is keyed by (ticker, date), so the rows spread over dates as well as tickers.
+    w = Window.partitionBy("ticker", "date").orderBy(*_latest_first(columns)[1:])
+    return clean_bars(bars).withColumn("chosen", F.row_number().over(w) == 1)
 
 
 def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -85,10 +86,10 @@ def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     Law: no two rows share (ticker, date) and every close is positive.
     """
     keep = PANEL_COLUMNS if columns is None else [c for c in PANEL_COLUMNS if c in {"date", "ticker", "close", *columns}]
-    chosen = mark_chosen_bars(bars, keep)
-    return chosen.filter(F.col("chosen") & F.col("close").isNotNull() & (F.col("close") > 0)).select(
-        *[F.col(c) for c in keep]
-    )
+    distinct_rows = clean_bars(bars).select(*keep, "loaded_at").distinct()
+    w = Window.partitionBy("ticker").orderBy(*_latest_first(keep))
+    chosen = distinct_rows.withColumn("_first", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True)))
+    return chosen.filter(F.col("_first") & F.col("close").isNotNull() & (F.col("close") > 0)).select(*keep)
 
 
 def _drop_reason() -> Column:
@@ -109,19 +110,18 @@ def validation_report(bars: DataFrame) -> DataFrame:
     """Per distinct ticker: row counts, repeated dates, missing and non-positive closes,
     missing volumes, date range and the rows the panel keeps.
 
-    Law: ``usable_rows <= dates <= rows``.  Both levels of grouping reuse the ticker
-    partitioning of the deduplication window, so the report costs one exchange.
+    Law: ``usable_rows <= dates <= rows``.  The counts are mergeable aggregates, so
+    repeated rows are counted on the map side before any shuffle; ``usable_rows`` is
+    the panel's row count per ticker, joined on ticker (one row per ticker each side).
     """
-    marked = mark_chosen_bars(bars)
-    usable = F.col("chosen") & F.col("close").isNotNull() & (F.col("close") > 0)
-    per_date = marked.groupBy("ticker", "date").agg(
+    cleaned = clean_bars(bars)
+    per_date = cleaned.groupBy("ticker", "date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("close").isNull()).alias("null_close"),
         F.count_if(F.col("close") <= 0).alias("nonpositive_close"),
         F.count_if(F.col("volume").isNull()).alias("null_volume"),
-        F.count_if(usable).alias("usable"),
     )
-    return per_date.groupBy("ticker").agg(
+    counts = per_date.groupBy("ticker").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("dates"),
         F.count_if(F.col("n") >= 2).alias("repeated_dates"),
@@ -130,5 +130,8 @@ def validation_report(bars: DataFrame) -> DataFrame:
         F.sum("null_volume").cast("bigint").alias("null_volume"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.sum("usable").cast("bigint").alias("usable_rows"),
+    )
+    usable = price_panel(bars, ["close"]).groupBy("ticker").agg(F.count(F.lit(1)).alias("usable_rows"))
+    return counts.join(usable, "ticker", "left").select(
+        *counts.columns, F.coalesce(F.col("usable_rows"), F.lit(0)).cast("bigint").alias("usable_rows")
     )

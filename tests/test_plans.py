@@ -9,9 +9,17 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_backtest_chain_shuffles_once(spark, small):
+def test_backtest_chain_shuffles_by_ticker_once(spark, small):
+    # Repeated rows are collapsed by a map-side partial aggregate before the first
+    # exchange; the whole series chain then runs on a single exchange by ticker.
     plan = _plan(backtests.momentum_metrics(spark, small))
-    assert plan.count("Exchange") == 1
+    lines = plan.split("\n")
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 2
+    assert "hashpartitioning(ticker#" in lines[exchanges[0]]
+    assert "HashAggregate" in lines[exchanges[1] + 1]
+    assert "SortAggregate" not in plan
+    assert plan.count("Sort [") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
