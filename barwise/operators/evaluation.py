@@ -7,8 +7,13 @@ the Pearson correlation of those ranks and the ROC AUC is the rank-sum statistic
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def mid_rank(value: str, group: str) -> Column:
@@ -19,6 +24,42 @@ def mid_rank(value: str, group: str) -> Column:
     return (up + n + 1 - down) / 2.0
 
 
+def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Adds ``out``, the average rank of ``value`` within ``group``, for groups of any size.
+
+    A rank window keeps a whole group in one task.  Here the rows are range-partitioned on
+    ``(group, value)``, so a large group is spread over many tasks while equal values
+    always share one.  Each task ranks its own rows with pandas (ties averaged); the
+    rows of the same group in earlier tasks, from a table of at most tasks + groups
+    counts, are added as an offset.  Each task holds one range partition in memory.
+    Rows with a NULL group or value are dropped.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
+    ordered = rows.repartitionByRange(n, F.col(group), F.col(value))
+    schema = T.StructType(rows.schema.fields + [T.StructField("_pid", T.IntegerType()),
+                                                T.StructField("_local", T.DoubleType())])
+
+    def rank_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        pdf["_pid"] = TaskContext.get().partitionId()
+        pdf["_local"] = pdf.groupby(group, sort=False)[value].rank(method="average")
+        yield pdf
+
+    local = ordered.mapInPandas(rank_partition, schema)
+    counts = local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_c"))
+    earlier = F.sum("_c").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_pid", group, F.coalesce(earlier, F.lit(0)).alias("_off"))
+    return local.join(offsets, ["_pid", group]).select(
+        *rows.columns, (F.col("_local") + F.col("_off")).alias(out)
+    )
+
+
 def pearson(a: str, b: str) -> Column:
     """Sample Pearson correlation, NULL when either side is constant (or n < 2)."""
     den = F.stddev_samp(a) * F.stddev_samp(b)
@@ -40,6 +81,22 @@ def regression_metrics(df: DataFrame, y: str, p: str, group: str) -> DataFrame:
     )
 
 
+def large_group_regression_metrics(df: DataFrame, y: str, p: str, group: str,
+                                   partitions: int | None = None) -> DataFrame:
+    """:func:`regression_metrics` for groups that may each hold a large share of the rows
+    (sectors, venues): the ranks come from :func:`spread_mid_ranks`, so no group is
+    gathered into one task; the sums are mergeable aggregates."""
+    rows = df.select(group, F.col(y).alias("_y"), F.col(p).alias("_p"))
+    ranked = spread_mid_ranks(spread_mid_ranks(rows, group, "_y", "_ry", partitions), group, "_p", "_rp", partitions)
+    err = F.col("_y") - F.col("_p")
+    return ranked.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        pearson("_ry", "_rp").alias("ic"),
+    )
+
+
 def classification_metrics(df: DataFrame, y: str, p: str, group: str) -> DataFrame:
     """``group, n, auc, accuracy``; AUC counts ties half and is NULL with one class;
     accuracy predicts up when ``p > 0.5`` strictly."""

@@ -166,7 +166,7 @@ def classification_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def per_group_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Naive return forecast error and rank correlation per sector."""
     rows = with_sector(naive_forecasts(spark, base_dir), sector_map(spark, base_dir))
-    return evaluation.regression_metrics(rows, "y_next_ret", "mean_5", "sector")
+    return evaluation.large_group_regression_metrics(rows, "y_next_ret", "mean_5", "sector")
 
 
 FEATURES_SQL = RETURNS_SQL + """,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from barwise.operators import models
 from barwise.plans import forecasting as fc
@@ -122,3 +123,32 @@ def test_fold_scores_on_a_constant_feature(spark):
     te = np.array([[2.0, float(i)] for i in range(8, 12)])
     pred = b0 + ((te - mu) / sd) @ b
     assert np.isclose(score, -np.mean((np.array([0.02 * i for i in range(8, 12)]) - pred) ** 2), rtol=1e-9)
+
+
+def test_spread_mid_ranks_equal_pandas_ranks(spark):
+    from barwise.operators.evaluation import spread_mid_ranks
+
+    rng = np.random.default_rng(7)
+    # A made-up table: one group holds most rows, values repeat, one group has one row.
+    groups = np.where(rng.random(3000) < 0.7, "big", rng.choice(["a", "b", "c"], 3000))
+    values = rng.integers(0, 50, 3000).astype(float)
+    pdf = pd.DataFrame({"g": groups, "v": values, "i": np.arange(3000)})
+    pdf.loc[len(pdf)] = ["solo", 1.0, 3000]
+    got = spread_mid_ranks(spark.createDataFrame(pdf), "g", "v", "r", partitions=7).toPandas()
+    want = pdf.assign(r=pdf.groupby("g")["v"].rank(method="average"))
+    merged = got.merge(want, on="i", suffixes=("", "_want"))
+    assert len(merged) == len(pdf)
+    assert np.allclose(merged.r, merged.r_want)
+
+
+def test_large_group_metrics_equal_window_metrics(spark, medium):
+    from barwise.operators import evaluation
+
+    rows = fc.naive_forecasts(spark, medium).withColumn("grp", (F.length("ticker") % 2).cast("string"))
+    spread = evaluation.large_group_regression_metrics(rows, "y_next_ret", "mean_5", "grp", 5).toPandas()
+    window = evaluation.regression_metrics(rows, "y_next_ret", "mean_5", "grp").toPandas()
+    a = spread.sort_values("grp").reset_index(drop=True)
+    b = window.sort_values("grp").reset_index(drop=True)
+    assert list(a.columns) == list(b.columns)
+    assert (a.n == b.n).all()
+    assert np.allclose(a[["rmse", "mae", "ic"]], b[["rmse", "mae", "ic"]], rtol=1e-9, equal_nan=True)
