@@ -151,13 +151,23 @@ def sector_map(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sector_volume_from_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Total volume per sector from the raw CSV lines."""
-    return sector_totals(parse_sector_lines(read_table(spark, base_dir, "sector_lines")))
+    """Total volume per sector from the raw CSV lines, written as CSV with a header;
+    returns the written totals."""
+    totals = sector_totals(parse_sector_lines(read_table(spark, base_dir, "sector_lines")))
+    root = scratch_path(spark, "sector-volume")
+    totals.write.mode("overwrite").parquet(f"{root}/table")
+    stored = spark.read.parquet(f"{root}/table")
+    write_sector_volume_csv(stored, f"{root}/csv")
+    return stored
 
 
 def write_sector_volume_csv(totals: DataFrame, path: str) -> None:
-    """Writes sector totals as CSV with a header, one file, sorted by sector."""
-    totals.orderBy("sector").coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Writes sector totals as CSV with a header, sorted by sector (part files in order).
+
+    Sector names keep their leading and trailing spaces.
+    """
+    (totals.orderBy("sector").write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def sector_volume(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -141,3 +141,15 @@ def test_refresh_replaces_stale_history(spark, small, scratch):
     out = ingest.refresh_prices(spark, small)
     assert set(out.columns) >= {"request_id", "ticker", "date", "close"}
     assert out.groupBy("request_id", "ticker", "date").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_sector_csv_keeps_spaces_and_header(spark, scratch):
+    totals = spark.createDataFrame([(" Tech ", 1.5), ("health", 2.0)], "sector STRING, volume DOUBLE")
+    ingest.write_sector_volume_csv(totals, f"{scratch}/csv")
+    lines = []
+    for name in sorted(os.listdir(f"{scratch}/csv")):
+        if name.endswith(".csv"):
+            with open(f"{scratch}/csv/{name}") as fh:
+                lines += fh.read().splitlines()
+    assert lines[0] == "sector,volume"
+    assert " Tech ,1.5" in lines and "health,2.0" in lines
