@@ -3,6 +3,7 @@
 from barwise.functions.columns import nan_to_null, positive_log_ratio, safe_ratio
 from barwise.functions.windows import (
     cumulative,
+    first_per_key,
     full_window,
     series_window,
     trailing,
@@ -11,6 +12,7 @@ from barwise.functions.windows import (
 
 __all__ = [
     "cumulative",
+    "first_per_key",
     "full_window",
     "nan_to_null",
     "positive_log_ratio",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -49,3 +49,15 @@ def trailing(n: int, key: str | Sequence[str] | None = "ticker", order: str = "d
 def full_window(value: Column, agg: Column, n: int, spec: WindowSpec) -> Column:
     """``agg`` over ``spec`` only where the frame holds ``n`` non-null values, else NULL."""
     return F.when(F.count(value).over(spec) == n, agg.over(spec))
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The first row of each ``keys`` group in ``order`` (give a total order for a
+    deterministic choice).
+
+    Spark plans a row number kept at 1 with a partial group limit before the exchange,
+    so each map task forwards at most one row per key: copies repeated across a large
+    share of the input are collapsed before the shuffle.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

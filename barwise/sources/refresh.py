@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.functions.windows import first_per_key
+
 from barwise.sources.tables import PANEL_COLUMNS
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -84,8 +86,7 @@ def stale_tickers(plan: DataFrame) -> DataFrame:
 
 def latest_upstream_bars(upstream: DataFrame) -> DataFrame:
     """One upstream bar per (ticker, date): the latest download, then the larger close."""
-    fields = [c for c in PANEL_COLUMNS if c not in ("ticker", "date")]
-    best = upstream.groupBy("ticker", "date").agg(
-        F.max_by(F.struct(*fields), F.struct("download_id", "close")).alias("b")
-    )
-    return best.select("date", "ticker", *[F.col(f"b.{f}").alias(f) for f in fields])
+    order = [F.col("download_id").desc()] + [
+        F.col(c).desc_nulls_last() for c in ["close", "open", "high", "low", "adj_close", "volume"]
+    ]
+    return first_per_key(upstream, ["ticker", "date"], order).select(*PANEL_COLUMNS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwise.functions.columns import nan_to_null
+from barwise.functions.windows import first_per_key
 
 VENDOR_BAR_COLUMNS = ["download_id", "date", "ticker", "open", "high", "low", "close", "adj_close", "volume"]
 
@@ -49,11 +50,8 @@ def normalise_vendor_download(vendor_rows: DataFrame) -> DataFrame:
         F.coalesce(nan_to_null(F.col("q.`Adj Close`")), close).alias("adj_close"),
         F.round(nan_to_null(F.col("q.Volume"))).cast("bigint").alias("volume"),
     ).filter(F.col("close").isNotNull() & F.col("ticker").isNotNull())
-    fields = ["open", "high", "low", "close", "adj_close", "volume"]
-    best = bars.groupBy("download_id", "ticker", "date").agg(
-        F.max_by(F.struct(*fields), F.col("close")).alias("b")
-    )
-    return best.select(*VENDOR_BAR_COLUMNS[:3], *[F.col(f"b.{f}").alias(f) for f in fields])
+    order = [F.col(c).desc_nulls_last() for c in ["close", "open", "high", "low", "adj_close", "volume"]]
+    return first_per_key(bars, ["download_id", "ticker", "date"], order).select(*VENDOR_BAR_COLUMNS)
 
 
 def rejected_downloads(vendor_rows: DataFrame) -> DataFrame:
