@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,12 +29,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that cut lineage, keep streaming checkpoints or write intermediate tables put
-    them under this folder, which every executor can reach.  It is never invented here:
-    a session without it is a configuration error.
+    them under this folder, which every executor can reach.  On a cluster it is never
+    invented here: a session without it is a configuration error.  A session with a
+    ``local`` master runs every executor on this machine, so there an unset folder is
+    replaced by a fresh one, set on the context for the rest of the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="barwise-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
