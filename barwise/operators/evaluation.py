@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.session import stored_copy
+
 
 def mid_rank(value: str, group: str) -> Column:
     """Average rank of ``value`` within ``group`` (ties share the mean of their ranks)."""
@@ -33,6 +35,8 @@ def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
     always share one.  Each task ranks its own rows with pandas (ties averaged); the
     rows of the same group in earlier tasks, from a table of at most tasks + groups
     counts, are added as an offset.  Each task holds one range partition in memory.
+    The task-local ranks are stored once under the checkpoint folder (this runs a job),
+    so the offsets and the rows they are added to come from the same partitioning.
     Rows with a NULL group or value are dropped.
     """
     spark = df.sparkSession
@@ -51,7 +55,7 @@ def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
         pdf["_local"] = pdf.groupby(group, sort=False)[value].rank(method="average")
         yield pdf
 
-    local = ordered.mapInPandas(rank_partition, schema)
+    local = stored_copy(ordered.mapInPandas(rank_partition, schema), "mid-ranks")
     counts = local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_c"))
     earlier = F.sum("_c").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_pid", group, F.coalesce(earlier, F.lit(0)).alias("_off"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(app_name: str = "barwise", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -50,3 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/barwise/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under a fresh folder of the checkpoint root and
+    returns the stored table: its lineage is cut, and every later use reads the same
+    rows instead of recomputing (and possibly re-partitioning) the plan."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
