@@ -75,6 +75,43 @@ def ridge_moments(df: DataFrame, features: Sequence[str], target: str, keys: Seq
     return grouped.agg(*aggs)
 
 
+def merge_moments(groups: DataFrame, p: int) -> DataFrame:
+    """One row of :func:`ridge_moments` columns from per-group rows of them.
+
+    Chan's parallel update: with ``N = sum n_g`` and pooled means ``M = sum n_g m_g / N``,
+    the pooled co-moments are ``sum n_g * (c_g + (m_g - M)(m_g - M)')``.  The per-group
+    table is small (one row per group), so both passes over it are cheap; the pooled
+    means reach every group row as a broadcast one-row aggregate.
+    """
+    n = F.col("_n").cast("double")
+    means = [f"_m{i}" for i in range(p)] + ["_ybar"]
+    totals = groups.agg(
+        F.sum("_n").alias("_total_n"),
+        *[(F.sum(n * F.col(m)) / F.sum(n)).alias(f"_pooled_m{i}") for i, m in enumerate(means)],
+    )
+    joined = groups.crossJoin(F.broadcast(totals))
+
+    def within(i: int, j: int) -> Column:
+        if i == p and j == p:
+            return F.col("_vy")
+        if j == p:
+            return F.col(f"_cy{i}")
+        return F.col(f"_c{min(i, j)}_{max(i, j)}")
+
+    def pooled(i: int, j: int) -> Column:
+        di = F.col(means[i]) - F.col(f"_pooled_m{i}")
+        dj = F.col(means[j]) - F.col(f"_pooled_m{j}")
+        return F.sum(n * (within(i, j) + di * dj)) / F.first("_total_n").cast("double")
+
+    aggs: list[Column] = [F.first("_total_n").alias("_n"), F.first(f"_pooled_m{p}").alias("_ybar")]
+    aggs += [F.first(f"_pooled_m{i}").alias(f"_m{i}") for i in range(p)]
+    aggs += [F.sqrt(pooled(i, i)).alias(f"_s{i}") for i in range(p)]
+    aggs += [pooled(i, j).alias(f"_c{i}_{j}") for i, j in _pairs(p)]
+    aggs += [pooled(i, p).alias(f"_cy{i}") for i in range(p)]
+    aggs.append(pooled(p, p).alias("_vy"))
+    return joined.agg(*aggs)
+
+
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _solve_ridge(gram: pd.Series, rhs: pd.Series, alpha: pd.Series) -> pd.Series:
     out = []
@@ -102,9 +139,15 @@ def _ridge_solution(mom: Callable[[str], Column], p: int, alpha: float) -> tuple
 
 
 def fit_ridge(df: DataFrame, features: Sequence[str], target: str = "y_next_ret",
-              keys: Sequence[str] = ("ticker",), alpha: float = 1.0) -> DataFrame:
+              keys: Sequence[str] = ("ticker",), alpha: float = 1.0,
+              within: Sequence[str] = ()) -> DataFrame:
     """Ridge of ``target`` on standardised ``features`` per group.
 
+    For one model over all rows (no ``keys``), ``within`` names columns the rows are
+    already partitioned by (for example the ticker of a feature table): moments are
+    then taken per ``within`` group on that partitioning and merged, so the rows are
+    read once and never gathered.
+
     Minimises ``sum (y - b0 - z'b)^2 + alpha * |b|^2`` with an unpenalised intercept.
     On standardised columns the intercept is the target mean and
     ``(Z'Z + alpha I) b = Z'(y - ybar)`` with ``Z'Z = n * cov / (s s')``.
@@ -113,7 +156,10 @@ def fit_ridge(df: DataFrame, features: Sequence[str], target: str = "y_next_ret"
         raise ValueError(f"alpha must be >= 0, got {alpha}")
     feats = list(features)
     p = len(feats)
-    mom = ridge_moments(df, feats, target, list(keys))
+    if not keys and within:
+        mom = merge_moments(ridge_moments(df, feats, target, list(within)), p)
+    else:
+        mom = ridge_moments(df, feats, target, list(keys))
     coef, scale = _ridge_solution(F.col, p, alpha)
     return mom.select(
         *keys,

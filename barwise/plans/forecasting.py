@@ -41,7 +41,8 @@ def fit_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fit_pooled_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
     """One ridge regression over every ticker's feature rows together."""
-    return models.fit_ridge(build_features(spark, base_dir), FEATURES, "y_next_ret", [], RIDGE_ALPHA)
+    return models.fit_ridge(build_features(spark, base_dir), FEATURES, "y_next_ret", [], RIDGE_ALPHA,
+                            within=["ticker"])
 
 
 def _fold_rows(features: DataFrame) -> DataFrame:
