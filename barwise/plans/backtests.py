@@ -83,6 +83,10 @@ def write_backtest(result: BacktestResult, out_dir: str) -> BacktestFiles:
     ).csv(files.metrics_csv)
     portfolio_curve(forward_fill(curves)).orderBy("date").write.mode("overwrite").parquet(files.portfolio)
     result.left_out.write.mode("overwrite").parquet(files.left_out)
+    # Every panel ticker is either backtested or left out, so both stored tables being
+    # empty means the panel was: reading them back is cheap, unlike re-running the panel.
+    if curves.isEmpty() and spark.read.parquet(files.left_out).isEmpty():
+        raise ValueError("the price panel is empty: nothing to backtest")
     return files
 
 

@@ -40,3 +40,18 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_top_movers_limit_before_shuffle(spark, small):
     plan = _plan(series.daily_top_movers(spark, small))
     assert "WindowGroupLimit" in plan
+
+
+def test_backtest_of_an_empty_panel_fails(spark, small, scratch):
+    import os
+
+    import pytest
+
+    from barwise.plans import backtests as bt
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    bars = spark.read.parquet(os.path.join(small, "price_bars.parquet"))
+    bars.limit(0).write.parquet(os.path.join(folder, "price_bars.parquet"))
+    with pytest.raises(ValueError, match="empty"):
+        bt.momentum_backtest(spark, folder)
