@@ -26,6 +26,17 @@ def mid_rank(value: str, group: str) -> Column:
     return (up + n + 1 - down) / 2.0
 
 
+ROWS_PER_RANK_TASK = 1_000_000
+
+
+def rank_partitions(rows: DataFrame) -> int:
+    """Range partitions for ranking ``rows`` (a stored table, so its count is read from
+    file footers): at least the session's shuffle partitions, and enough that each task
+    ranks about :data:`ROWS_PER_RANK_TASK` rows in memory."""
+    default = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, -(-rows.count() // ROWS_PER_RANK_TASK))
+
+
 def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
                      partitions: int | None = None) -> DataFrame:
     """Adds ``out``, the average rank of ``value`` within ``group``, for groups of any size.
@@ -40,8 +51,8 @@ def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
     Rows with a NULL group or value are dropped.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(n, F.col(group), F.col(value))
     schema = T.StructType(rows.schema.fields + [T.StructField("_pid", T.IntegerType()),
                                                 T.StructField("_local", T.DoubleType())])
@@ -89,9 +100,15 @@ def large_group_regression_metrics(df: DataFrame, y: str, p: str, group: str,
                                    partitions: int | None = None) -> DataFrame:
     """:func:`regression_metrics` for groups that may each hold a large share of the rows
     (sectors, venues): the ranks come from :func:`spread_mid_ranks`, so no group is
-    gathered into one task; the sums are mergeable aggregates."""
-    rows = df.select(group, F.col(y).alias("_y"), F.col(p).alias("_p"))
-    ranked = spread_mid_ranks(spread_mid_ranks(rows, group, "_y", "_ry", partitions), group, "_p", "_rp", partitions)
+    gathered into one task; the sums are mergeable aggregates.  The input rows are
+    stored once; their count sizes the range partitionings (:func:`rank_partitions`)."""
+    rows = stored_copy(
+        df.select(group, F.col(y).alias("_y"), F.col(p).alias("_p"))
+        .filter(F.col(group).isNotNull() & F.col("_y").isNotNull() & F.col("_p").isNotNull()),
+        "metric-rows",
+    )
+    n = partitions or rank_partitions(rows)
+    ranked = spread_mid_ranks(spread_mid_ranks(rows, group, "_y", "_ry", n), group, "_p", "_rp", n)
     err = F.col("_y") - F.col("_p")
     return ranked.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"),
