@@ -8,21 +8,38 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+SCALE_SETTINGS = {
+    # Re-plan at run time: coalesce small shuffle partitions, split skewed join
+    # partitions, and broadcast only sides whose measured size is under the threshold.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits and Arrow batches that fit comfortably in a task's memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "10000",
+    # Timestamps are naive wall-clock values.
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_settings(builder: SparkSession.Builder, shuffle_partitions: int) -> SparkSession.Builder:
+    """``builder`` with :data:`SCALE_SETTINGS` and the given shuffle partition count.
+
+    On a cluster, size ``shuffle_partitions`` to the largest shuffle of a job divided by
+    about 128 MB (adaptive execution coalesces downwards, never up).
+    """
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+
+
 def local_session(app_name: str = "barwise", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with settings that suit this library (AQE on, UI off, UTC)."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .getOrCreate()
-    )
+    """A local session with the library's settings, the web UI off."""
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+    return apply_settings(builder, shuffle_partitions).getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
