@@ -1,7 +1,9 @@
 """Look-ahead-safe strategy backtests over every ticker at once.
 
 A strategy is either a function from a window specification to a position column
-(native, stays inside the JVM) or a table of positions joined onto the price dates.
+(native, stays inside the JVM), a table of positions joined onto the price dates, or a
+pandas function of one ticker's date-ordered history (run per ticker with Arrow, the
+slow path for rules that Spark's expressions cannot state).
 The engine, never the strategy, lags positions by one row: the position decided on
 row t-1 earns the return of row t.
 
@@ -15,6 +17,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -194,3 +197,31 @@ def positions_backtest(panel: DataFrame, positions: DataFrame, strategy: str = "
         order,
     )
     return BacktestResult(curves, metrics, portfolio, short_series(panel, key))
+
+
+PandasStrategy = Callable[[pd.DataFrame], pd.Series]
+"""A rule from one ticker's date-ordered history (a pandas frame) to one position per row."""
+
+
+def pandas_strategy_positions(panel: DataFrame, rule: PandasStrategy, name: str = "custom",
+                              key: str = "ticker", order: str = "date",
+                              columns: Sequence[str] = ("close",)) -> DataFrame:
+    """``strategy, ticker, date, position`` from a pandas rule applied to each ticker.
+
+    The rule sees ``order`` and ``columns`` of one ticker, sorted by ``order``, and
+    returns positions in that row order (any floats; missing means flat).  Each group
+    is one ticker's daily history, which its calendar bounds.  Feed the result to
+    :func:`positions_backtest`; the engine lags the positions, never the rule.
+    """
+    cols = [order, *columns]
+    schema = f"strategy STRING, {key} STRING, {order} DATE, position DOUBLE"
+
+    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
+        positions = pd.Series(rule(pdf[cols].copy())).reset_index(drop=True).astype(float)
+        if len(positions) != len(pdf):
+            raise ValueError(f"strategy {name!r} returned {len(positions)} positions for {len(pdf)} rows")
+        return pd.DataFrame({"strategy": name, key: pdf[key], order: pdf[order],
+                             "position": positions.fillna(0.0)})
+
+    return panel.select(key, *cols).groupBy(key).applyInPandas(apply, schema)
