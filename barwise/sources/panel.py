@@ -68,17 +68,6 @@ def _latest_first(columns: list[str] | None = None) -> list[Column]:
     return order + ([F.col("source").asc()] if columns is None else [])
 
 
-def mark_chosen_bars(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Cleaned bars with ``chosen``: true for the one row kept per (ticker, date).
-
-    ``columns``, when given, are the value columns the caller keeps.
-    """
-    # The first row of each (ticker, date) in this ordering is the chosen one.  The
-    # window is keyed by (ticker, date), so the rows spread over dates as well as tickers.
-    w = Window.partitionBy("ticker", "date").orderBy(*_latest_first(columns)[1:])
-    return clean_bars(bars).withColumn("chosen", F.row_number().over(w) == 1)
-
-
 def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The cleaned panel ``date, ticker, open, high, low, close, adj_close, volume``.
 
@@ -92,18 +81,34 @@ def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return chosen.filter(F.col("_first") & F.col("close").isNotNull() & (F.col("close") > 0)).select(*keep)
 
 
-def _drop_reason() -> Column:
-    return (
-        F.when(~F.col("chosen"), F.lit("superseded or repeated"))
-        .when(F.col("close").isNull(), F.lit("missing close"))
-        .when(F.col("close") <= 0, F.lit("non-positive close"))
-    )
+def kept_bars(bars: DataFrame) -> DataFrame:
+    """The one landed row kept per (ticker, date), all columns, before the close check.
+
+    Exact copies collapse in a map-side ``distinct`` first; the window by ticker then
+    orders the remaining rows of each date, whole rows included (see
+    :func:`_latest_first`), so the choice never depends on arrival order.
+    """
+    cleaned = clean_bars(bars)
+    w = Window.partitionBy("ticker").orderBy(*_latest_first())
+    first = F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
+    return cleaned.distinct().withColumn("_first", first).filter(F.col("_first")).drop("_first")
 
 
 def quarantined_bars(bars: DataFrame) -> DataFrame:
-    """Landed rows that the panel does not keep, each with a ``reason``."""
-    marked = mark_chosen_bars(bars).withColumn("reason", _drop_reason())
-    return marked.filter(F.col("reason").isNotNull()).drop("chosen")
+    """Landed rows that the panel does not keep, each with a ``reason``.
+
+    Rows other than the kept one of their (ticker, date) are the landed rows minus the
+    kept rows as multisets (``exceptAll``): identical rows are counted by a map-side
+    aggregate, so a row repeated across a large share of the table is never sorted or
+    gathered in one task; only its surplus copies are written back out.  Kept rows
+    without a positive close follow, with their own reason.
+    """
+    kept = kept_bars(bars)
+    superseded = clean_bars(bars).exceptAll(kept).withColumn("reason", F.lit("superseded or repeated"))
+    bad_close = kept.filter(F.col("close").isNull() | (F.col("close") <= 0)).withColumn(
+        "reason", F.when(F.col("close").isNull(), F.lit("missing close")).otherwise(F.lit("non-positive close"))
+    )
+    return superseded.unionByName(bad_close)
 
 
 def validation_report(bars: DataFrame) -> DataFrame:
