@@ -100,8 +100,14 @@ def rejected_refresh_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each valid request's tickers and date range served from the cleaned panel."""
-    return refresh.select_prices(read_table(spark, base_dir, "refresh_requests"), panel_of(spark, base_dir))
+    """Each valid request's tickers and date range served from the cleaned panel.
+
+    Only requested tickers' bars are cleaned: deduplication is per (ticker, date), so
+    dropping other tickers first changes nothing but the work.
+    """
+    requests = read_table(spark, base_dir, "refresh_requests")
+    bars = refresh.requested_only(read_table(spark, base_dir, "price_bars"), requests, need_tickers=True)
+    return refresh.select_prices(requests, price_panel(bars))
 
 
 def refresh_store(spark: SparkSession, requests: DataFrame, stored_bars: DataFrame, upstream: DataFrame,

@@ -42,6 +42,17 @@ def request_tickers(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_only(rows: DataFrame, requests: DataFrame, need_tickers: bool = False) -> DataFrame:
+    """``rows`` of tickers that some valid request lists (a left semi join on ticker).
+
+    Requests name few tickers, so placing this before any per-ticker work (the panel's
+    deduplication, the coverage aggregate) keeps every other ticker's rows out of the
+    shuffle; adaptive execution broadcasts the requested set when it is small.
+    """
+    wanted = request_tickers(valid_requests(requests, need_tickers)).select("ticker").distinct()
+    return rows.join(wanted, "ticker", "left_semi")
+
+
 def stored_coverage(stored: DataFrame) -> DataFrame:
     """``ticker, first_date, last_date, last_loaded_at`` of stored rows with a close."""
     usable = stored.filter(F.col("close").isNotNull() & ~F.isnan("close"))
@@ -55,7 +66,7 @@ def stored_coverage(stored: DataFrame) -> DataFrame:
 def refresh_plan(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Per valid request and ticker: ``status`` is hit, missing, expired or uncovered."""
     wanted = request_tickers(valid_requests(requests))
-    cov = stored_coverage(stored)
+    cov = stored_coverage(requested_only(stored, requests))
     joined = wanted.join(cov, "ticker", "left")
     age = F.timestamp_diff("MICROSECOND", F.col("last_loaded_at"), F.col("requested_at"))
     expired = F.col("ttl_hours").isNotNull() & (age > F.col("ttl_hours") * MICROS_PER_HOUR)
