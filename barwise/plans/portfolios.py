@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.operators import portfolio
-from barwise.plans.common import RETURNS_SQL, returns_of
+from barwise.operators.timeseries import log_returns
+from barwise.plans.common import RETURNS_SQL
+from barwise.sources.panel import price_panel
 from barwise.sources.tables import read_table
 
 SWEEP_GRID = (0.0, 0.5, 1.0, 2.0, 5.0, 10.0)
@@ -15,14 +17,25 @@ def _specs(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "portfolio_specs")
 
 
+def member_returns_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily log returns of the tickers some portfolio lists.
+
+    Bars of other tickers are dropped (a left semi join) before the panel is cleaned,
+    so they never enter the shuffle; a ticker's returns do not depend on other tickers.
+    """
+    listed = _specs(spark, base_dir).select("ticker").distinct()
+    bars = read_table(spark, base_dir, "price_bars").join(listed, "ticker", "left_semi")
+    return log_returns(price_panel(bars, ["close"]))
+
+
 def align_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per portfolio, member returns on dates where every member has one."""
-    return portfolio.align_returns(_specs(spark, base_dir), returns_of(spark, base_dir))
+    return portfolio.align_returns(_specs(spark, base_dir), member_returns_of(spark, base_dir))
 
 
 def return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairwise correlation of member returns over the dates both members have."""
-    return portfolio.return_correlation(_specs(spark, base_dir), returns_of(spark, base_dir))
+    return portfolio.return_correlation(_specs(spark, base_dir), member_returns_of(spark, base_dir))
 
 
 def aligned_return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
