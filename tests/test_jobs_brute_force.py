@@ -221,3 +221,41 @@ def test_report_is_its_parts_joined(spark, medium):
             assert pd.isna(r.auc)
         assert r.rows == profile.rows and r.tickers == profile.tickers
         assert math.isclose(r.mean_sharpe, summary.mean_sharpe, rel_tol=1e-12)
+
+
+def _kkt_ok(w, mu, cov, lam, lo, hi, tol=1e-6):
+    """Optimality of w for min w'Cw - lam*mu'w, sum w = 1, lo <= w <= hi."""
+    g = 2 * cov @ w - lam * mu
+    free = (w > lo + 1e-9) & (w < hi - 1e-9)
+    nu = -np.mean(g[free]) if free.any() else -np.median(g)
+    scale = max(1.0, float(np.max(np.abs(g))))
+    ok_free = np.all(np.abs(g[free] + nu) <= tol * scale)
+    ok_lo = np.all(g[w <= lo + 1e-9] + nu >= -tol * scale)
+    ok_hi = np.all(g[w >= hi - 1e-9] + nu <= tol * scale)
+    return abs(w.sum() - 1) < 1e-8 and np.all(w >= lo - 1e-9) and np.all(w <= hi + 1e-9) and ok_free and ok_lo and ok_hi
+
+
+def test_mean_variance_weights_meet_optimality_conditions(spark, medium):
+    from barwise.plans import portfolios
+
+    cov = portfolios.return_covariance(spark, medium).toPandas()
+    weights = portfolios.mean_variance_weights(spark, medium).toPandas()
+    specs = _table(medium, "portfolio_specs").drop_duplicates("portfolio_id").set_index("portfolio_id")
+    assert set(weights.portfolio_id) == set(cov.portfolio_id)
+    for pid, rows in weights.groupby("portfolio_id"):
+        names = sorted(rows.ticker)
+        c = cov[cov.portfolio_id == pid].pivot(index="ticker_a", columns="ticker_b", values="cov").loc[names, names]
+        mu = cov[(cov.portfolio_id == pid) & (cov.ticker_a == cov.ticker_b)].set_index("ticker_a").mu_a.loc[names]
+        w = rows.set_index("ticker").weight.loc[names].to_numpy()
+        lo, hi = (0.0, 1.0) if specs.loc[pid, "long_only"] else (-2.0, 2.0)
+        assert _kkt_ok(w, mu.to_numpy(), c.to_numpy(), specs.loc[pid, "risk_aversion"], lo, hi), pid
+        assert math.isclose(rows.expected_return.iloc[0], float(mu.to_numpy() @ w), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_frontier_return_never_falls_with_risk_aversion(spark, medium):
+    from barwise.plans import portfolios
+
+    sweep = portfolios.risk_aversion_sweep(spark, medium).toPandas()
+    for _, g in sweep.groupby("portfolio_id"):
+        r = g.sort_values("lambda").expected_return.to_numpy()
+        assert np.all(np.diff(r) >= -1e-9)
