@@ -63,8 +63,9 @@ def load_price_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantined_bars(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed bars the cleaned panel drops, each with its ``reason``: superseded or
-    repeated, missing close, or non-positive close."""
+    """Landed bars the cleaned panel drops, each distinct row once with the number of
+    its dropped ``copies`` and the ``reason``: superseded or repeated, missing close, or
+    non-positive close."""
     return quarantined_bars_of(read_table(spark, base_dir, "price_bars"))
 
 
@@ -306,17 +307,22 @@ WITH b AS (
          CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
          volume, loaded_at, source
   FROM price_bars),
+c AS (
+  SELECT date, ticker, open, high, low, close, adj_close, volume, loaded_at, source, count(*) AS copies
+  FROM b GROUP BY date, ticker, open, high, low, close, adj_close, volume, loaded_at, source),
 r AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY ticker, date
                                ORDER BY loaded_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
                                         high DESC NULLS LAST, low DESC NULLS LAST,
                                         adj_close DESC NULLS LAST, volume DESC NULLS LAST, source) AS rn
-  FROM b)
+  FROM c)
 SELECT date, ticker, open, high, low, close, adj_close, volume, loaded_at, source,
-       CASE WHEN rn > 1 THEN 'superseded or repeated'
-            WHEN close IS NULL THEN 'missing close'
-            ELSE 'non-positive close' END AS reason
-FROM r WHERE rn > 1 OR close IS NULL OR close <= 0
+       CASE WHEN rn = 1 THEN copies - 1 ELSE copies END AS copies, 'superseded or repeated' AS reason
+FROM r WHERE (CASE WHEN rn = 1 THEN copies - 1 ELSE copies END) > 0
+UNION ALL
+SELECT date, ticker, open, high, low, close, adj_close, volume, loaded_at, source, CAST(1 AS BIGINT) AS copies,
+       CASE WHEN close IS NULL THEN 'missing close' ELSE 'non-positive close' END AS reason
+FROM r WHERE rn = 1 AND (close IS NULL OR close <= 0)
 """
 
 REJECTED_REFRESH_REQUESTS_SQL = """

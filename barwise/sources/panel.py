@@ -81,34 +81,36 @@ def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return chosen.filter(F.col("_first") & F.col("close").isNotNull() & (F.col("close") > 0)).select(*keep)
 
 
-def kept_bars(bars: DataFrame) -> DataFrame:
-    """The one landed row kept per (ticker, date), all columns, before the close check.
-
-    Exact copies collapse in a map-side ``distinct`` first; the window by ticker then
-    orders the remaining rows of each date, whole rows included (see
-    :func:`_latest_first`), so the choice never depends on arrival order.
+def quarantined_bars(bars: DataFrame) -> DataFrame:
+    """Landed rows the panel does not keep: each distinct row once, with ``copies`` (how
+    many of its copies were dropped) and a ``reason``.
+
+    Identical rows are counted by a grouping on every column, which pre-aggregates in
+    each map task, so a row repeated across a large share of the table reaches one
+    reducer as a count, never as its copies.  The window by ticker then orders the
+    distinct rows of each date (whole rows included, see :func:`_latest_first`) to
+    find the kept one: its surplus copies are superseded, and the kept row itself is
+    dropped when its close is missing or not positive.
     """
     cleaned = clean_bars(bars)
+    columns = cleaned.columns
+    counted = cleaned.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy("ticker").orderBy(*_latest_first())
-    first = F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
-    return cleaned.distinct().withColumn("_first", first).filter(F.col("_first")).drop("_first")
-
-
-def quarantined_bars(bars: DataFrame) -> DataFrame:
-    """Landed rows that the panel does not keep, each with a ``reason``.
-
-    Rows other than the kept one of their (ticker, date) are the landed rows minus the
-    kept rows as multisets (``exceptAll``): identical rows are counted by a map-side
-    aggregate, so a row repeated across a large share of the table is never sorted or
-    gathered in one task; only its surplus copies are written back out.  Kept rows
-    without a positive close follow, with their own reason.
-    """
-    kept = kept_bars(bars)
-    superseded = clean_bars(bars).exceptAll(kept).withColumn("reason", F.lit("superseded or repeated"))
-    bad_close = kept.filter(F.col("close").isNull() | (F.col("close") <= 0)).withColumn(
-        "reason", F.when(F.col("close").isNull(), F.lit("missing close")).otherwise(F.lit("non-positive close"))
+    kept = F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
+    marked = counted.withColumn("_kept", kept)
+    surplus = F.when(F.col("_kept"), F.col("_copies") - 1).otherwise(F.col("_copies"))
+    bad_close = F.when(F.col("close").isNull(), F.lit("missing close")).when(
+        F.col("close") <= 0, F.lit("non-positive close")
+    )
+    outcomes = F.array(
+        F.struct(surplus.alias("copies"), F.lit("superseded or repeated").alias("reason")),
+        F.struct(F.when(F.col("_kept") & bad_close.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+                 .alias("copies"), bad_close.alias("reason")),
+    )
+    exploded = marked.select(*columns, F.explode(outcomes).alias("_o"))
+    return exploded.filter(F.col("_o.copies") > 0).select(
+        *columns, F.col("_o.copies").cast("bigint").alias("copies"), F.col("_o.reason").alias("reason")
     )
-    return superseded.unionByName(bad_close)
 
 
 def validation_report(bars: DataFrame) -> DataFrame:

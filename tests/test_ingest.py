@@ -46,8 +46,8 @@ def test_stored_panel_rerun_gives_same_table(spark, small, scratch):
     ingest.write_panel(bars, scratch)
     b = ingest.read_stored_panel(spark, first.panel).orderBy("ticker", "date").collect()
     assert a == b and len(a) == price_panel(bars).count()
-    quarantined = spark.read.parquet(first.quarantine).count()
-    assert quarantined + len(a) == bars.count()
+    dropped = spark.read.parquet(first.quarantine).agg({"copies": "sum"}).first()[0]
+    assert dropped + len(a) == bars.count()
 
 
 VENDOR_SCHEMA = ("download_id BIGINT, shape STRING, requested ARRAY<STRING>, Date TIMESTAMP_NTZ, "
@@ -153,3 +153,18 @@ def test_sector_csv_keeps_spaces_and_header(spark, scratch):
                 lines += fh.read().splitlines()
     assert lines[0] == "sector,volume"
     assert " Tech ,1.5" in lines and "health,2.0" in lines
+
+
+def test_quarantine_counts_copies_of_a_heavily_repeated_row(spark):
+    # Made-up bars: one row landed 500 times, a correction, and a kept row with no close.
+    rows = [(datetime.date(2024, 1, 2), "AAA", 10.0, T0)] * 500
+    rows += [(datetime.date(2024, 1, 2), "AAA", 11.0, T0 + datetime.timedelta(days=1))]
+    rows += [(datetime.date(2024, 1, 3), "AAA", float("nan"), T0)] * 2
+    bars = spark.createDataFrame(rows, "date DATE, ticker STRING, close DOUBLE, loaded_at TIMESTAMP_NTZ")
+    bars = bars.withColumn("source", F.lit("eod_feed")).repartition(7)
+    got = sorted((str(r.date), r.close, r.copies, r.reason) for r in ingest.quarantined_bars_of(bars).collect())
+    assert got == sorted([
+        ("2024-01-02", 10.0, 500, "superseded or repeated"),
+        ("2024-01-03", None, 1, "superseded or repeated"),
+        ("2024-01-03", None, 1, "missing close"),
+    ])
