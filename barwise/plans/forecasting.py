@@ -10,7 +10,7 @@ from barwise.operators.features import build_features as features_of
 from barwise.operators.features import feature_names, fold_rows, time_series_folds as folds_of
 from barwise.plans.common import RETURNS_SQL, returns_of
 from barwise.plans.ingest import sector_map
-from barwise.session import scratch_path
+from barwise.session import scratch_path, stored_copy
 from barwise.sources.constituents import with_sector
 
 FEATURES = feature_names()
@@ -138,13 +138,19 @@ def write_report(report: DataFrame, label: str) -> DataFrame:
 
 
 def forecast_regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cross-validated and in-sample ridge scores per ticker, written as JSON."""
-    return write_report(regression_report(build_features(spark, base_dir)), "forecast-regression")
+    """Cross-validated and in-sample ridge scores per ticker, written as JSON.
+
+    The feature table feeds three branches (folds, in-sample fit, metrics); it is
+    stored once so its windows run once.
+    """
+    features = stored_copy(build_features(spark, base_dir), "forecast-features")
+    return write_report(regression_report(features), "forecast-regression")
 
 
 def forecast_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated AUC plus in-sample AUC and accuracy per ticker, written as JSON."""
-    return write_report(classification_report(build_features(spark, base_dir)), "forecast-classification")
+    features = stored_copy(build_features(spark, base_dir), "forecast-features")
+    return write_report(classification_report(features), "forecast-classification")
 
 
 def naive_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
