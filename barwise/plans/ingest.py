@@ -41,16 +41,24 @@ def read_stored_panel(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
 
 
+def write_stored_panel(bars: DataFrame, path: str) -> None:
+    """Writes the cleaned panel of ``bars`` to ``path``, partitioned by ticker.
+
+    The panel is hash-partitioned by ticker before the write, so each ticker's folder
+    is written by one task instead of one file per task and ticker.
+    """
+    price_panel(bars).repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(path)
+
+
 def write_panel(bars: DataFrame, out_dir: str) -> PanelFiles:
     """Cleans landed bars into ``out_dir``: the panel partitioned by ticker, the dropped
     rows with their reason, and the per-ticker validation report.
 
     Every output is overwritten as a whole, so a rerun after a stop leaves the same
-    tables.  The panel is hash-partitioned by ticker before the write, so each
-    ticker's folder is written by a single task instead of one file per task and ticker.
+    tables.
     """
     files = PanelFiles(f"{out_dir}/panel", f"{out_dir}/quarantine", f"{out_dir}/report")
-    price_panel(bars).repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(files.panel)
+    write_stored_panel(bars, files.panel)
     quarantined_bars_of(bars).write.mode("overwrite").parquet(files.quarantine)
     validation_report(bars).write.mode("overwrite").parquet(files.report)
     return files
@@ -134,11 +142,11 @@ def refresh_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stores the cleaned panel, refreshes stale tickers from the vendor downloads and
     returns every request's range from the refreshed store."""
     bars = read_table(spark, base_dir, "price_bars")
-    root = scratch_path(spark, "refresh")
-    files = write_panel(bars, root)
+    store = f"{scratch_path(spark, 'refresh')}/panel"
+    write_stored_panel(bars, store)
     upstream = vendor.normalise_vendor_download(read_table(spark, base_dir, "vendor_rows"))
     requests = read_table(spark, base_dir, "refresh_requests")
-    return refresh_store(spark, requests, bars, upstream, files.panel)
+    return refresh_store(spark, requests, bars, upstream, store)
 
 
 def extract_constituents(spark: SparkSession, base_dir: str) -> DataFrame:
