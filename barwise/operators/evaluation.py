@@ -37,23 +37,27 @@ def rank_partitions(rows: DataFrame) -> int:
     return max(default, -(-rows.count() // ROWS_PER_RANK_TASK))
 
 
-def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
-                     partitions: int | None = None) -> DataFrame:
-    """Adds ``out``, the average rank of ``value`` within ``group``, for groups of any size.
-
-    A rank window keeps a whole group in one task.  Here the rows are range-partitioned on
-    ``(group, value)``, so a large group is spread over many tasks while equal values
-    always share one.  Each task ranks its own rows with pandas (ties averaged); the
-    rows of the same group in earlier tasks, from a table of at most tasks + groups
-    counts, are added as an offset.  Each task holds one range partition in memory.
-    The task-local ranks are stored once under the checkpoint folder (this runs a job),
-    so the offsets and the rows they are added to come from the same partitioning.
-    Rows with a NULL group or value are dropped.
+def spread_ranks(df: DataFrame, group: str, value: str, out: str, method: str = "average",
+                 descending: bool = False, partitions: int | None = None) -> DataFrame:
+    """Adds ``out``, the rank of ``value`` within ``group``, for groups of any size.
+
+    ``method`` is ``average`` (ties share the mean of their positions) or ``min`` (ties
+    share the first position and leave gaps); ``descending`` ranks the largest first.
+    A rank window keeps a whole group in one task.  Here the rows are range-partitioned
+    on ``(group, value)``, so a large group is spread over many tasks while equal values
+    always share one.  Each task ranks its own rows with pandas; the rows of the same
+    group in earlier tasks, from a table of at most tasks + groups counts, are added as
+    an offset.  Each task holds one range partition in memory.  The task-local ranks are
+    stored once under the checkpoint folder (this runs a job), so the offsets and the
+    rows they are added to come from the same partitioning.  Rows with a NULL group or
+    value are dropped.
     """
+    if method not in ("average", "min"):
+        raise ValueError(f"method must be 'average' or 'min', got {method!r}")
     spark = df.sparkSession
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, F.col(group), F.col(value))
+    ordered = rows.repartitionByRange(n, F.col(group), F.col(value).desc() if descending else F.col(value).asc())
     schema = T.StructType(rows.schema.fields + [T.StructField("_pid", T.IntegerType()),
                                                 T.StructField("_local", T.DoubleType())])
 
@@ -63,10 +67,10 @@ def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
             return
         pdf = pd.concat(parts, ignore_index=True)
         pdf["_pid"] = TaskContext.get().partitionId()
-        pdf["_local"] = pdf.groupby(group, sort=False)[value].rank(method="average")
+        pdf["_local"] = pdf.groupby(group, sort=False)[value].rank(method=method, ascending=not descending)
         yield pdf
 
-    local = stored_copy(ordered.mapInPandas(rank_partition, schema), "mid-ranks")
+    local = stored_copy(ordered.mapInPandas(rank_partition, schema), "ranks")
     counts = local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_c"))
     earlier = F.sum("_c").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_pid", group, F.coalesce(earlier, F.lit(0)).alias("_off"))
@@ -75,6 +79,13 @@ def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
     )
 
 
+def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Average ranks (ties averaged, smallest first) for groups of any size; see
+    :func:`spread_ranks`."""
+    return spread_ranks(df, group, value, out, "average", False, partitions)
+
+
 def pearson(a: str, b: str) -> Column:
     """Sample Pearson correlation, NULL when either side is constant (or n < 2)."""
     den = F.stddev_samp(a) * F.stddev_samp(b)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from barwise.functions.columns import positive_log_ratio, safe_ratio
 from barwise.functions.windows import cumulative, full_window, series_window, trailing
+from barwise.operators.evaluation import rank_partitions, spread_ranks
+from barwise.session import stored_copy
 
 TRADING_DAYS = 252
 
@@ -110,10 +112,21 @@ def momentum_signal(panel: DataFrame, lookback: int = 252, price: str = "close",
 
 
 def cross_sectional_rank(panel: DataFrame, value: str = "close", by: str = "date",
-                         out: str | None = None) -> DataFrame:
-    """Rank of ``value`` within each ``by`` (highest first); ties share a rank and leave gaps."""
+                         out: str | None = None, large_groups: bool = False) -> DataFrame:
+    """Rank of ``value`` within each ``by`` (highest first); ties share a rank and leave gaps.
+
+    A rank window gathers each ``by`` group (every ticker of a date) into one task.
+    With ``large_groups`` the ranks come from a range partitioning instead
+    (:func:`barwise.operators.evaluation.spread_ranks`), sized so that each task ranks a
+    bounded number of rows however many tickers a date holds; this runs jobs at once.
+    """
+    name = out or f"rank_{value}"
+    if large_groups:
+        rows = stored_copy(panel, "rank-rows")
+        ranked = spread_ranks(rows, by, value, name, "min", True, rank_partitions(rows))
+        return ranked.withColumn(name, F.col(name).cast("bigint"))
     w = Window.partitionBy(by).orderBy(F.col(value).desc())
-    return panel.withColumn(out or f"rank_{value}", F.rank().over(w).cast("bigint"))
+    return panel.withColumn(name, F.rank().over(w).cast("bigint"))
 
 
 def top_per_group(df: DataFrame, group: str, value: str, k: int, tie: str | None = None,

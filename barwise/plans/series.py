@@ -56,8 +56,13 @@ def rolling_avg_volume(spark: SparkSession, base_dir: str, window: int = 20) ->
 
 
 def cross_sectional_rank(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rank of each ticker's close among all tickers on the same date (1 = highest)."""
-    return ts.cross_sectional_rank(closes_of(spark, base_dir)).select("date", "ticker", "close", "rank_close")
+    """Rank of each ticker's close among all tickers on the same date (1 = highest).
+
+    A date holds every listed ticker, so the ranks are spread over range partitions
+    rather than gathered per date.
+    """
+    ranked = ts.cross_sectional_rank(closes_of(spark, base_dir), large_groups=True)
+    return ranked.select("date", "ticker", "close", "rank_close")
 
 
 def top_ranked_head(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
