@@ -27,8 +27,8 @@ REPORT_COLUMNS = [
 def build_risk_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> DataFrame:
     """The report for every ticker, written under ``out_dir``; returns the stored table.
 
-    The panel and its returns are written once and every part of the report reads
-    them back, so the cleaning is not repeated for each part.  Writes the backtest
+    The panel, its returns and the forecast features are written once and every part
+    of the report reads them back, so no cleaning or window is repeated for each part.  Writes the backtest
     metrics as CSV and the report as nested JSON (one object per ticker).
     """
     panel = materialise(panel, f"{out_dir}/panel")
@@ -41,7 +41,8 @@ def build_risk_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> Da
     hist = risk.historical_var(returns, VAR_CONFIDENCE, VAR_HORIZON)
     mc = risk.monte_carlo_var(returns, VAR_CONFIDENCE, VAR_HORIZON, MC_PATHS, MC_SEED)
     bound = profit.max_profit_with_fee(panel, PROFIT_FEE)
-    forecast = materialise(classification_report(build_features(returns)), f"{out_dir}/forecast").select(
+    features = materialise(build_features(returns), f"{out_dir}/features")
+    forecast = materialise(classification_report(features), f"{out_dir}/forecast").select(
         "ticker", F.col("cv_mean").alias("cv_auc"), "auc", "accuracy"
     )
     profile = panel_profile(panel)
