@@ -259,3 +259,24 @@ def test_frontier_return_never_falls_with_risk_aversion(spark, medium):
     for _, g in sweep.groupby("portfolio_id"):
         r = g.sort_values("lambda").expected_return.to_numpy()
         assert np.all(np.diff(r) >= -1e-9)
+
+
+def test_sql_query_yearly_summary(spark, medium):
+    from barwise.plans.common import panel_of
+
+    panel = panel_of(spark, medium).toPandas()
+    panel["year"] = pd.to_datetime(panel.date).dt.year
+    want = panel.groupby(["ticker", "year"]).agg(
+        bars=("close", "size"), low_close=("close", "min"), high_close=("close", "max"),
+        volume=("volume", lambda v: v.sum(min_count=1)))
+    got = ingest.sql_query(spark, medium).toPandas().set_index(["ticker", "year"])
+    assert set(got.index) == set(want.index)
+    for k, w in want.iterrows():
+        g = got.loc[k]
+        assert g.bars == w.bars and g.low_close == w.low_close and g.high_close == w.high_close
+        assert (pd.isna(g.volume) and pd.isna(w.volume)) or g.volume == w.volume
+
+
+def test_sql_query_rejects_an_empty_statement(spark, small):
+    with pytest.raises(ValueError):
+        ingest.sql_query(spark, small, "   ")
