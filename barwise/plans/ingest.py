@@ -12,7 +12,14 @@ from barwise.operators.aggregates import sector_totals
 from barwise.plans.common import PANEL_SQL, panel_of
 from barwise.session import scratch_path
 from barwise.sources import constituents, refresh, vendor
-from barwise.sources.panel import price_panel, validation_report
+from barwise.sources.panel import (
+    marked_rows,
+    panel_from_marked,
+    price_panel,
+    quarantine_from_marked,
+    report_from_marked,
+    validation_report,
+)
 from barwise.sources.panel import quarantined_bars as quarantined_bars_of
 from barwise.sources.sector_lines import parse_sector_lines
 from barwise.sources.tables import PANEL_COLUMNS, read_table
@@ -58,9 +65,15 @@ def write_panel(bars: DataFrame, out_dir: str) -> PanelFiles:
     tables.
     """
     files = PanelFiles(f"{out_dir}/panel", f"{out_dir}/quarantine", f"{out_dir}/report")
-    write_stored_panel(bars, files.panel)
-    quarantined_bars_of(bars).write.mode("overwrite").parquet(files.quarantine)
-    validation_report(bars).write.mode("overwrite").parquet(files.report)
+    # The landed bars are read and shuffled once: every output derives from the stored
+    # table of distinct rows with their copy counts and kept flags.
+    marked_path = f"{out_dir}/marked"
+    marked_rows(bars).write.mode("overwrite").parquet(marked_path)
+    marked = bars.sparkSession.read.parquet(marked_path)
+    (panel_from_marked(marked).repartition("ticker").write.mode("overwrite")
+     .partitionBy("ticker").parquet(files.panel))
+    quarantine_from_marked(marked).write.mode("overwrite").parquet(files.quarantine)
+    report_from_marked(marked).write.mode("overwrite").parquet(files.report)
     return files
 
 

@@ -81,23 +81,33 @@ def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return chosen.filter(F.col("_first") & F.col("close").isNotNull() & (F.col("close") > 0)).select(*keep)
 
 
-def quarantined_bars(bars: DataFrame) -> DataFrame:
-    """Landed rows the panel does not keep: each distinct row once, with ``copies`` (how
-    many of its copies were dropped) and a ``reason``.
+def marked_rows(bars: DataFrame) -> DataFrame:
+    """Each distinct landed row once, with ``_copies`` (how many times it landed) and
+    ``_kept`` (true for the one row the panel keeps per (ticker, date)).
 
     Identical rows are counted by a grouping on every column, which pre-aggregates in
     each map task, so a row repeated across a large share of the table reaches one
     reducer as a count, never as its copies.  The window by ticker then orders the
-    distinct rows of each date (whole rows included, see :func:`_latest_first`) to
-    find the kept one: its surplus copies are superseded, and the kept row itself is
-    dropped when its close is missing or not positive.
+    distinct rows of each date (whole rows included, see :func:`_latest_first`).  The
+    panel, its quarantine and its quality report all derive from this one table.
     """
     cleaned = clean_bars(bars)
-    columns = cleaned.columns
-    counted = cleaned.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = cleaned.groupBy(*cleaned.columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy("ticker").orderBy(*_latest_first())
-    kept = F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True))
-    marked = counted.withColumn("_kept", kept)
+    return counted.withColumn("_kept", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True)))
+
+
+def panel_from_marked(marked: DataFrame) -> DataFrame:
+    """The cleaned panel from :func:`marked_rows`: kept rows with a positive close."""
+    usable = F.col("_kept") & F.col("close").isNotNull() & (F.col("close") > 0)
+    return marked.filter(usable).select(*PANEL_COLUMNS)
+
+
+def quarantine_from_marked(marked: DataFrame) -> DataFrame:
+    """Dropped rows from :func:`marked_rows`: each distinct row once with ``copies`` and a
+    ``reason``.  A kept row's surplus copies are superseded, and the kept row itself is
+    dropped when its close is missing or not positive."""
+    columns = [c for c in marked.columns if c not in ("_copies", "_kept")]
     surplus = F.when(F.col("_kept"), F.col("_copies") - 1).otherwise(F.col("_copies"))
     bad_close = F.when(F.col("close").isNull(), F.lit("missing close")).when(
         F.col("close") <= 0, F.lit("non-positive close")
@@ -113,22 +123,17 @@ def quarantined_bars(bars: DataFrame) -> DataFrame:
     )
 
 
-def validation_report(bars: DataFrame) -> DataFrame:
-    """Per distinct ticker: row counts, repeated dates, missing and non-positive closes,
-    missing volumes, date range and the rows the panel keeps.
-
-    Law: ``usable_rows <= dates <= rows``.  The counts are mergeable aggregates, so
-    repeated rows are counted on the map side before any shuffle; ``usable_rows`` is
-    the panel's row count per ticker, joined on ticker (one row per ticker each side).
-    """
-    cleaned = clean_bars(bars)
-    per_date = cleaned.groupBy("ticker", "date").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("close").isNull()).alias("null_close"),
-        F.count_if(F.col("close") <= 0).alias("nonpositive_close"),
-        F.count_if(F.col("volume").isNull()).alias("null_volume"),
+def report_from_marked(marked: DataFrame) -> DataFrame:
+    """Per ticker quality report from :func:`marked_rows` (see :func:`validation_report`)."""
+    copies = F.col("_copies")
+    per_date = marked.groupBy("ticker", "date").agg(
+        F.sum(copies).alias("n"),
+        F.sum(F.when(F.col("close").isNull(), copies).otherwise(0)).alias("null_close"),
+        F.sum(F.when(F.col("close") <= 0, copies).otherwise(0)).alias("nonpositive_close"),
+        F.sum(F.when(F.col("volume").isNull(), copies).otherwise(0)).alias("null_volume"),
+        F.max(F.col("_kept") & F.col("close").isNotNull() & (F.col("close") > 0)).alias("usable"),
     )
-    counts = per_date.groupBy("ticker").agg(
+    return per_date.groupBy("ticker").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).alias("dates"),
         F.count_if(F.col("n") >= 2).alias("repeated_dates"),
@@ -137,8 +142,21 @@ def validation_report(bars: DataFrame) -> DataFrame:
         F.sum("null_volume").cast("bigint").alias("null_volume"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
+        F.count_if(F.col("usable")).alias("usable_rows"),
     )
-    usable = price_panel(bars, ["close"]).groupBy("ticker").agg(F.count(F.lit(1)).alias("usable_rows"))
-    return counts.join(usable, "ticker", "left").select(
-        *counts.columns, F.coalesce(F.col("usable_rows"), F.lit(0)).cast("bigint").alias("usable_rows")
-    )
+
+
+def quarantined_bars(bars: DataFrame) -> DataFrame:
+    """Landed rows the panel does not keep: each distinct row once, with ``copies`` (how
+    many of its copies were dropped) and a ``reason`` (see :func:`marked_rows`)."""
+    return quarantine_from_marked(marked_rows(bars))
+
+
+def validation_report(bars: DataFrame) -> DataFrame:
+    """Per distinct ticker: row counts, repeated dates, missing and non-positive closes,
+    missing volumes, date range and the rows the panel keeps.
+
+    Law: ``usable_rows <= dates <= rows``.  One pass: repeated rows are counted on the
+    map side (:func:`marked_rows`) and the report aggregates those counts.
+    """
+    return report_from_marked(marked_rows(bars))
