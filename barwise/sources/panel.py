@@ -60,12 +60,9 @@ def _latest_first(columns: list[str] | None = None) -> list[Column]:
     # last rule, so a job that keeps only some columns breaks ties on those alone and
     # the scan reads nothing else.
     rest = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
-    order = [F.col("date").asc(), F.col("loaded_at").desc(), F.col("close").desc_nulls_last()] + [
+    return [F.col("date").asc(), F.col("loaded_at").desc(), F.col("close").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in rest
     ]
-    # Whole rows (the quarantine) also order by source, so which copy is kept never
-    # depends on arrival order even for rows equal in every value.
-    return order + ([F.col("source").asc()] if columns is None else [])
 
 
 def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -93,7 +90,10 @@ def marked_rows(bars: DataFrame) -> DataFrame:
     """
     cleaned = clean_bars(bars)
     counted = cleaned.groupBy(*cleaned.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    w = Window.partitionBy("ticker").orderBy(*_latest_first())
+    # Any other columns (such as the source) close the order, so which of two rows that
+    # agree on every value is kept never depends on arrival order.
+    others = [F.col(c).asc() for c in cleaned.columns if c not in PANEL_COLUMNS and c != "loaded_at"]
+    w = Window.partitionBy("ticker").orderBy(*_latest_first(PANEL_COLUMNS), *others)
     return counted.withColumn("_kept", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True)))
 
 

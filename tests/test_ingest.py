@@ -168,3 +168,14 @@ def test_quarantine_counts_copies_of_a_heavily_repeated_row(spark):
         ("2024-01-03", None, 1, "superseded or repeated"),
         ("2024-01-03", None, 1, "missing close"),
     ])
+
+
+def test_panel_load_without_a_source_column(spark, scratch):
+    # Made-up bars with only the required columns.
+    rows = [(datetime.date(2024, 1, 2), "AAA", 10.0, T0)] * 3 + [(datetime.date(2024, 1, 3), "AAA", -1.0, T0)]
+    bars = spark.createDataFrame(rows, "date DATE, ticker STRING, close DOUBLE, loaded_at TIMESTAMP_NTZ")
+    files = ingest.write_panel(bars, f"{scratch}/load")
+    panel = ingest.read_stored_panel(spark, files.panel).collect()
+    assert [(r.ticker, r.close) for r in panel] == [("AAA", 10.0)]
+    reasons = sorted((r.reason, r.copies) for r in spark.read.parquet(files.quarantine).collect())
+    assert reasons == [("non-positive close", 1), ("superseded or repeated", 2)]
