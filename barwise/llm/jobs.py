@@ -11,12 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, language_id, secret_scan, simhash_dedup, source_mixing, syncmers
+from barwise.llm import byte_bpe, language_id, lattice_lm, secret_scan, simhash_dedup, source_mixing, syncmers
 from barwise.llm.text import id_share, texts
 from barwise.session import stored_copy
 from barwise.sources.tables import read_table
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,6 +33,16 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", (id_share(4) == 2).alias("held_out"), "lang_pred", "score")
 
 
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of every document under a word model and under the subword lattice model.
+
+    Both learn from four fifths of the documents; ``held_out`` marks the rest.
+    """
+    docs = read_table(spark, base_dir, "documents").withColumn("learn", id_share(5) != 1)
+    found = lattice_lm.score_texts(docs, "learn", tokenizer_file(PIECES))
+    return found.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of those of known form, and all spans."""
     found = secret_scan.scan(read_table(spark, base_dir, "documents"))
