@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, language_id, lattice_lm, secret_scan, simhash_dedup, source_mixing, syncmers
+from barwise.llm import byte_bpe, curve_neighbours, language_id, lattice_lm, passage_dedup, secret_scan, simhash_dedup, site_quality, source_mixing, syncmers
 from barwise.llm.text import id_share, texts
 from barwise.session import stored_copy
 from barwise.sources.tables import read_table
@@ -137,3 +137,25 @@ def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         syncmers.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
         syncmers.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"),
     )
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere in stretches of 400 bytes, and a digest of the rest."""
+    found = passage_dedup.remove_repeats(read_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors found nearest to every twentieth one: one row per query and neighbour."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return curve_neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"), k=20)
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probabilities that a document is good and that it is toxic, and whether to keep it.
+
+    The source is the site and the language the path within it.
+    """
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    found = site_quality.site_posterior(docs, labels, ["quality", "toxic"])
+    return found.withColumn("keep", (F.col("p_quality") >= 0.5) & (F.col("p_toxic") < 0.5))
