@@ -122,11 +122,13 @@ def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = texts(read_table(spark, base_dir, "documents"))
     marks = stored_copy(syncmers.fingerprint(docs), "fingerprints")
     halves = docs.select("doc_id", F.floor(F.char_length("text") / 2).cast("int").alias("half"))
-    wanted = following_ids(docs).join(halves, "doc_id").join(marks, "doc_id").withColumnsRenamed({"doc_id": "owner", "fingerprint": "mark"})
-    wanted = wanted.join(marks.toDF("next_id", "next_mark"), "next_id")
-    lent = docs.join(wanted, F.col("doc_id") == F.col("next_id")).select("owner", "mark", "next_mark", F.expr("substring(text, 1, half)").alias("lent"))
-    both = docs.join(lent, F.col("doc_id") == F.col("owner")).withColumn("n_chars", F.char_length("text"))
-    edited = both.withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_chars div 2), lent)"))
+    # Likeness to the next document is settled first, so that no fingerprint travels with the texts.
+    near = following_ids(docs).join(marks, "doc_id").join(marks.toDF("next_id", "next_mark"), "next_id")
+    near = near.select("doc_id", "next_id", syncmers.likeness(F.col("fingerprint"), F.col("next_mark")).alias("near_next"))
+    wanted = near.join(halves, "doc_id").withColumnRenamed("doc_id", "owner")
+    lent = docs.join(wanted, F.col("doc_id") == F.col("next_id")).select("owner", "near_next", F.expr("substring(text, 1, half)").alias("lent"))
+    both = docs.join(lent, F.col("doc_id") == F.col("owner")).join(marks.toDF("marked", "mark"), F.col("doc_id") == F.col("marked"))
+    edited = both.withColumn("n_chars", F.char_length("text")).withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_chars div 2), lent)"))
     edited = edited.withColumn("edited_mark", syncmers.sample(F.col("edited")))
     return edited.select(
         "doc_id",
@@ -135,7 +137,7 @@ def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         syncmers.as_text(F.col("mark")).alias("fingerprint"),
         syncmers.as_text(F.col("edited_mark")).alias("edited_fingerprint"),
         syncmers.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
-        syncmers.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"),
+        "near_next",
     )
 
 

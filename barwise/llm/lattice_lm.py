@@ -36,8 +36,8 @@ COMMON = 2e-6
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 300_000
 DISCOUNTS = (0.3, 0.5, 0.7, 0.9, 1.5, 3.0, 6.0, 12.0)
-#: Candidates for how firmly texts follow the word model; the last hardly lets them differ.
-FIRMNESS = (30.0, 100.0, 300.0, 1000.0, 3000.0, 1e6)
+#: Candidates for how firmly texts follow the word model; higher ones let them differ less.
+FIRMNESS = (30.0, 100.0, 300.0, 1000.0, 3000.0)
 END = ""
 
 
@@ -246,13 +246,16 @@ def score_texts(docs: DataFrame, learn_col: str, path: str) -> DataFrame:
     has_end = size["ends"] > 0
     shared = spark.sparkContext.broadcast(([w.encode() for w in common["word"]], common[["base", "log_p"]].to_numpy()))
 
+    names = [f"common_{i}" for i in range(len(FIRMNESS))]
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text with what its common words give, and one per other word of it."""
         place = {w: i for i, w in enumerate(shared.value[0])}
         base, log_p = shared.value[1].T
-        end, firmness = place[b""], np.array(FIRMNESS)[:, None]
+        end, firmness, nothing = place[b""], np.array(FIRMNESS)[:, None], np.zeros(len(FIRMNESS))
         for batch in blocks(batches):
-            source, columns = [], {"word": [], "n": [], "known": [], "base": [], "scores": []}
+            source, columns = [], {"word": [], "n": [], "known": [], "base": []}
+            common_scores = []
             for i, text in enumerate(batch.column("text").cast(pa.large_binary()).to_pylist()):
                 found = text.lower().split()
                 at = np.fromiter(map(place.get, found, repeat(-1)), np.int64, len(found))
@@ -265,28 +268,33 @@ def score_texts(docs: DataFrame, learn_col: str, path: str) -> DataFrame:
                 columns["n"] += [len(found) + 1, *others.values()]
                 columns["known"] += [int((at >= 0).sum()) + has_end] + [0] * len(others)
                 columns["base"] += [base[here] @ times] + [0.0] * len(others)
-                columns["scores"] += [scores.tolist()] + [None] * len(others)
+                common_scores += [scores, *[nothing] * len(others)]
             arrays = [pa.array(v, pa.binary()).cast(pa.string()) if k == "word" else pa.array(v) for k, v in columns.items()]
             ids = [batch.column(c).take(pa.array(source)) for c in ("row", "doc_id", "learn")]
-            yield pa.RecordBatch.from_arrays([*ids, *arrays], ["row", "doc_id", "learn", *columns])
+            scored = [pa.array(c) for c in np.array(common_scores).T]
+            yield pa.RecordBatch.from_arrays([*ids, *arrays, *scored], ["row", "doc_id", "learn", *columns, *names])
 
+    # What an uncommon word adds for firmness f is log(f p) and, for its k-th repetition,
+    # log(k + f p), here log(k) + f p / k: as p < COMMON, the rest is below 1e-4.  So the sums
+    # over a text don't depend on f, and one shuffle serves all candidates.
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "learn", "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    parts = numbered.mapInArrow(look_up, f"row long, doc_id {id_type}, learn boolean, word string, n long, known long, base double, scores array<double>")
+    id_type, scores = docs.schema["doc_id"].dataType.simpleString(), ", ".join(f"{c} double" for c in names)
+    parts = numbered.mapInArrow(look_up, f"row long, doc_id {id_type}, learn boolean, word string, n long, known long, base double, {scores}")
     rare = words.filter(F.col("seen") < least).select("word", F.col("base").alias("w_base"), F.col("log_p").alias("w_log_p"), F.col("known").alias("w_known"))
     sums = [
         F.sum(F.when(F.startswith("word", F.lit(" ")), F.col("n")).otherwise(0)).alias("n_tokens"),
         F.sum(F.col("known") + F.coalesce(F.col("w_known") * F.col("n"), F.lit(0))).alias("n_known"),
         F.sum(F.col("base") + F.coalesce(F.col("w_base") * F.col("n"), F.lit(0.0))).alias("base_score"),
     ]
-    for i, firm in enumerate(FIRMNESS):
-        first = math.log(firm) + F.col("w_log_p")
-        again = F.aggregate(F.sequence(F.lit(1).cast("long"), F.col("n") - 1), F.lit(0.0), lambda s, k: s + F.log(k + F.exp(first)))
-        word = F.when(F.col("w_log_p").isNull(), 0.0).when(F.col("n") > 1, first + again).otherwise(first)
-        sums.append(F.sum(F.coalesce(F.get("scores", F.lit(i)), F.lit(0.0)) + word).alias(f"score_{i}"))
+    repeats = F.when(F.col("n") > 1, F.sequence(F.lit(1).cast("long"), F.col("n") - 1))
+    plain = F.col("w_log_p") + F.coalesce(F.aggregate(repeats, F.lit(0.0), lambda s, k: s + F.log(k.cast("double"))), F.lit(0.0))
+    again = F.exp("w_log_p") * F.aggregate(repeats, F.lit(0.0), lambda s, k: s + 1 / k)
+    sums += [F.count("w_log_p").alias("others"), F.coalesce(F.sum(plain), F.lit(0.0)).alias("plain"), F.coalesce(F.sum(again), F.lit(0.0)).alias("again")]
+    sums += [F.sum(c).alias(c) for c in names]
     scored = parts.join(rare.hint("shuffle_hash"), "word", "left").groupBy("row", "doc_id", "learn").agg(*sums)
     scored = stored_copy(scored, "text-scores")
-    fits = scored.filter("learn").agg(*[F.sum(f"score_{i}") for i in range(len(FIRMNESS))]).first()
+    marginal = [F.col(c) + F.col("others") * math.log(f) + F.col("plain") + f * F.col("again") for c, f in zip(names, FIRMNESS)]
+    fits = scored.filter("learn").agg(*[F.sum(m) for m in marginal]).first()
     chosen = max(range(len(FIRMNESS)), key=lambda i: fits[i] if fits[i] is not None else i)
     return scored.select(
         "doc_id",
@@ -295,7 +303,7 @@ def score_texts(docs: DataFrame, learn_col: str, path: str) -> DataFrame:
         "n_known",
         F.lit(size["tokens"]).cast("long").alias("train_tokens"),
         "base_score",
-        (F.col(f"score_{chosen}") / math.log(10)).alias("score"),
+        (marginal[chosen] / math.log(10)).alias("score"),
     )
 
 

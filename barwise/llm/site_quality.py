@@ -1,8 +1,8 @@
 """Document quality from a text classifier and the record of the site that a document comes from.
 
 The classifier weighs words, beginnings of words, clusters of punctuation and a few signs of
-style.  Their frequencies are counted over all labelled documents; those that differ most
-between the classes enter a logistic regression.  Its probabilities are summed up by site and
+style.  Those whose frequency differs most between the classes enter a logistic regression,
+fitted to at most ``FITTED_ROWS`` labelled documents.  Its probabilities are summed up by site and
 by path within the site, and each level's rate is shrunk towards the one above: a path towards
 its site, a site towards the whole table, by as much as the levels' observed spread calls for.
 A document's own evidence then moves the rate of its path.
@@ -23,7 +23,7 @@ from barwise.session import stored_copy
 #: Features of each model, and their least standard score of the difference between the classes.
 MODEL_FEATURES = 400
 LEAST_Z = 6.0
-#: Labelled documents to which the regression is fitted at most; features are counted over all.
+#: Labelled documents that the classifier learns from at most.
 FITTED_ROWS = 20_000
 #: Distinct features that a task counts before it passes them on.
 HELD_FEATURES = 300_000
@@ -63,8 +63,11 @@ def learn(docs: DataFrame, labels: DataFrame, targets: Sequence[str]) -> tuple[l
     Rows without text or label are left out.  A target without both classes gets weight 0.
     """
     wanted = [F.coalesce(F.col(t).cast("int"), F.lit(-1)).alias(f"target_{i}") for i, t in enumerate(targets)]
-    known = docs.select("doc_id", "text").filter("text IS NOT NULL").join(labels.select("doc_id", *wanted), "doc_id")
-    known = known.select("text", F.array(*[f"target_{i}" for i in range(len(targets))]).alias("classes"))
+    sample = labels.select("doc_id", *wanted).filter("doc_id IS NOT NULL")
+    sample = sample.sample(min(1.0, 1.1 * FITTED_ROWS / max(sample.count(), 1)), seed=0).limit(FITTED_ROWS)
+    # The sample's size is bounded, so it goes to the texts and not they to it.
+    known = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(sample), "doc_id")
+    known = stored_copy(known.select("text", F.array(*[f"target_{i}" for i in range(len(targets))]).alias("classes")), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``feature, counts``: documents with the feature, of class 0 and 1 of each target."""
@@ -108,8 +111,7 @@ def learn(docs: DataFrame, labels: DataFrame, targets: Sequence[str]) -> tuple[l
             packed = [np.packbits(r > 0).tobytes() for r in _hits(batch, shared.value)]
             yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary()), batch.column("classes")], ["hits", "classes"])
 
-    labelled = max((sum(totals[f"n_{2 * i + k}"] or 0 for k in (0, 1)) for i in range(len(targets))), default=0) if totals else 0
-    sample = known.sample(min(1.0, FITTED_ROWS / max(labelled, 1)), seed=0).limit(FITTED_ROWS).mapInArrow(table, "hits binary, classes array<int>").collect()
+    sample = known.mapInArrow(table, "hits binary, classes array<int>").collect()
     weights = np.zeros((len(features) + 1, len(targets)))
     if sample:
         x = np.unpackbits(np.stack([np.frombuffer(r["hits"], np.uint8) for r in sample]), axis=1)[:, : len(features) + 1].astype(np.float32)
