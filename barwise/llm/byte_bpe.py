@@ -31,7 +31,7 @@ from barwise.llm.text import blocks, spread, texts
 SETTLED = 0x558
 UNSETTLED = re.compile("[^\x00-\u0557\u2010-\u2027]")
 #: Distinct pieces repeat within a block, so larger ones cost less; texts as arrays are small here.
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 6 << 20
 
 
 def _pieces_pattern() -> re.Pattern[str]:

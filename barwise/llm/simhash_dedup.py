@@ -25,7 +25,7 @@ from barwise.session import stored_copy
 SEED = 42
 BITS = 64
 #: Node pairs that one step of the trie join holds.
-FRONTIER = 1 << 20
+FRONTIER = 1 << 17
 
 
 def _hashes(text: bytes, shingle_words: int) -> list[int]:
