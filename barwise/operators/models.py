@@ -67,7 +67,9 @@ def ridge_moments(df: DataFrame, features: Sequence[str], target: str, keys: Seq
 
     aggs: list[Column] = [n.alias("_n"), F.avg(target).alias("_ybar")]
     aggs += [F.avg(f).alias(f"_m{i}") for i, f in enumerate(feats)]
-    aggs += [F.sqrt(mean_product(i, i)).alias(f"_s{i}") for i in range(p)]
+    # A constant feature's mean may be off by rounding, which must not count as spread.
+    constant = [F.min(f) == F.max(f) for f in feats]
+    aggs += [F.when(constant[i], 0.0).otherwise(F.sqrt(mean_product(i, i))).alias(f"_s{i}") for i in range(p)]
     aggs += [mean_product(i, j).alias(f"_c{i}_{j}") for i, j in _pairs(p)]
     aggs += [mean_product(i, p).alias(f"_cy{i}") for i in range(p)]
     aggs.append(mean_product(p, p).alias("_vy"))
@@ -192,7 +194,7 @@ def logistic_newton(x: np.ndarray, y: np.ndarray, c: float = 1.0, max_iter: int
     n, p = x.shape
     means = x.mean(axis=0)
     scales = x.std(axis=0)
-    scales = np.where(scales > 0, scales, 1.0)
+    scales = np.where((x.min(axis=0) < x.max(axis=0)) & (scales > 0), scales, 1.0)
     z = np.hstack([(x - means) / scales, np.ones((n, 1))])
     n1 = float(y.sum())
     n0 = n - n1

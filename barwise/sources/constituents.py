@@ -23,8 +23,8 @@ class _MemberTable(HTMLParser):
     """Collects the rows and cells of the first table whose class names contain ``wikitable``.
 
     A cell's text is the concatenation of its text pieces, each stripped of surrounding
-    white space; entities are decoded by the parser.  Text of a nested cell also counts
-    for the cells around it.
+    white space; entities are decoded by the parser.  A cell of a table nested in a cell
+    also counts for the rows around it, and its text for the cells around it.
     """
 
     def __init__(self) -> None:
@@ -33,7 +33,14 @@ class _MemberTable(HTMLParser):
         self.done = False
         self.depth = 0
         self.rows: list[list[list[str]]] = []
-        self.open_cells: list[list[str]] = []
+        # Rows and cells not yet closed, outermost first, with the depth of their table.
+        self.open_rows: list[tuple[int, list[list[str]]]] = []
+        self.open_cells: list[tuple[int, list[str]]] = []
+
+    def _close(self, depth: int) -> None:
+        """Closes all rows and cells of the table at ``depth`` and of those inside it."""
+        self.open_rows = [row for row in self.open_rows if row[0] < depth]
+        self.open_cells = [cell for cell in self.open_cells if cell[0] < depth]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.done:
@@ -50,17 +57,21 @@ class _MemberTable(HTMLParser):
         if not self.found:
             return
         if tag == "tr":
-            self.rows.append([])
-            self.open_cells = []
-        elif tag in ("td", "th") and self.rows:
+            self._close(self.depth)
+            row: list[list[str]] = []
+            self.rows.append(row)
+            self.open_rows.append((self.depth, row))
+        elif tag in ("td", "th"):
             cell: list[str] = []
-            self.rows[-1].append(cell)
-            self.open_cells.append(cell)
+            for _, row in self.open_rows:
+                row.append(cell)
+            self.open_cells.append((self.depth, cell))
 
     def handle_endtag(self, tag: str) -> None:
         if not self.found or self.done:
             return
         if tag == "table":
+            self._close(self.depth)
             self.depth -= 1
             if self.depth == 0:
                 self.done = True
@@ -68,11 +79,11 @@ class _MemberTable(HTMLParser):
             if self.open_cells:
                 self.open_cells.pop()
         elif tag == "tr":
-            self.open_cells = []
+            self._close(self.depth)
 
     def handle_data(self, data: str) -> None:
         if self.found and not self.done:
-            for cell in self.open_cells:
+            for _, cell in self.open_cells:
                 cell.append(data)
 
 

@@ -25,5 +25,6 @@ def parse_sector_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     )
     vol = F.col("f.volume")
     return parsed.filter(vol.isNotNull() & vol.rlike(DECIMAL_PATTERN)).select(
-        F.col("f.sector").alias("sector"), F.trim(vol).cast("double").alias("volume")
+        # The line has a fourth field, so a missing sector is an empty one.
+        F.coalesce("f.sector", F.lit("")).alias("sector"), F.trim(vol).cast("double").alias("volume")
     )

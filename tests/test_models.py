@@ -152,3 +152,13 @@ def test_large_group_metrics_equal_window_metrics(spark, medium):
     assert list(a.columns) == list(b.columns)
     assert (a.n == b.n).all()
     assert np.allclose(a[["rmse", "mae", "ic"]], b[["rmse", "mae", "ic"]], rtol=1e-9, equal_nan=True)
+
+
+def test_a_constant_feature_has_scale_one(spark):
+    """0.1 is no binary fraction, so its mean over three rows is off by rounding."""
+    from barwise.operators.models import fit_ridge, logistic_newton
+
+    rows = spark.createDataFrame([("A", 0.1, float(i), i / 7) for i in range(3)], "ticker STRING, c DOUBLE, x DOUBLE, y DOUBLE")
+    assert fit_ridge(rows, ["c", "x"], "y").first().scales[0] == 1.0
+    x = np.array([[0.1, 0.0], [0.1, 1.0], [0.1, 2.0]])
+    assert logistic_newton(x, np.array([0.0, 1.0, 1.0]))[3][0] == 1.0
