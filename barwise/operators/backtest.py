@@ -20,6 +20,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barwise.functions.columns import positive_log_ratio, safe_ratio
 from barwise.functions.windows import cumulative, series_window, whole_series
@@ -203,25 +204,32 @@ PandasStrategy = Callable[[pd.DataFrame], pd.Series]
 """A rule from one ticker's date-ordered history (a pandas frame) to one position per row."""
 
 
-def pandas_strategy_positions(panel: DataFrame, rule: PandasStrategy, name: str = "custom",
-                              key: str = "ticker", order: str = "date",
-                              columns: Sequence[str] = ("close",)) -> DataFrame:
-    """``strategy, ticker, date, position`` from a pandas rule applied to each ticker.
+def with_pandas_positions(panel: DataFrame, rule: PandasStrategy, key: str = "ticker", order: str = "date",
+                          columns: Sequence[str] = ("close",), price: str = "close") -> DataFrame:
+    """``key, order, price, position`` from a pandas rule applied to each ticker.
 
-    The rule sees ``order`` and ``columns`` of one ticker, sorted by ``order``, and
+    The rule sees ``order``, ``price`` and ``columns`` of one ticker, sorted by ``order``, and
     returns positions in that row order (any floats; missing means flat).  Each group
-    is one ticker's daily history, which its calendar bounds.  Feed the result to
-    :func:`positions_backtest`; the engine lags the positions, never the rule.
+    is one ticker's daily history, which its calendar bounds.  The backtest lags the
+    positions, never the rule.
     """
-    cols = [order, *columns]
-    schema = f"strategy STRING, {key} STRING, {order} DATE, position DOUBLE"
+    rows = panel.select(key, order, price, *[c for c in columns if c not in (key, order, price)])
+    schema = T.StructType([*rows.schema.fields[:3], T.StructField("position", T.DoubleType())])
 
     def apply(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        positions = pd.Series(rule(pdf[cols].copy())).reset_index(drop=True).astype(float)
+        positions = pd.Series(rule(pdf.drop(columns=key))).reset_index(drop=True).astype(float)
         if len(positions) != len(pdf):
-            raise ValueError(f"strategy {name!r} returned {len(positions)} positions for {len(pdf)} rows")
-        return pd.DataFrame({"strategy": name, key: pdf[key], order: pdf[order],
-                             "position": positions.fillna(0.0)})
+            raise ValueError(f"the strategy returned {len(positions)} positions for {len(pdf)} rows")
+        return pdf[[key, order, price]].assign(position=positions.fillna(0.0))
+
+    return rows.groupBy(key).applyInPandas(apply, schema)
 
-    return panel.select(key, *cols).groupBy(key).applyInPandas(apply, schema)
+
+def pandas_strategy_positions(panel: DataFrame, rule: PandasStrategy, name: str = "custom",
+                              key: str = "ticker", order: str = "date",
+                              columns: Sequence[str] = ("close",)) -> DataFrame:
+    """``strategy, ticker, date, position`` of a pandas rule (see :func:`with_pandas_positions`),
+    a positions table for :func:`positions_backtest`."""
+    found = with_pandas_positions(panel, rule, key, order, columns)
+    return found.select(F.lit(name).alias("strategy"), key, order, "position")

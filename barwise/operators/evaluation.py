@@ -7,13 +7,8 @@ the Pearson correlation of those ranks and the ROC AUC is the rank-sum statistic
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barwise.session import stored_copy
 
@@ -32,7 +27,7 @@ ROWS_PER_RANK_TASK = 1_000_000
 def rank_partitions(rows: DataFrame) -> int:
     """Range partitions for ranking ``rows`` (a stored table, so its count is read from
     file footers): at least the session's shuffle partitions, and enough that each task
-    ranks about :data:`ROWS_PER_RANK_TASK` rows in memory."""
+    ranks at most about :data:`ROWS_PER_RANK_TASK` values."""
     default = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(default, -(-rows.count() // ROWS_PER_RANK_TASK))
 
@@ -43,40 +38,33 @@ def spread_ranks(df: DataFrame, group: str, value: str, out: str, method: str =
 
     ``method`` is ``average`` (ties share the mean of their positions) or ``min`` (ties
     share the first position and leave gaps); ``descending`` ranks the largest first.
-    A rank window keeps a whole group in one task.  Here the rows are range-partitioned
-    on ``(group, value)``, so a large group is spread over many tasks while equal values
-    always share one.  Each task ranks its own rows with pandas; the rows of the same
-    group in earlier tasks, from a table of at most tasks + groups counts, are added as
-    an offset.  Each task holds one range partition in memory.  The task-local ranks are
-    stored once under the checkpoint folder (this runs a job), so the offsets and the
-    rows they are added to come from the same partitioning.  Rows with a NULL group or
-    value are dropped.
+    A rank window keeps a whole group in one task.  Here equal values are counted first,
+    on the map side, so a value that fills much of a group becomes one row.  The counts
+    are range-partitioned on ``(group, value)`` and stored once under the checkpoint
+    folder (this runs a job); a value's rank is the count of all rows before it, in its
+    own range and in the group's earlier ones.  The ranks are joined back to the rows,
+    where adaptive execution splits the rows of a frequent value.  ``df`` is read twice,
+    so pass a stored table.  Rows with a NULL group or value are dropped.
     """
     if method not in ("average", "min"):
         raise ValueError(f"method must be 'average' or 'min', got {method!r}")
-    spark = df.sparkSession
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(n, F.col(group), F.col(value).desc() if descending else F.col(value).asc())
-    schema = T.StructType(rows.schema.fields + [T.StructField("_pid", T.IntegerType()),
-                                                T.StructField("_local", T.DoubleType())])
-
-    def rank_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        pdf["_pid"] = TaskContext.get().partitionId()
-        pdf["_local"] = pdf.groupby(group, sort=False)[value].rank(method=method, ascending=not descending)
-        yield pdf
-
-    local = stored_copy(ordered.mapInPandas(rank_partition, schema), "ranks")
-    counts = local.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_c"))
-    earlier = F.sum("_c").over(Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("_pid", group, F.coalesce(earlier, F.lit(0)).alias("_off"))
-    return local.join(offsets, ["_pid", group]).select(
-        *rows.columns, (F.col("_local") + F.col("_off")).alias(out)
-    )
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(n, F.col(group), order).withColumn("_range", F.spark_partition_id())
+    ranged = stored_copy(ranged, "value-counts")
+
+    def before(count: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    totals = ranged.groupBy("_range", group).agg(F.sum("_n").alias("_all"))
+    earlier = totals.select("_range", group, before("_all", Window.partitionBy(group).orderBy("_range")).alias("_earlier"))
+    inside = ranged.withColumn("_inside", before("_n", Window.partitionBy("_range", group).orderBy(order)))
+    own = (F.col("_n") + 1) / 2 if method == "average" else F.lit(1)
+    rank = (F.col("_earlier") + F.col("_inside") + own).cast("double").alias(out)
+    ranks = inside.join(earlier, ["_range", group]).select(group, value, rank)
+    return rows.join(ranks, [group, value]).select(*rows.columns, out)
 
 
 def spread_mid_ranks(df: DataFrame, group: str, value: str, out: str,

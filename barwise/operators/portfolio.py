@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from barwise.operators.timeseries import TRADING_DAYS
 
+#: Weights count as optimal if their objective is at most this much above the least possible.
+SOLVED = 1e-6
+
 PARTIAL_SCHEMA = (
     "portfolio_id BIGINT, ticker_a STRING, ticker_b STRING, n BIGINT, mean_a DOUBLE, mean_b DOUBLE, "
     "m2_a DOUBLE, m2_b DOUBLE, c_ab DOUBLE, min_a DOUBLE, max_a DOUBLE, min_b DOUBLE, max_b DOUBLE"
@@ -180,9 +183,25 @@ def _project(v: np.ndarray, lo: float, hi: float) -> np.ndarray:
     return np.clip(v - 0.5 * (a + b), lo, hi)
 
 
+def optimality_gap(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, risk_aversion: float, lo: float, hi: float) -> float:
+    """How far the objective at ``w`` can at most be above the least possible.
+
+    The objective is convex, so it lies above its tangent at ``w``; the tangent's least
+    value under the constraints puts all free weight on the steepest descents.
+    """
+    slope = (cov + cov.T) @ w - risk_aversion * mu
+    free = 1.0 - lo * len(w)
+    lowest = np.full(len(w), lo)
+    lowest[np.argsort(slope)] += np.clip(free - (hi - lo) * np.arange(len(w)), 0.0, hi - lo)
+    return float(slope @ (w - lowest))
+
+
 def solve_mean_variance(mu: np.ndarray, cov: np.ndarray, risk_aversion: float, lo: float, hi: float,
                         iterations: int = 20000) -> np.ndarray:
-    """Weights minimising ``w'Cw - lambda*mu'w`` with ``sum(w) = 1`` and ``lo <= w <= hi``."""
+    """Weights minimising ``w'Cw - lambda*mu'w`` with ``sum(w) = 1`` and ``lo <= w <= hi``.
+
+    Raises ``ArithmeticError`` if their objective may be over :data:`SOLVED` above the least.
+    """
     k = len(mu)
     cov = 0.5 * (cov + cov.T)
 
@@ -226,6 +245,9 @@ def solve_mean_variance(mu: np.ndarray, cov: np.ndarray, risk_aversion: float, l
             cand = np.clip(cand, lo, hi)
             if objective(cand) <= best_value + 1e-15:
                 best = cand
+    gap = optimality_gap(best, mu, cov, risk_aversion, lo, hi)
+    if not gap <= SOLVED:
+        raise ArithmeticError(f"no optimal weights after {iterations} steps: the objective may be {gap:.2g} too high")
     return best
 
 
@@ -283,6 +305,47 @@ def mean_variance_weights(covariance: DataFrame, settings: DataFrame) -> DataFra
     return rows.groupBy("portfolio_id").applyInPandas(solve, schema)
 
 
+def solve_status(specs: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Whether each portfolio's optimal weights were found: ``portfolio_id, members, days,
+    success, objective, message``.
+
+    ``aligned`` is :func:`align_returns` of ``specs`` (stored, as it is read twice).  A
+    portfolio with fewer than two days, or with a risk aversion or bounds that make no
+    sense, is reported and doesn't stop the others.
+    """
+    conf = specs.groupBy("portfolio_id").agg(
+        F.count_distinct("ticker").alias("members"),
+        F.count_distinct(F.struct("risk_aversion", "long_only")).alias("settings"),
+        F.max("risk_aversion").alias("risk_aversion"), F.max(F.col("long_only").cast("int")).alias("long_only"),
+    )
+    days = aligned.groupBy("portfolio_id").agg(F.count_distinct("date").alias("days"))
+    aversion = F.col("risk_aversion")
+    fault = (
+        F.when(F.col("settings") != 1, "its rows disagree on risk_aversion or long_only")
+        .when(aversion.isNull() | F.isnan(aversion) | (aversion < 0) | (aversion == float("inf")), "risk_aversion is not a finite number >= 0")
+        .when(F.col("days") < 2, "its members share fewer than two days of returns")
+    )
+    conf = conf.join(days, "portfolio_id", "left").fillna(0, ["days"]).withColumn("fault", fault)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        lam, (lo, hi) = float(pdf["risk_aversion"].iloc[0]), bounds(bool(pdf["long_only"].iloc[0]))
+        _, mu, cov = _portfolio_inputs(pdf)
+        objective, failure = None, None
+        try:
+            w = solve_mean_variance(mu, cov, lam, lo, hi)
+            objective = float(w @ cov @ w - lam * mu @ w)
+        except ArithmeticError as error:
+            failure = str(error)
+        return pd.DataFrame({"portfolio_id": [int(pdf["portfolio_id"].iloc[0])], "objective": [objective], "failure": [failure]})
+
+    problems = return_covariance(aligned).join(conf.filter("fault IS NULL").select("portfolio_id", "risk_aversion", "long_only"), "portfolio_id")
+    solved = problems.groupBy("portfolio_id").applyInPandas(solve, "portfolio_id BIGINT, objective DOUBLE, failure STRING")
+    return conf.join(solved, "portfolio_id", "left").select(
+        "portfolio_id", "members", "days", F.col("objective").isNotNull().alias("success"), "objective",
+        F.coalesce("fault", "failure", F.lit("optimal weights found")).alias("message"),
+    )
+
+
 def risk_aversion_sweep(covariance: DataFrame, grid: Iterable[float] = (0.0, 0.5, 1.0, 2.0, 5.0, 10.0),
                         long_only: bool = True) -> DataFrame:
     """Efficient frontier: optimal portfolio statistics per ``(portfolio_id, lambda)``."""

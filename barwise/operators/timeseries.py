@@ -116,7 +116,7 @@ def cross_sectional_rank(panel: DataFrame, value: str = "close", by: str = "date
     """Rank of ``value`` within each ``by`` (highest first); ties share a rank and leave gaps.
 
     A rank window gathers each ``by`` group (every ticker of a date) into one task.
-    With ``large_groups`` the ranks come from a range partitioning instead
+    With ``large_groups`` the ranks come from range-partitioned counts instead
     (:func:`barwise.operators.evaluation.spread_ranks`), sized so that each task ranks a
     bounded number of rows however many tickers a date holds; this runs jobs at once.
     """

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwise.functions.windows import series_window, whole_series
 from barwise.operators.backtest import (
     BacktestResult,
+    PandasStrategy,
     align_positions,
     backtest_metrics,
     forward_fill,
@@ -18,25 +22,30 @@ from barwise.operators.backtest import (
     run_backtest,
     short_series,
     strategy_curves,
+    with_pandas_positions,
     with_positions,
 )
 from barwise.operators.timeseries import ordered_head
-from barwise.plans.common import CURVES_SQL, PANEL_SQL, closes_of
-from barwise.session import scratch_path
+from barwise.plans.common import CURVES_SQL, PANEL_SQL, closes_of, panel_of
+from barwise.session import scratch_path, stored_copy
 from barwise.sources.tables import read_table
 
 CURVE_COLUMNS = ["date", "ticker", "position", "ret", "pnl", "equity"]
 METRIC_COLUMNS = ["ticker", "sharpe", "annual_return", "annual_vol", "max_drawdown"]
 
 
-def momentum_positions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """12-1 momentum position (0 or 1) on every panel row."""
-    return with_positions(closes_of(spark, base_dir), momentum_strategy()).select("date", "ticker", "position")
+def momentum_positions(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
+    """Momentum position (0 or 1) on every panel row.
 
+    Here and in the other momentum jobs, the position compares the closes ``skip`` and
+    ``lookback`` rows back; the defaults are 12-1 momentum on daily rows.
+    """
+    return with_positions(closes_of(spark, base_dir), momentum_strategy(lookback, skip)).select("date", "ticker", "position")
 
-def momentum_curves(spark: SparkSession, base_dir: str) -> DataFrame:
+
+def momentum_curves(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
     """Per-row momentum backtest curve, including the drawdown column."""
-    return strategy_curves(with_positions(closes_of(spark, base_dir), momentum_strategy()))
+    return strategy_curves(with_positions(closes_of(spark, base_dir), momentum_strategy(lookback, skip)))
 
 
 def short_history_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,14 +53,14 @@ def short_history_tickers(spark: SparkSession, base_dir: str) -> DataFrame:
     return short_series(closes_of(spark, base_dir))
 
 
-def strategy_pnl(spark: SparkSession, base_dir: str) -> DataFrame:
+def strategy_pnl(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
     """Lagged positions, returns, PnL and equity of the default momentum strategy."""
-    return momentum_curves(spark, base_dir).select(*CURVE_COLUMNS)
+    return momentum_curves(spark, base_dir, lookback, skip).select(*CURVE_COLUMNS)
 
 
-def momentum_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def momentum_metrics(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
     """Per-ticker Sharpe, annual return, annual volatility and maximum drawdown."""
-    return backtest_metrics(momentum_curves(spark, base_dir))
+    return backtest_metrics(momentum_curves(spark, base_dir, lookback, skip))
 
 
 @dataclass
@@ -90,21 +99,27 @@ def write_backtest(result: BacktestResult, out_dir: str) -> BacktestFiles:
     return files
 
 
-def momentum_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+def momentum_backtest(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
     """The backtest command: momentum on every ticker, written out; returns the metrics."""
     panel = closes_of(spark, base_dir)
-    files = write_backtest(run_backtest(panel), scratch_path(spark, "backtest"))
+    files = write_backtest(run_backtest(panel, momentum_strategy(lookback, skip)), scratch_path(spark, "backtest"))
     return backtest_metrics(spark.read.parquet(files.curves)).select(*METRIC_COLUMNS)
 
 
-def forward_fill_equity(spark: SparkSession, base_dir: str) -> DataFrame:
+def stored_curves(spark: SparkSession, base_dir: str, lookback: int, skip: int) -> DataFrame:
+    """Momentum equity curves, stored: the calendar, its last date and the spans all read them."""
+    curves = momentum_curves(spark, base_dir, lookback, skip).select("date", "ticker", "equity")
+    return stored_copy(curves, "equity-curves")
+
+
+def forward_fill_equity(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
     """Every momentum equity curve on the union of all curve dates, carried forward."""
-    return forward_fill(momentum_curves(spark, base_dir), "equity")
+    return forward_fill(stored_curves(spark, base_dir, lookback, skip), "equity")
 
 
-def portfolio_equity(spark: SparkSession, base_dir: str) -> DataFrame:
+def portfolio_equity(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
     """Equal-weight buy-and-hold portfolio of the momentum curves, with its drawdown."""
-    return portfolio_curve(forward_fill(momentum_curves(spark, base_dir), "equity"))
+    return portfolio_curve(forward_fill(stored_curves(spark, base_dir, lookback, skip), "equity"))
 
 
 def summarise_metrics(metrics: DataFrame) -> DataFrame:
@@ -118,14 +133,14 @@ def summarise_metrics(metrics: DataFrame) -> DataFrame:
     )
 
 
-def backtest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def backtest_summary(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
     """One row: the report's portfolio block of mean momentum metrics."""
-    return summarise_metrics(momentum_metrics(spark, base_dir))
+    return summarise_metrics(momentum_metrics(spark, base_dir, lookback, skip))
 
 
-def best_sharpe_head(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+def best_sharpe_head(spark: SparkSession, base_dir: str, n: int = 20, lookback: int = 252, skip: int = 21) -> DataFrame:
     """The ``n`` tickers with the highest momentum Sharpe ratio, numbered from 1."""
-    head = ordered_head(momentum_metrics(spark, base_dir), [F.col("sharpe").desc(), F.col("ticker").asc()], n)
+    head = ordered_head(momentum_metrics(spark, base_dir, lookback, skip), [F.col("sharpe").desc(), F.col("ticker").asc()], n)
     return head.select("pos", *METRIC_COLUMNS)
 
 
@@ -140,6 +155,42 @@ def custom_strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return result.metrics.select("strategy", *METRIC_COLUMNS)
 
 
+def momentum_settings_sweep(spark: SparkSession, base_dir: str, lookbacks: Sequence[int] = (60, 126, 252),
+                            skips: Sequence[int] = (5, 21)) -> DataFrame:
+    """Backtest metrics of every ticker for each pair of ``lookback`` and ``skip``.
+
+    The positions of all settings are found in one pass over a ticker's rows.  A setting
+    is then part of the series' key, and rows that are partitioned by ticker are also
+    partitioned by (setting, ticker), so comparing settings shuffles nothing more.
+    """
+    w, whole = series_window("ticker", "date"), whole_series("ticker", "date")
+    runs = [
+        F.struct(F.lit(lookback).alias("lookback"), F.lit(skip).alias("skip"),
+                 momentum_strategy(lookback, skip)(w, whole).alias("position"))
+        for lookback in lookbacks for skip in skips
+    ]
+    positioned = closes_of(spark, base_dir).withColumn("runs", F.array(*runs))
+    positioned = positioned.select("ticker", "date", "close", F.inline("runs"))
+    series = ["lookback", "skip", "ticker"]
+    return backtest_metrics(strategy_curves(positioned, series), series)
+
+
+def follow_last_return(history: pd.DataFrame) -> pd.Series:
+    """Long after a rise, short after anything else."""
+    return (history["close"].diff() > 0) * 2.0 - 1.0
+
+
+def custom_strategy_function_backtest(spark: SparkSession, base_dir: str, rule: PandasStrategy = follow_last_return,
+                                      columns: Sequence[str] = ("close",)) -> DataFrame:
+    """Risk and return metrics per ticker of a strategy written as a pandas function.
+
+    ``rule`` gets ``date`` and ``columns`` of one ticker's panel rows in date order and
+    returns a position per row; missing ones are flat.
+    """
+    panel = panel_of(spark, base_dir, list(columns))
+    return backtest_metrics(strategy_curves(with_pandas_positions(panel, rule, columns=columns)))
+
+
 MOMENTUM_POSITIONS_SQL = "WITH " + PANEL_SQL + """
 SELECT date, ticker,
        CAST(CASE WHEN count(*) OVER (PARTITION BY ticker) >= 253

@@ -13,6 +13,7 @@ from barwise.plans.common import PANEL_SQL, panel_of
 from barwise.session import scratch_path
 from barwise.sources import constituents, refresh, vendor
 from barwise.sources.panel import (
+    load_history,
     marked_rows,
     panel_from_marked,
     price_panel,
@@ -45,7 +46,9 @@ class PanelFiles:
 
 def read_stored_panel(spark: SparkSession, path: str) -> DataFrame:
     """A stored panel (Parquet partitioned by ticker), with tickers read as exact strings."""
-    return spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
+    stored = spark.read.schema(PANEL_SCHEMA).parquet(path).select(*PANEL_COLUMNS)
+    # An empty ticker's folder is read as NULL; a ticker is never NULL.
+    return stored.withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
 def write_stored_panel(bars: DataFrame, path: str) -> None:
@@ -90,6 +93,11 @@ def quarantined_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantined_bars_of(read_table(spark, base_dir, "price_bars"))
 
 
+def panel_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load date: landed rows, panel rows added, removed and changed, and the panel's size."""
+    return load_history(read_table(spark, base_dir, "price_bars"))
+
+
 def validate_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-ticker data quality report of the landed bars."""
     return validation_report(read_table(spark, base_dir, "price_bars"))
@@ -234,6 +242,38 @@ def sql_query(spark: SparkSession, base_dir: str, sql: str = EXAMPLE_USER_SQL) -
     return run_sql(spark, panel_of(spark, base_dir), sql)
 
 
+# The panel after each load is built from all rows landed so far and compared with the one before.
+PANEL_LOAD_HISTORY_SQL = """
+WITH bars AS (
+  SELECT ticker, date, loaded_at, CAST(loaded_at AS DATE) AS landed,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close
+  FROM price_bars
+),
+loads AS (SELECT landed AS load_date, count(*) AS landed_rows, lag(landed) OVER (ORDER BY landed) AS earlier
+          FROM bars GROUP BY landed),
+panels AS (
+  SELECT load_date, ticker, date, close FROM (
+    SELECT l.load_date, b.ticker, b.date, b.close,
+           row_number() OVER (PARTITION BY l.load_date, b.ticker, b.date
+                              ORDER BY b.loaded_at DESC, b.close DESC NULLS LAST) AS place
+    FROM loads l JOIN bars b ON b.landed <= l.load_date)
+  WHERE place = 1 AND close > 0
+),
+steps AS (
+  SELECT l.load_date, p.close AS now, NULL AS old FROM loads l JOIN panels p USING (load_date)
+  WHERE NOT EXISTS (SELECT 1 FROM panels o WHERE o.load_date = l.earlier AND o.ticker = p.ticker AND o.date = p.date)
+  UNION ALL
+  SELECT l.load_date, p.close, o.close FROM loads l JOIN panels o ON o.load_date = l.earlier
+  LEFT JOIN panels p ON p.load_date = l.load_date AND p.ticker = o.ticker AND p.date = o.date
+)
+SELECT l.load_date, l.landed_rows,
+       count(*) FILTER (WHERE s.now IS NOT NULL AND s.old IS NULL) AS added,
+       count(*) FILTER (WHERE s.now IS NULL AND s.old IS NOT NULL) AS removed,
+       count(*) FILTER (WHERE s.now <> s.old) AS changed,
+       count(s.now) AS panel_rows
+FROM loads l LEFT JOIN steps s USING (load_date) GROUP BY ALL
+"""
+
 LOAD_PRICE_PANEL_SQL = "WITH " + PANEL_SQL + "\nSELECT * FROM panel"
 
 VALIDATE_PRICES_SQL = "WITH " + PANEL_SQL + """,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barwise.operators import portfolio
 from barwise.operators.timeseries import log_returns
 from barwise.plans.common import RETURNS_SQL
+from barwise.session import stored_copy
 from barwise.sources.panel import price_panel
 from barwise.sources.tables import read_table
 
@@ -53,6 +54,11 @@ def mean_variance_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return portfolio.mean_variance_weights(return_covariance(spark, base_dir), _specs(spark, base_dir))
 
 
+def portfolio_solve_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per portfolio, whether its optimal weights were found and, if not, why."""
+    return portfolio.solve_status(_specs(spark, base_dir), stored_copy(align_returns(spark, base_dir), "aligned-returns"))
+
+
 def risk_aversion_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-only efficient frontier per portfolio over a fixed grid of risk aversions."""
     return portfolio.risk_aversion_sweep(return_covariance(spark, base_dir), SWEEP_GRID)

@@ -66,8 +66,12 @@ def cross_sectional_rank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_ranked_head(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """First ``n`` rows of the cross-sectional rank by date, rank and ticker."""
-    ranked = cross_sectional_rank(spark, base_dir)
+    """First ``n`` rows of the cross-sectional rank by date, rank and ticker.
+
+    No row ranked below ``n`` can be among them, so each task passes on only its ``n``
+    highest closes of a date.
+    """
+    ranked = ts.cross_sectional_rank(closes_of(spark, base_dir)).filter(F.col("rank_close") <= n)
     head = ts.ordered_head(ranked, [F.col("date"), F.col("rank_close"), F.col("ticker")], n)
     return head.select("pos", "date", "ticker", "close", "rank_close")
 

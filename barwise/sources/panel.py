@@ -56,9 +56,7 @@ TIE_BREAK_COLUMNS = ["open", "high", "low", "adj_close", "volume"]
 def _latest_first(columns: list[str] | None = None) -> list[Column]:
     # Latest load wins; ties go to the larger close.  Rows that tie on both are ordered
     # by their remaining values (non-null and larger first), so the choice never
-    # depends on arrival order.  The close of the chosen row does not depend on that
-    # last rule, so a job that keeps only some columns breaks ties on those alone and
-    # the scan reads nothing else.
+    # depends on arrival order.
     rest = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
     return [F.col("date").asc(), F.col("loaded_at").desc(), F.col("close").desc_nulls_last()] + [
         F.col(c).desc_nulls_last() for c in rest
@@ -72,8 +70,11 @@ def price_panel(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     Law: no two rows share (ticker, date) and every close is positive.
     """
     keep = PANEL_COLUMNS if columns is None else [c for c in PANEL_COLUMNS if c in {"date", "ticker", "close", *columns}]
-    distinct_rows = clean_bars(bars).select(*keep, "loaded_at").distinct()
-    w = Window.partitionBy("ticker").orderBy(*_latest_first(keep))
+    # Tied rows agree on the close, so a job that needs no more reads no more.  Any other
+    # value must come from the same row in every job, so then all columns break the tie.
+    judged = keep if set(keep) == {"date", "ticker", "close"} else PANEL_COLUMNS
+    distinct_rows = clean_bars(bars).select(*judged, "loaded_at").distinct()
+    w = Window.partitionBy("ticker").orderBy(*_latest_first(judged))
     chosen = distinct_rows.withColumn("_first", F.coalesce(F.lag("date").over(w) != F.col("date"), F.lit(True)))
     return chosen.filter(F.col("_first") & F.col("close").isNotNull() & (F.col("close") > 0)).select(*keep)
 
@@ -146,6 +147,31 @@ def report_from_marked(marked: DataFrame) -> DataFrame:
     )
 
 
+def load_history(bars: DataFrame) -> DataFrame:
+    """What each day's load did to the panel: ``load_date, landed_rows, added, removed,
+    changed, panel_rows``.
+
+    A later load always beats an earlier one, so the panel's row for a (ticker, date)
+    after a load is the best row of that load alone, and one comparison with the load
+    before tells whether it was added, removed or given another close.
+    """
+    best = F.max(F.struct("loaded_at", "close"))["close"]
+    loads = clean_bars(bars).groupBy("ticker", "date", F.to_date("loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("landed"), F.when(best > 0, best).alias("now")
+    )
+    before = F.lag("now").over(Window.partitionBy("ticker", "date").orderBy("load_date"))
+    now, old = F.col("now"), F.col("before")
+    per_load = loads.withColumn("before", before).groupBy("load_date").agg(
+        F.sum("landed").alias("landed_rows"),
+        F.count_if(old.isNull() & now.isNotNull()).alias("added"),
+        F.count_if(old.isNotNull() & now.isNull()).alias("removed"),
+        F.count_if(old != now).alias("changed"),
+    )
+    # One row per load date, so this window's table grows with the calendar only.
+    so_far = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_load.withColumn("panel_rows", F.sum(F.col("added") - F.col("removed")).over(so_far))
+
+
 def quarantined_bars(bars: DataFrame) -> DataFrame:
     """Landed rows the panel does not keep: each distinct row once, with ``copies`` (how
     many of its copies were dropped) and a ``reason`` (see :func:`marked_rows`)."""
