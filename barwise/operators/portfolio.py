@@ -8,7 +8,7 @@ members and the trading days of one year, whatever the size of a portfolio's his
 
 Optimal weights minimise ``w'Cw - lambda * mu'w`` subject to ``sum(w) = 1`` and box
 bounds.  Each portfolio is one small dense problem, solved in a grouped pandas function
-by accelerated projected gradient followed by an exact solve on the free variables.
+by an active-set method.
 """
 
 from __future__ import annotations
@@ -171,18 +171,6 @@ def return_covariance(aligned: DataFrame) -> DataFrame:
     )
 
 
-def _project(v: np.ndarray, lo: float, hi: float) -> np.ndarray:
-    """Euclidean projection onto ``{w : sum(w) = 1, lo <= w <= hi}`` by bisection."""
-    a, b = float(np.min(v) - hi), float(np.max(v) - lo)
-    for _ in range(200):
-        tau = 0.5 * (a + b)
-        if np.clip(v - tau, lo, hi).sum() > 1.0:
-            a = tau
-        else:
-            b = tau
-    return np.clip(v - 0.5 * (a + b), lo, hi)
-
-
 def optimality_gap(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, risk_aversion: float, lo: float, hi: float) -> float:
     """How far the objective at ``w`` can at most be above the least possible.
 
@@ -196,59 +184,41 @@ def optimality_gap(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, risk_aversion
     return float(slope @ (w - lowest))
 
 
-def solve_mean_variance(mu: np.ndarray, cov: np.ndarray, risk_aversion: float, lo: float, hi: float,
-                        iterations: int = 20000) -> np.ndarray:
+def solve_mean_variance(mu: np.ndarray, cov: np.ndarray, risk_aversion: float, lo: float, hi: float) -> np.ndarray:
     """Weights minimising ``w'Cw - lambda*mu'w`` with ``sum(w) = 1`` and ``lo <= w <= hi``.
 
-    Raises ``ArithmeticError`` if their objective may be over :data:`SOLVED` above the least.
+    An active-set method: the weights that are free are solved for exactly, one that meets
+    a bound is held there, and one that is better off its bound is let go.  Raises
+    ``ArithmeticError`` if the objective may be over :data:`SOLVED` above the least.
     """
     k = len(mu)
-    cov = 0.5 * (cov + cov.T)
-
-    def objective(w: np.ndarray) -> float:
-        return float(w @ cov @ w - risk_aversion * mu @ w)
-
-    w = _project(np.full(k, 1.0 / k), lo, hi)
-    lipschitz = 2.0 * max(float(np.max(np.linalg.eigvalsh(cov))), 1e-12)
-    y, t = w.copy(), 1.0
-    best, best_value = w.copy(), objective(w)
-    for _ in range(iterations):
-        grad = 2.0 * cov @ y - risk_aversion * mu
-        nxt = _project(y - grad / lipschitz, lo, hi)
-        t_next = 0.5 * (1.0 + np.sqrt(1.0 + 4.0 * t * t))
-        y = nxt + ((t - 1.0) / t_next) * (nxt - w)
-        if objective(nxt) > objective(w):
-            y, t_next = nxt.copy(), 1.0
-        moved = float(np.max(np.abs(nxt - w)))
-        w, t = nxt, t_next
-        value = objective(w)
-        if value < best_value:
-            best, best_value = w.copy(), value
-        if moved < 1e-13:
+    # The tiny diagonal makes the answer unique where members move in step.
+    curve = cov + cov.T + np.eye(k) * 1e-10 * max(float(np.trace(cov)) / k, 1e-6)
+    w, free = np.full(k, 1.0 / k), np.full(k, True)
+    for _ in range(100 + 50 * k):
+        at = np.flatnonzero(free)
+        slope = curve @ w - risk_aversion * mu
+        system = np.ones((len(at) + 1, len(at) + 1))
+        system[:-1, :-1], system[-1, -1] = curve[np.ix_(at, at)], 0.0
+        *step, level = np.linalg.solve(system, np.append(-slope[at], 1.0 - w.sum()))
+        step = np.array(step)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            room = np.where(step > 0, (hi - w[at]) / step, np.where(step < 0, (lo - w[at]) / step, np.inf))
+        tight = int(np.argmin(room))
+        w[at] = np.clip(w[at] + min(1.0, room[tight]) * step, lo, hi)
+        if room[tight] < 1.0 and len(at) > 1:
+            w[at[tight]] = hi if step[tight] > 0 else lo
+            free[at[tight]] = False
+            continue
+        gain = (curve @ w - risk_aversion * mu + level) * np.where(w >= hi, 1.0, -1.0)
+        gain[free] = 0.0
+        if not gain.max() > 1e-12:
             break
-    # Polish: solve the equality-constrained problem exactly on the free variables.
-    free = (best > lo + 1e-9) & (best < hi - 1e-9)
-    if free.any():
-        fixed = ~free
-        kf = int(free.sum())
-        kkt = np.zeros((kf + 1, kf + 1))
-        kkt[:kf, :kf] = 2.0 * cov[np.ix_(free, free)]
-        kkt[:kf, kf] = 1.0
-        kkt[kf, :kf] = 1.0
-        rhs = np.zeros(kf + 1)
-        rhs[:kf] = risk_aversion * mu[free] - 2.0 * cov[np.ix_(free, fixed)] @ best[fixed]
-        rhs[kf] = 1.0 - best[fixed].sum()
-        sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0][:kf]
-        cand = best.copy()
-        cand[free] = sol
-        if np.all(cand >= lo - 1e-12) and np.all(cand <= hi + 1e-12) and abs(cand.sum() - 1.0) < 1e-10:
-            cand = np.clip(cand, lo, hi)
-            if objective(cand) <= best_value + 1e-15:
-                best = cand
-    gap = optimality_gap(best, mu, cov, risk_aversion, lo, hi)
-    if not gap <= SOLVED:
-        raise ArithmeticError(f"no optimal weights after {iterations} steps: the objective may be {gap:.2g} too high")
-    return best
+        free[int(np.argmax(gain))] = True
+    gap = optimality_gap(w, mu, cov, risk_aversion, lo, hi)
+    if not (gap <= SOLVED and abs(w.sum() - 1.0) <= SOLVED):
+        raise ArithmeticError(f"no optimal weights found: the objective may be {gap:.2g} too high")
+    return w
 
 
 def _portfolio_inputs(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
