@@ -9,7 +9,8 @@ The dictionary of distinct phrases with their counts then does most of the work:
 occurs twice is repeated as a whole, and one whose border occurs nowhere else is not repeated
 at all.  What is left are phrases that differ from others only in part, as at the edges of a
 shared passage.  Of those, one occurrence each is compared stretch by stretch with the others
-of its border.  Stretches are put in the order of their hashes rather than of their bytes:
+of its border; a border with very many phrases is compared in parts, and then one of each
+distinct stretch across the parts.  Stretches are put in the order of their hashes rather than of their bytes:
 only equality over ``SPAN`` bytes is asked for, and it brings equal ones together just as well.
 
 So copies cost one dictionary entry, and no task holds more than a bounded part of a border.
@@ -36,6 +37,11 @@ GRAM = 64
 PARSE_BYTES = 2 << 20
 #: Distinct phrases of one border that one task compares, about.
 BORDER_PHRASES = 10_000
+#: Phrases that a task compares together unless a border holds more.
+PHRASES_AT_A_TIME = 2_000
+#: A phrase is common if it makes up more than one in so many; so there are never more common ones than this.
+COMMON = 1_000
+STRETCHES = ["doc_id", "text_hash", "border", "part", "parts", "starts", "hashes"]
 
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,45 +103,77 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of all stretches of the listed phrases, dealt to the parts of their border."""
+    """Hashes of all stretches of the listed phrases; each phrase goes to one part of its border."""
     for batch in blocks(batches, limit=PARSE_BYTES):
-        rows = []
+        rows, starts, hashes = [], [], []
         for row in range(batch.num_rows):
             sums = _sums(byte_view(batch.column("text").slice(row, 1))[0])
-            doc = batch.column("doc_id")[row], batch.column("text_hash")[row].as_py()
             for phrase in batch.column("phrases")[row].as_py():
-                starts = np.arange(phrase["start"], phrase["start"] + phrase["n"])
-                found = _hashes(sums, starts, starts + SPAN)
-                for part in range(phrase["parts"]):
-                    mine = found % np.uint64(phrase["parts"]) == part if phrase["parts"] > 1 else slice(None)
-                    rows.append((doc[0].as_py(), doc[1], phrase["border"], part, starts[mine].astype(np.int32), found[mine].view(np.int64)))
+                starts.append(np.arange(phrase["start"], phrase["start"] + phrase["n"], dtype=np.int32))
+                hashes.append(_hashes(sums, starts[-1], starts[-1] + SPAN).view(np.int64))
+                rows.append((row, phrase["border"], batch.column("text_hash")[row].as_py() % phrase["parts"], phrase["parts"]))
         if rows:
-            columns = list(zip(*rows))
-            offsets = pa.array(np.append(0, np.cumsum([len(s) for s in columns[4]])), pa.int32())
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(c))) for c in columns[4:]]
-            arrays = [pa.array(columns[0], batch.schema.field("doc_id").type), *(pa.array(c, pa.int64()) for c in columns[1:4]), *lists]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_hash", "border", "part", "starts", "hashes"])
+            owner, *numbers = (np.array(c, np.int64) for c in zip(*rows))
+            ids = [batch.column(c).take(pa.array(owner)) for c in ("doc_id", "text_hash")]
+            lists = _lists([len(s) for s in starts], np.concatenate(starts), np.concatenate(hashes))
+            yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, numbers), *lists], STRETCHES)
+
+
+def _lists(lengths: list | np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+    return [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted batches as tables that never cut a part of a border in two."""
+    held: list[pa.RecordBatch] = []
+    for batch in (b.slice(start, PHRASES_AT_A_TIME) for b in batches for start in range(0, b.num_rows, PHRASES_AT_A_TIME)):
+        border, part = (batch.column(c).to_numpy() for c in ("border", "part"))
+        earlier = np.flatnonzero((border != border[-1]) | (part != part[-1]))
+        cut = earlier[-1] + 1 if len(earlier) else 0
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).combine_chunks()
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of stretches that equal another one of the same border, of one task's borders."""
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    table = pa.Table.from_batches(held).combine_chunks()
-    lengths = np.diff(np.append(0, np.cumsum(table.column("starts").combine_chunks().value_lengths().to_numpy())))
-    row = np.repeat(np.arange(table.num_rows), lengths)
-    starts, hashes = (table.column(c).combine_chunks().flatten().to_numpy() for c in ("starts", "hashes"))
-    borders = table.column("border").to_numpy()[row]
-    order = np.lexsort((borders, hashes))
-    same = (hashes[order][1:] == hashes[order][:-1]) & (borders[order][1:] == borders[order][:-1])
-    found = np.sort(order[np.append(same, False) | np.append(False, same)])
-    if not len(found):
-        return
-    first = np.flatnonzero(np.append(True, (row[found][1:] != row[found][:-1]) | (starts[found][1:] != starts[found][:-1] + 1)))
-    docs = table.select(["doc_id", "text_hash"]).take(pa.array(row[found[first]])).combine_chunks()
-    n = np.diff(np.append(first, len(found))).astype(np.int32)
-    yield pa.RecordBatch.from_arrays([*(docs.column(i).combine_chunks() for i in (0, 1)), pa.array(starts[found[first]]), pa.array(n)], ["doc_id", "text_hash", "start", "n"])
+    """Runs (``start, n``) of stretches that equal another one of the same part of their border.
+
+    Of borders with several parts, one of each distinct stretch follows, dealt to parts by its
+    hash: those meet the ones of the other parts next.
+    """
+    for table in _whole_parts(batches):
+        listed = [table.column(c).combine_chunks() for c in ("starts", "hashes")]
+        row = np.repeat(np.arange(table.num_rows), listed[0].value_lengths().to_numpy())
+        starts, hashes = (c.flatten().to_numpy() for c in listed)
+        border, parts = (table.column(c).to_numpy()[row] for c in ("border", "parts"))
+        order = np.lexsort((border, hashes))
+        same = (hashes[order][1:] == hashes[order][:-1]) & (border[order][1:] == border[order][:-1])
+
+        def marked(rows: np.ndarray, columns: dict[str, pa.Array]) -> pa.RecordBatch:
+            ids = {c: table.column(c).combine_chunks().take(pa.array(rows)) for c in ("doc_id", "text_hash")}
+            kinds = {"start": pa.int32(), "n": pa.int32()} | {c: table.schema.field(c).type for c in STRETCHES[2:]}
+            return pa.RecordBatch.from_pydict(ids | {c: columns.get(c, pa.nulls(len(rows), kind)) for c, kind in kinds.items()})
+
+        found = np.sort(order[np.append(same, False) | np.append(False, same)])
+        if len(found):
+            first = np.flatnonzero(np.append(True, (row[found][1:] != row[found][:-1]) | (starts[found][1:] != starts[found][:-1] + 1)))
+            n = np.diff(np.append(first, len(found))).astype(np.int32)
+            yield marked(row[found[first]], {"start": pa.array(starts[found[first]]), "n": pa.array(n)})
+
+        one = order[np.append(True, ~same)]
+        one = one[parts[one] > 1]
+        if len(one):
+            part = hashes[one] % parts[one]
+            by_part = np.lexsort((starts[one], part, row[one]))
+            one, part = one[by_part], part[by_part]
+            first = np.flatnonzero(np.append(True, (row[one][1:] != row[one][:-1]) | (part[1:] != part[:-1])))
+            lists = _lists(np.diff(np.append(first, len(one))), starts[one], hashes[one])
+            numbers = border[one[first]], part[first], np.ones(len(first), np.int64)
+            yield marked(row[one[first]], dict(zip(STRETCHES[2:], [*map(pa.array, numbers), *lists])))
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +216,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     dictionary = phrases.groupBy("border", "phrase").agg(F.count("*").alias("copies"), first)
     borders = dictionary.groupBy("border").agg(F.sum("copies").alias("all"), F.count("*").alias("distinct")).filter("all > 1")
     shared = stored_copy(dictionary.join(borders, "border"), "shared-phrases")
-    whole = phrases.join(shared.filter("copies > 1").select("border", "phrase"), ["border", "phrase"], "left_semi").select("doc_id", "text_hash", "start", "n")
 
-    parts = F.ceil(F.col("distinct") / BORDER_PHRASES).cast("int").alias("parts")
+    # All occurrences of a common phrase would meet in one task, so those few phrases go to the occurrences instead.
+    key, often = ["border", "phrase"], F.col("copies") > phrases.count() / COMMON
+    common = F.broadcast(shared.filter(often & (F.col("copies") > 1)).select(key))
+    rest = phrases.join(common, key, "left_anti").join(shared.filter(~often & (F.col("copies") > 1)).select(key), key, "left_semi")
+    whole = phrases.join(common, key, "left_semi").union(rest).select("doc_id", "text_hash", "start", "n")
+
+    parts = F.ceil(F.col("distinct") / BORDER_PHRASES).alias("parts")
     compared = shared.filter("distinct > 1").select("first.*", "border", parts)
     compared = compared.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n", "border", "parts")).alias("phrases"))
 
@@ -188,8 +231,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         marks = marks.withColumnsRenamed({"doc_id": "marked_id", "text_hash": "marked_hash"})
         return rows.join(marks, (F.col("text_hash") == F.col("marked_hash")) & F.col("doc_id").eqNullSafe(F.col("marked_id")), how).drop("marked_id", "marked_hash")
 
-    stretches = of_text(compared, "inner").mapInArrow(_stretches, f"{doc}, border long, part long, starts array<int>, hashes array<long>")
-    partly = stretches.repartition("border", "part").mapInArrow(_repeated, f"{doc}, start int, n int")
+    def compare(stretches: DataFrame) -> DataFrame:
+        dealt = stretches.repartition("border", "part").sortWithinPartitions("border", "part")
+        return dealt.mapInArrow(_repeated, f"{doc}, start int, n int, {stretch}")
+
+    stretch = "border long, part long, parts long, starts array<int>, hashes array<long>"
+    within = stored_copy(compare(of_text(compared, "inner").mapInArrow(_stretches, f"{doc}, {stretch}")), "compared-stretches")
+    across = compare(within.filter("parts IS NOT NULL").select(STRETCHES))
+    partly = within.union(across).filter("start IS NOT NULL").select("doc_id", "text_hash", "start", "n")
     runs = whole.union(partly).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     marked = of_text(runs, "left").select("doc_id", "text", "runs")
     return marked.mapInArrow(_removed, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
