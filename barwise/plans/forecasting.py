@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.operators import evaluation, models
+from barwise.operators.backtest import positions_backtest
 from barwise.operators.features import build_features as features_of
 from barwise.operators.features import feature_names, fold_rows, time_series_folds as folds_of
-from barwise.plans.common import RETURNS_SQL, returns_of
+from barwise.plans.backtests import METRIC_COLUMNS
+from barwise.plans.common import RETURNS_SQL, closes_of, returns_of
 from barwise.plans.ingest import sector_map
 from barwise.session import scratch_path, stored_copy
 from barwise.sources.constituents import with_sector
@@ -17,6 +19,8 @@ FEATURES = feature_names()
 N_SPLITS = 5
 RIDGE_ALPHA = 1.0
 LOGISTIC_C = 1.0
+#: Predicted returns up to this are rounding noise, not a rise.
+ROUNDING = 1e-12
 
 
 def build_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,6 +74,24 @@ def cross_validate_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     return cross_validate_logistic_scores(build_features(spark, base_dir))
 
 
+def forecast_positions(features: DataFrame) -> DataFrame:
+    """``ticker, date, position``: long on dates for which a model of earlier rows predicts a rise.
+
+    Every fold's scaler and ridge are fitted on its train rows and predict its test rows.
+    """
+    rows, series = _fold_rows(features), ["ticker", "fold"]
+    model = models.fit_ridge(rows.filter("role = 'train'"), FEATURES, "y_next_ret", series, RIDGE_ALPHA)
+    predicted = models.predict(rows.filter("role = 'test'"), model, FEATURES, series)
+    return predicted.select("ticker", "date", (F.col("y_pred") > ROUNDING).cast("double").alias("position"))
+
+
+def forecast_strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics of trading every ticker on its own out-of-sample return forecasts; flat on days without one."""
+    features = stored_copy(build_features(spark, base_dir), "features")
+    positions = forecast_positions(features).withColumn("strategy", F.lit("forecast"))
+    return positions_backtest(closes_of(spark, base_dir), positions).metrics.select(*METRIC_COLUMNS)
+
+
 def ridge_predictions(features: DataFrame) -> DataFrame:
     """In-sample predictions of each ticker's ridge model."""
     model = models.fit_ridge(features, FEATURES, "y_next_ret", ["ticker"], RIDGE_ALPHA)

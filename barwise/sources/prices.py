@@ -41,6 +41,11 @@ def _as_double(c: Column, kind: T.DataType) -> Column:
     return nan_to_null(F.trim(c.cast("string")).try_cast("double"))
 
 
+def _as_whole(c: Column, kind: T.DataType) -> Column:
+    """Whole numbers digit by digit, which a double can't hold beyond 2 ** 53; others rounded."""
+    return F.coalesce(F.trim(c.cast("string")).try_cast("bigint"), F.round(_as_double(c, kind)).cast("bigint"))
+
+
 def canonicalise_prices(frame: DataFrame) -> DataFrame:
     """``date, ticker, open, high, low, close, adj_close, volume`` from a landed frame.
 
@@ -55,7 +60,7 @@ def canonicalise_prices(frame: DataFrame) -> DataFrame:
               for c in PRICE_COLUMNS}
     if "adj_close" not in kinds:
         prices["adj_close"] = prices["close"]
-    volume = (F.round(_as_double(F.col("volume"), kinds["volume"])).cast("bigint")
+    volume = (_as_whole(F.col("volume"), kinds["volume"])
               if "volume" in kinds else F.lit(None).cast("bigint"))
     out = renamed.select(
         _as_date(F.col("date"), kinds["date"]).alias("date"),
@@ -70,13 +75,16 @@ def read_price_csv(spark: SparkSession, path: str) -> DataFrame:
     """A long CSV panel with a header line, in any column order, canonicalised.
 
     Every column is read as text and cast by its name, so inference never guesses a
-    type from a sample and a file's column order does not matter.
+    type from a sample and a file's column order does not matter.  Quoted values may hold
+    commas, line breaks and doubled quotes.  Every row has a ticker, so an empty one is
+    an empty text, which Spark's reader doesn't tell from a missing value.
     """
-    return canonicalise_prices(spark.read.option("header", True).option("inferSchema", False).csv(path))
+    reader = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option("escape", '"')
+    return canonicalise_prices(reader.csv(path)).withColumn("ticker", F.coalesce("ticker", F.lit("")))
 
 
 def write_price_csv(panel: DataFrame, path: str) -> None:
-    """Writes a panel as CSV with a header line and ISO dates, no index column."""
-    panel.select(*PANEL_COLUMNS).write.mode("overwrite").option("header", True).option(
-        "dateFormat", "yyyy-MM-dd"
-    ).csv(path)
+    """Writes a panel as CSV with a header line and ISO dates, no index column, tickers as they are."""
+    writer = panel.select(*PANEL_COLUMNS).write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd")
+    writer = writer.option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    writer.csv(path)

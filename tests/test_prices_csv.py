@@ -51,3 +51,12 @@ def test_panel_round_trip(spark, small, scratch):
     back = read_price_csv(spark, f"{scratch}/panel")
     assert back.dtypes == panel.dtypes
     assert back.exceptAll(panel).count() == 0 and panel.exceptAll(back).count() == 0
+
+
+def test_tickers_come_back_as_written(spark, scratch):
+    # Made-up names that a CSV reader may change.
+    names = ["007", "NA", "", " pad ", 'a "b", c', "two\nlines", "back\\slash", "ÄÖ", "x"]
+    panel = spark.createDataFrame([(datetime.date(2024, 1, 2), n, 1.1, 1.2, 0.1 + 0.2, 1.4, None, 2**53 + 1) for n in names],
+                                  "date date, ticker string, open double, high double, low double, close double, adj_close double, volume bigint")
+    write_price_csv(panel, f"{scratch}/panel")
+    assert sorted(map(tuple, read_price_csv(spark, f"{scratch}/panel").collect()), key=str) == sorted(map(tuple, panel.collect()), key=str)
