@@ -19,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = "(?i:password|passwd|secret|token|api_?key)"
+ASSIGN = NAME + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
@@ -132,10 +133,62 @@ def _mixed(string: Column) -> Column:
     return string.rlike("[0-9]") & string.rlike("[A-Za-z]")
 
 
+def _spans(kind: str, matches: Column) -> Column:
+    return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("place"), m["end"].alias("end"))).cast(SPANS)
+
+
+def _assigned(text: Column) -> Column:
+    signed = F.contains(text, F.lit("=")) | F.contains(text, F.lit(":"))
+    found = _spans("assign", F.filter(located(text, ASSIGN), lambda m: F.char_length(F.regexp_extract(m["found"], ASSIGN, 1)) >= 6))
+    return F.when(signed, found).otherwise(F.array().cast(SPANS))
+
+
+def _rest(runs: Column, known: Column) -> Column:
+    """What ``known`` secrets leave of ``runs``: ``array<struct<start, end, follows, found>>``.
+
+    ``follows`` tells whether a secret of the same run comes before the part.  A run without
+    known secrets is one part.
+    """
+
+    def of_run(m: Column) -> Column:
+        def step(s: Column, span: Column) -> Column:
+            part = F.array(F.struct(s["at"].alias("start"), span["start"].alias("end")))
+            return F.struct(F.greatest(s["at"], span["end"]).alias("at"), F.when(span["start"] > s["at"], F.concat(s["parts"], part)).otherwise(s["parts"]).alias("parts"))
+
+        inside = F.filter(known, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
+        end = F.array(F.struct(m["end"].alias("start"), F.lit(0).alias("place"), m["end"].alias("end"))).cast(SPANS)
+        start = F.struct(m["start"].alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("parts"))
+        parts = F.aggregate(F.concat(F.sort_array(inside), end), start, step, lambda s: s["parts"])
+
+        def described(p: Column) -> Column:
+            found = F.substring(m["found"], p["start"] - m["start"] + 1, p["end"] - p["start"])
+            return F.struct(p["start"].alias("start"), p["end"].alias("end"), (p["start"] > m["start"]).alias("follows"), found.alias("found"))
+
+        return F.transform(parts, described)
+
+    return F.flatten(F.transform(runs, of_run))
+
+
+def _in_runs(text: Column, body: Callable[[Column, Column], Column], otherwise: Column) -> Column:
+    """``body`` of the known secrets of ``text`` and what they leave of its runs, or ``otherwise`` if no run can hold a secret.
+
+    Access keys, hexadecimal runs and random strings all lie within runs of encoding
+    characters, so that most texts need no further search.
+    """
+    worth = F.exists(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda m: _mixed(m) | m.rlike(ACCESS) | m.rlike(HEX) | m.rlike(NAME))
+    known = F.concat(_assigned(text), _spans("access", located(text, ACCESS)), _spans("hex", located(text, HEX)))
+    return F.when(worth, bind(known, lambda k: bind(_rest(located(text, CANDIDATE), k), lambda rest: body(k, rest)))).otherwise(otherwise)
+
+
+def _tested(part: Column) -> Column:
+    """Whether a part of a run takes the randomness tests."""
+    return part["found"].rlike(CANDIDATE) & _mixed(part["found"])
+
+
 def dismissal_limits(docs: DataFrame) -> dict[int, float]:
     """For each length class, the largest p-value at which a string of all ``docs`` is dismissed as ordinary."""
-    strings = docs.select(F.explode(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), F.lit(0))).alias("found"))
-    strings = strings.filter(_mixed(F.col("found")))
+    tested = _in_runs(F.coalesce("text", F.lit("")), lambda _, rest: F.transform(F.filter(rest, _tested), lambda p: p["found"]), F.array().cast("array<string>"))
+    strings = docs.select(F.explode(tested).alias("found"))
     # A bin stands for its largest p-value, which keeps the rule on the safe side.
     bin_ = F.floor(F.log10(F.greatest(randomness(F.col("found")), F.lit(10.0**-DECADES))) * BINS) + 1
     counts = strings.select(_length_class(F.col("found")).alias("class"), bin_.alias("bin")).groupBy("class", "bin").count()
@@ -149,39 +202,31 @@ def dismissal_limits(docs: DataFrame) -> dict[int, float]:
 def secret_spans(text: Column, limits: dict[int, float]) -> Column:
     """``array<struct<start, place, end>>`` of all secrets, by start and then by the place of their kind in ``KINDS``.
 
-    Spans are in code points, ``end`` exclusive.  Matches of one kind don't overlap.  Random
-    strings that touch a secret of known form are left out, as that secret covers them.
+    Spans are in code points, ``end`` exclusive.  Matches of one kind don't overlap.  Where a
+    secret of known form is only a part of a run of encoding characters, the rest of the run is
+    judged by itself; what is too short for that belongs to the secret before it, or else to the
+    one after it.
     """
 
-    def of(kind: str, matches: Column) -> Column:
-        return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("place"), m["end"].alias("end"))).cast(SPANS)
-
-    none = F.array().cast(SPANS)
-    signed = F.contains(text, F.lit("=")) | F.contains(text, F.lit(":"))
-    assigned = F.when(signed, of("assign", F.filter(located(text, ASSIGN), lambda m: F.char_length(F.regexp_extract(m["found"], ASSIGN, 1)) >= 6)))
-
     def dismissed(string: Column) -> Column:
         bound = F.lit(-1.0)
         for length, p in limits.items():
             bound = F.when(_length_class(string) == length, F.lit(p)).otherwise(bound)
         return randomness(string) <= bound
 
-    def in_runs(runs: Column) -> Column:
-        keyed = F.concat(F.coalesce(assigned, none), of("access", located(text, ACCESS)), of("hex", located(text, HEX)))
-
-        def with_random(known: Column) -> Column:
-            def kept(m: Column) -> Column:
-                free = ~F.exists(known, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"]))
-                return free & _mixed(m["found"]) & ~dismissed(m["found"])
+    def found(known: Column, rest: Column) -> Column:
+        def joined(short: Column) -> Column:
+            def widened(s: Column) -> Column:
+                before = F.get(F.filter(short, lambda p: (p["end"] == s["start"]) & ~p["follows"]), F.lit(0))
+                after = F.get(F.filter(short, lambda p: p["start"] == s["end"]), F.lit(0))
+                return F.struct(F.coalesce(before["start"], s["start"]).alias("start"), s["place"].alias("place"), F.coalesce(after["end"], s["end"]).alias("end"))
 
-            return F.sort_array(F.concat(known, of("random", F.filter(runs, kept))))
+            return F.when(F.size(short) > 0, F.transform(known, widened).cast(SPANS)).otherwise(known)
 
-        return bind(keyed, with_random)
+        whole = bind(F.filter(rest, lambda p: ~p["found"].rlike(CANDIDATE)), joined)
+        return F.sort_array(F.concat(whole, _spans("random", F.filter(rest, lambda p: _tested(p) & ~dismissed(p["found"])))))
 
-    # Access keys, hexadecimal runs and random strings all lie within runs of encoding
-    # characters, so that most texts need no further search.
-    worth = F.exists(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda m: _mixed(m) | m.rlike(ACCESS) | m.rlike(HEX))
-    return F.when(worth, bind(located(text, CANDIDATE), in_runs)).otherwise(F.sort_array(F.coalesce(assigned, none)))
+    return _in_runs(text, found, F.sort_array(_assigned(text)))
 
 
 def scan(docs: DataFrame) -> DataFrame:
