@@ -3,7 +3,8 @@
 Each curve projects the vectors on a few random directions, turns every coordinate into its
 quantile, shifts it and orders the vectors by their place on a Hilbert curve.  A curve is cut
 into segments of about equal size, which are what Spark partitions by.  A query searches the
-segments around its own on every curve; the best of each are merged and ranked exactly.
+segments around its own on every curve; the best of each are merged and ranked exactly.  A query
+that finds fewer neighbours than asked for searches everything.
 
 Curves and segments are fitted to a sample of at most ``SAMPLE`` vectors; every vector is
 indexed.  How wide the searched part must be depends on the vectors: clustered ones need few
@@ -129,12 +130,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: float =
     sample = np.stack(sample if len(sample) else rows.limit(1).toPandas()["embedding"])
     shared = spark.sparkContext.broadcast(Curves(sample, segments))
     reach = min(segments, max(1, round(width * segments)))
-    blocks = n_asked // QUERY_BLOCK + 1
 
-    def placed(around: int):
+    def placed(around: int, curves: int):
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for curve in range(CURVES if batch.num_rows else 0):
+                for curve in range(curves if batch.num_rows else 0):
                     own = shared.value.segment(_matrix(batch.column("embedding")), curve)
                     for step in range(around):
                         at = (own + step - around // 2) % segments
@@ -142,19 +142,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, width: float =
 
         return place
 
-    shape = "segment long, vec_id long, embedding array<double>, block int"
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    searching = asked.select(F.col("vec_id").cast("long"), "embedding", block.alias("block")).mapInArrow(placed(reach), shape)
-    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    held = rows.select(F.col("vec_id").cast("long"), "embedding", F.lit(0).alias("block")).mapInArrow(placed(1), shape).withColumn("block", every)
-
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         found = list(_nearest(left, right, k)) if left.num_rows and right.num_rows else []
         empty = pa.schema([("query_id", pa.int64()), ("near", pa.list_(pa.struct([("score", pa.float64()), ("vec_id", pa.int64())])))])
         return pa.Table.from_batches(found, empty)
 
-    met = searching.groupBy("segment", "block").cogroup(held.groupBy("segment", "block")).applyInArrow(meet, "query_id long, near array<struct<score:double,vec_id:long>>")
-    merged = met.groupBy("query_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    ranked = F.slice(F.array_sort(F.transform("near", lambda n: F.struct((-n["score"]).alias("away"), n["vec_id"].alias("vec_id")))), 1, k)
-    best = merged.select("query_id", F.posexplode(ranked).alias("place", "near"))
+    def search(asked: DataFrame, n_asked: int, around: int, curves: int) -> DataFrame:
+        """``query_id, near``: the best ``k`` of the ``around`` segments next to each query on each of ``curves`` curves."""
+        blocks = n_asked // QUERY_BLOCK + 1
+        shape = "segment long, vec_id long, embedding array<double>, block int"
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+        searching = asked.select(F.col("vec_id").cast("long"), "embedding", block.alias("block")).mapInArrow(placed(around, curves), shape)
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        held = rows.select(F.col("vec_id").cast("long"), "embedding", F.lit(0).alias("block")).mapInArrow(placed(1, curves), shape).withColumn("block", every)
+        met = searching.groupBy("segment", "block").cogroup(held.groupBy("segment", "block")).applyInArrow(meet, "query_id long, near array<struct<score:double,vec_id:long>>")
+        merged = met.groupBy("query_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+        ranked = F.slice(F.array_sort(F.transform("near", lambda n: F.struct((-n["score"]).alias("away"), n["vec_id"].alias("vec_id")))), 1, k)
+        return merged.select("query_id", ranked.alias("near"))
+
+    best = stored_copy(search(asked, n_asked, reach, CURVES), "neighbours")
+    # Where vectors are few, or crowd in few segments, those searched may hold less than k.
+    full = best.filter(F.size("near") == k)
+    n_short = n_asked - full.count()
+    if n_short:
+        short = asked.join(full.select(F.col("query_id").alias("vec_id")), "vec_id", "left_anti")
+        best = full.union(search(short, n_short, segments, 1))
+    best = best.select("query_id", F.posexplode("near").alias("place", "near"))
     return best.select("query_id", (F.col("place") + 1).alias("rank"), "near.vec_id", (-F.col("near.away")).alias("score"))
