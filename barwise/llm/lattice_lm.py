@@ -28,8 +28,10 @@ from pyspark.sql import functions as F
 from barwise.llm.text import blocks, byte_view
 from barwise.session import stored_copy
 
-#: Longest piece in bytes: a piece is held as one 64-bit number.
-PIECE_BYTES = 8
+#: A piece is held as one 64-bit number: up to so many bytes as they are, longer ones as a hash.
+EXACT_BYTES = 8
+#: Odd, so that a hash keeps apart what differed one byte before.
+FACTOR = 0x9E6C63D0876A9A47
 ROUNDS = 3
 #: Words with at least this share of all tokens are looked up in each task; at most 1 / COMMON exist.
 COMMON = 2e-6
@@ -52,13 +54,24 @@ def log_rising(start: np.ndarray, times: np.ndarray) -> np.ndarray:
     return np.log(start) + np.where(times > 1, log_gamma(start + times) - log_gamma(start + 1) + np.log((start + 1) / (start + times)), 0.0)
 
 
+def piece_key(piece: bytes) -> int:
+    """The number by which a piece is found among those of its length."""
+    key = int.from_bytes(piece[:EXACT_BYTES], "big")
+    for byte in piece[EXACT_BYTES:]:
+        key = (key * FACTOR + byte) % (1 << 64)
+    return key
+
+
 class Lattice:
     """Piece log-probabilities, found by the bytes of the piece."""
 
     def __init__(self, pieces: list[bytes], log_p: np.ndarray) -> None:
         self.pieces, self.log_p = pieces, log_p
-        self.keys = np.array([int.from_bytes(p, "big") for p in pieces], np.uint64)
+        self.keys = np.array([piece_key(p) for p in pieces], np.uint64)
         self.lengths = np.array([len(p) for p in pieces])
+        self.sizes = set(self.lengths.tolist())
+        if len(set(zip(self.keys.tolist(), self.lengths.tolist()))) < len(pieces):
+            raise ValueError("two pieces of the vocabulary are equal or have the same key")
         self.bits = max(12, math.ceil(math.log2(len(pieces) + 1)) + 4)
         self.table = np.full(1 << self.bits, -1, np.int32)
         slots = self._slot(self.keys, self.lengths)
@@ -82,23 +95,26 @@ class Lattice:
             open_ = open_[(at >= 0) & ((self.keys[at] != keys[open_]) | (self.lengths[at] != length))]
         return found
 
-    def _arcs(self, words: np.ndarray) -> list[np.ndarray]:
-        """For each piece length, the piece that starts at each byte of each word (words of one length)."""
-        wide, arcs = words.astype(np.uint64), []
+    def _arcs(self, words: np.ndarray) -> dict[int, np.ndarray]:
+        """For each length of pieces found, the piece that starts at each byte of each word (words of one length)."""
+        wide, arcs = words.astype(np.uint64), {}
         key = np.zeros_like(wide)
-        for k in range(1, min(PIECE_BYTES, words.shape[1]) + 1):
+        for k in range(1, min(max(self.sizes), words.shape[1]) + 1):
             n = words.shape[1] - k + 1
-            key = (key[:, :n] << np.uint64(8)) | wide[:, k - 1 :]
-            arcs.append(self.find(key.ravel(), k).reshape(len(words), n))
+            key = (key[:, :n] << np.uint64(8) if k <= EXACT_BYTES else key[:, :n] * np.uint64(FACTOR)) + wide[:, k - 1 :]
+            if k in self.sizes:
+                found = self.find(key.ravel(), k).reshape(len(words), n)
+                if k == 1 or found.max() >= 0:
+                    arcs[k] = found
         return arcs
 
-    def forward(self, words: np.ndarray, arcs: list[np.ndarray]) -> np.ndarray:
+    def forward(self, words: np.ndarray, arcs: dict[int, np.ndarray]) -> np.ndarray:
         """Log-probability of all ways to reach each byte of each word."""
         log_p = np.append(self.log_p, -np.inf)
         reached = np.full((words.shape[1] + 1, len(words)), -np.inf)
         reached[0] = 0
         for j in range(1, len(reached)):
-            ways = np.stack([reached[j - k] + log_p[arcs[k - 1][:, j - k]] for k in range(1, min(j, len(arcs)) + 1)])
+            ways = np.stack([reached[j - k] + log_p[found[:, j - k]] for k, found in arcs.items() if k <= j])
             best = ways.max(axis=0)
             reached[j] = best + np.log(np.exp(ways - best).sum(axis=0))
         return reached
@@ -111,12 +127,12 @@ class Lattice:
         behind[-1] = 0
         log_p, found = np.append(self.log_p, -np.inf), np.zeros(len(self.log_p) + 1)
         for i in range(len(ahead) - 2, -1, -1):
-            at = [a[:, i] for a in arcs[: len(ahead) - 1 - i]]
-            ways = np.stack([log_p[a] + behind[i + k + 1] for k, a in enumerate(at)])
+            at = {k: found[:, i] for k, found in arcs.items() if i + k < len(ahead)}
+            ways = np.stack([log_p[a] + behind[i + k] for k, a in at.items()])
             best = ways.max(axis=0)
             behind[i] = best + np.log(np.exp(ways - best).sum(axis=0))
             used = np.exp(ways + ahead[i] - ahead[-1])
-            places = np.concatenate(at)
+            places = np.concatenate(list(at.values()))
             found += np.bincount(np.where(places < 0, len(found) - 1, places), used.ravel(), len(found))
         return found[:-1]
 
@@ -148,7 +164,7 @@ def vocabulary_pieces(path: str) -> tuple[list[bytes], np.ndarray]:
         if model.is_control(i) or model.is_unknown(i) or model.is_byte(i):
             continue
         piece = model.id_to_piece(i).replace("▁", "").encode().lower()
-        if 0 < len(piece) <= PIECE_BYTES:
+        if piece:
             weights[piece] += 1 / (10 - max(model.get_score(i), -1e6))
     pieces = sorted(weights)
     p = np.array([weights[x] for x in pieces])
