@@ -6,12 +6,14 @@ Each job takes ``(spark, base_dir)``, reads ``documents`` (or ``embeddings``) fr
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barwise.llm import byte_bpe, curve_neighbours, language_id, lattice_lm, passage_dedup, secret_scan, simhash_dedup, site_quality, source_mixing, syncmers
+from barwise.llm import byte_bpe, curve_neighbours, exact_index, language_id, lattice_lm, middle_fill, passage_dedup, secret_scan
+from barwise.llm import simhash_dedup, site_quality, source_mixing, syncmers, trie_codes
 from barwise.llm.text import id_share, texts
 from barwise.session import stored_copy
 from barwise.sources.tables import read_table
@@ -161,3 +163,28 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
     found = site_quality.site_posterior(docs, labels, ["quality", "toxic"])
     return found.withColumn("keep", (F.col("p_quality") >= 0.5) & (F.col("p_toxic") < 0.5))
+
+
+def filled_middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is rearranged for filling gaps, with digests of the new text and of the text restored from it."""
+    return middle_fill.middle_digests(read_table(spark, base_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every document, the one kept of all with its text (A-Z in lower case), and their number."""
+    return exact_index.find_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable vector as four bytes, with its error, the error of its label and a digest of the codebooks.
+
+    Each byte names one of 256 entries fitted to a quarter of the vectors in four rounds.
+    """
+    vectors = read_table(spark, base_dir, "embeddings")
+    books = trie_codes.fit_codebooks(vectors, parts=4, entries=256, rounds=4)
+    digest = hashlib.sha256(",".join(str(v) for book in books for v in book.ravel().tolist()).encode()).hexdigest()
+    codes = stored_copy(trie_codes.encode_vectors(vectors, books, keep=("vec_id", "label")), "vector-codes")
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("entries", lambda e: F.lpad(F.hex(e), 2, "0"))
+    found = codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+    return found.select("vec_id", F.lower(F.array_join(digits, "")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
