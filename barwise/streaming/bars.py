@@ -3,9 +3,9 @@
 Bars arrive in load order.  Per ticker a bar is accepted only when its date is later
 than the last accepted date; anything else is late, dropped and counted.  Each accepted
 bar after the first gives a log return against the previous accepted close.  The state
-per ticker is the last accepted (date, close), the running count, mean and sum of
-squared deviations (merged batch by batch), the returns themselves for the exact median
-(one ticker's daily history), and the late count.
+per ticker is the last accepted date and close, whatever the length of its history.  A
+micro-batch writes only its own returns and late counts, and the statistics are taken from
+all that were written.
 """
 
 from __future__ import annotations
@@ -21,10 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from barwise.functions.columns import nan_to_null
 
-OUTPUT_SCHEMA = "ticker STRING, n_returns BIGINT, mean DOUBLE, std DOUBLE, median DOUBLE, late_rows BIGINT"
-STATE_SCHEMA = (
-    "last_day BIGINT, last_close DOUBLE, n BIGINT, mean DOUBLE, m2 DOUBLE, rets ARRAY<DOUBLE>, late BIGINT"
-)
+RETURN_SCHEMA = "ticker STRING, ret DOUBLE, late_rows BIGINT"
 EPOCH = datetime.date(1970, 1, 1)
 
 
@@ -32,48 +29,26 @@ def _days(values: pd.Series) -> np.ndarray:
     return np.array([(d - EPOCH).days for d in values], dtype=np.int64)
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _accept(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True)
     pdf = pdf.sort_values(["loaded_at", "date", "close"], ascending=[True, True, False], kind="mergesort")
-    if state.exists:
-        last_day, last_close, n, mean, m2, rets, late = state.get
-        rets = list(rets)
-    else:
-        last_day, last_close, n, mean, m2, rets, late = None, None, 0, 0.0, 0.0, [], 0
+    last_day, last_close = state.get if state.exists else (np.iinfo(np.int64).min, None)
     days = _days(pdf["date"])
-    closes = pdf["close"].to_numpy(dtype=float)
-    start = np.iinfo(np.int64).min if last_day is None else int(last_day)
     # A row is accepted when its date beats every earlier row's date: rejected rows are
     # never later than the last accepted one, so the running maximum is the last accepted date.
-    previous_max = np.maximum.accumulate(np.concatenate([[start], days]))[:-1]
-    accepted = days > previous_max
-    late += int((~accepted).sum())
-    kept = closes[accepted]
-    chain = kept if last_close is None else np.concatenate([[last_close], kept])
-    new = np.log(chain[1:] / chain[:-1]) if len(chain) > 1 else np.array([])
-    if len(new):
-        b_n, b_mean = len(new), float(new.mean())
-        b_m2 = float(((new - b_mean) ** 2).sum())
-        total = n + b_n
-        delta = b_mean - mean
-        mean = mean + delta * b_n / total
-        m2 = m2 + b_m2 + delta * delta * n * b_n / total
-        n = total
-        rets.extend(new.tolist())
-    if len(kept):
-        last_day, last_close = int(days[accepted][-1]), float(kept[-1])
-    state.update((last_day, last_close, n, mean, m2, rets, late))
-    if last_day is None:
-        return
-    std = float(np.sqrt(m2 / (n - 1))) if n >= 2 else None
-    yield pd.DataFrame([{
-        "ticker": key[0], "n_returns": n, "mean": mean if n else None, "std": std,
-        "median": float(np.median(rets)) if rets else None, "late_rows": late,
-    }])
+    accepted = days > np.maximum.accumulate(np.concatenate([[last_day], days]))[:-1]
+    closes = pdf["close"].to_numpy(dtype=float)[accepted]
+    if len(closes):
+        state.update((int(days[accepted][-1]), float(closes[-1])))
+    chain = closes if last_close is None else np.concatenate([[last_close], closes])
+    returns = np.log(chain[1:] / chain[:-1]).tolist()
+    late = int((~accepted).sum())
+    yield pd.DataFrame({"ticker": key[0], "ret": [None, *returns], "late_rows": [late] + [0] * len(returns)})
 
 
-def bar_return_stats(bars: DataFrame) -> DataFrame:
-    """``ticker, n_returns, mean, std, median, late_rows`` updated as bars arrive.
+def accepted_returns(bars: DataFrame) -> DataFrame:
+    """``ticker, ret, late_rows`` of a stream of bars: one row per return, and one per ticker and
+    micro-batch without a return that counts its late bars.
 
     Rows without a positive close are skipped (and not counted as late).  Within a
     micro-batch rows are taken in order of ``loaded_at``, then date, then larger close.
@@ -83,5 +58,16 @@ def bar_return_stats(bars: DataFrame) -> DataFrame:
         F.col("close").isNotNull() & (F.col("close") > 0)
     )
     return usable.groupBy("ticker").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        _accept, RETURN_SCHEMA, "last_day BIGINT, last_close DOUBLE", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def bar_return_stats(returns: DataFrame) -> DataFrame:
+    """``ticker, n_returns, mean, std, median, late_rows`` of all rows that :func:`accepted_returns` gave."""
+    return returns.groupBy("ticker").agg(
+        F.count("ret").alias("n_returns"),
+        F.avg("ret").alias("mean"),
+        F.stddev_samp("ret").alias("std"),
+        F.median("ret").alias("median"),
+        F.sum("late_rows").alias("late_rows"),
     )
