@@ -48,15 +48,12 @@ def build_features(returns: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
     return returns.select(*cols).dropna()
 
 
-def fold_rows(features: DataFrame, n_splits: int = 5, key: str = "ticker", order: str = "date") -> DataFrame:
-    """Every row of ``features`` once per expanding-window fold it belongs to, with
-    ``fold`` (int) and ``role`` (``train`` or ``test``) added.
+def fold_blocks(features: DataFrame, n_splits: int = 5, key: str = "ticker", order: str = "date") -> DataFrame:
+    """``features`` with ``block``: the place of each row's stretch of its series, from 0 to ``n_splits``.
 
-    With n rows in a series and ``m = n // (n_splits + 1)``, fold i tests on the m rows
-    starting at ``n - (n_splits - i) * m`` and trains on every earlier row, so no fold
-    trains on the future.  Series with ``n <= n_splits`` yield nothing.  Positions are
-    windows on the series' own partitioning and the folds an explode, so the rows keep
-    that partitioning: grouping by (series, fold) afterwards needs no exchange.
+    With n rows in a series, the last ``n_splits`` blocks have ``n // (n_splits + 1)`` rows each
+    and block 0 has the rest.  Expanding fold i trains on blocks 0 to i and tests on block
+    i + 1, so no fold trains on the future.  Series with ``n <= n_splits`` yield nothing.
     """
     if n_splits < 2:
         raise ValueError(f"n_splits must be >= 2, got {n_splits}")
@@ -64,15 +61,16 @@ def fold_rows(features: DataFrame, n_splits: int = 5, key: str = "ticker", order
     n = F.count(F.lit(1)).over(whole_series(key, order))
     rows = features.withColumn("_pos", pos).withColumn("_n", n).filter(F.col("_n") > n_splits)
     m = F.floor(F.col("_n") / (n_splits + 1))
-    folds = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(n_splits - 1))))
-    folds = folds.withColumn("fold", F.col("fold").cast("int"))
-    start = F.col("_n") - (n_splits - F.col("fold")) * m
-    role = F.when(F.col("_pos") < start, F.lit("train")).when(F.col("_pos") < start + m, F.lit("test"))
-    return folds.withColumn("role", role).filter(F.col("role").isNotNull()).drop("_pos", "_n")
+    after_first = F.floor((F.col("_pos") - (F.col("_n") - n_splits * m)) / m) + 1
+    return rows.withColumn("block", F.greatest(after_first, F.lit(0)).cast("int")).drop("_pos", "_n")
 
 
 def time_series_folds(features: DataFrame, n_splits: int = 5, key: str = "ticker",
                       order: str = "date") -> DataFrame:
     """Expanding-window folds: ``key, fold, order, role`` with role ``train`` or ``test``
-    (see :func:`fold_rows`)."""
-    return fold_rows(features.select(key, order), n_splits, key, order).select(key, "fold", order, "role")
+    (see :func:`fold_blocks`)."""
+    blocks = fold_blocks(features.select(key, order), n_splits, key, order)
+    first = F.greatest(F.col("block") - 1, F.lit(0))
+    folds = blocks.withColumn("fold", F.explode(F.sequence(first, F.lit(n_splits - 1))))
+    role = F.when(F.col("block") <= F.col("fold"), F.lit("train")).otherwise(F.lit("test"))
+    return folds.select(key, "fold", order, role.alias("role"))

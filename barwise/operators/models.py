@@ -11,21 +11,25 @@ products of centred values for every feature pair and for each feature with the
 target, computed with partial aggregation whatever the group sizes.  Only the p-by-p solve runs in NumPy, one
 small system per group, vectorised with a pandas UDF.
 
-Logistic regression has no closed form: each group's rows go to a grouped pandas
-function that runs Newton's method.  A group is one ticker's history (or one fold of
-it), which the trading calendar bounds.
+Logistic regression has no closed form.  For many small groups, each group's rows go to a
+grouped pandas function that runs Newton's method; a group is one ticker's history, which
+the trading calendar bounds.  For one model over a whole table, Spark sums the gradient and
+the curvature over all rows in every step of Newton's method, and only these sums are gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barwise.session import stored_copy
+
 MODEL_FIELDS = "coef ARRAY<DOUBLE>, intercept DOUBLE, means ARRAY<DOUBLE>, scales ARRAY<DOUBLE>, n_obs BIGINT"
 
 
@@ -72,7 +76,6 @@ def ridge_moments(df: DataFrame, features: Sequence[str], target: str, keys: Seq
     aggs += [F.when(constant[i], 0.0).otherwise(F.sqrt(mean_product(i, i))).alias(f"_s{i}") for i in range(p)]
     aggs += [mean_product(i, j).alias(f"_c{i}_{j}") for i, j in _pairs(p)]
     aggs += [mean_product(i, p).alias(f"_cy{i}") for i in range(p)]
-    aggs.append(mean_product(p, p).alias("_vy"))
     grouped = centred.groupBy(*keys) if keys else centred.groupBy()
     return grouped.agg(*aggs)
 
@@ -127,48 +130,6 @@ def fit_ridge(df: DataFrame, features: Sequence[str], target: str = "y_next_ret"
     )
 
 
-def ridge_fold_scores(rows: DataFrame, features: Sequence[str], target: str = "y_next_ret",
-                      keys: Sequence[str] = ("ticker", "fold"), role: str = "role",
-                      alpha: float = 1.0) -> DataFrame:
-    """Per group (``keys``): ridge fitted on the ``train`` rows, scored by the negative
-    mean squared error of its predictions on the ``test`` rows.
-
-    Both sides reduce to moments in one aggregation by (group, role).  With ``b`` the
-    coefficients on the raw feature scale, the test error ``e = y - c - b'(x - m)`` has
-    mean ``ybar_t - c - b'(xbar_t - m)`` and population variance
-    ``var(y) - 2 b'cov(x, y) + b'cov(x) b`` over the test rows, and the mean squared
-    error is their variance plus the squared mean.  No prediction is joined back to a
-    row.  ``keys..., score``; NULL when a group has no train or no test rows.
-    """
-    if alpha < 0:
-        raise ValueError(f"alpha must be >= 0, got {alpha}")
-    feats = list(features)
-    keys = list(keys)
-    p = len(feats)
-    mom = ridge_moments(rows, feats, target, keys + [role])
-    names = [c for c in mom.columns if c not in keys + [role]]
-    packed = mom.select(*keys, role, F.struct(*names).alias("_mom"))
-
-    def side(which: str) -> Column:
-        return F.first(F.when(F.col(role) == which, F.col("_mom")), ignorenulls=True).alias(f"_{which}")
-
-    paired = packed.groupBy(*keys).agg(side("train"), side("test"))
-    coef, scale = _ridge_solution(lambda name: F.col("_train")[name], p, alpha)
-    solved = paired.select(*keys, "_train", "_test", coef.alias("_coef"))
-    b = [F.col("_coef")[j] / scale[j] for j in range(p)]
-    test = F.col("_test")
-    mean_err = test["_ybar"] - F.col("_train")["_ybar"]
-    for j in range(p):
-        mean_err = mean_err - b[j] * (test[f"_m{j}"] - F.col("_train")[f"_m{j}"])
-    var_err = test["_vy"]
-    for j in range(p):
-        var_err = var_err - 2.0 * b[j] * test[f"_cy{j}"]
-        for k in range(p):
-            var_err = var_err + b[j] * b[k] * test[f"_c{min(j, k)}_{max(j, k)}"]
-    score = F.when(F.col("_train").isNotNull() & test.isNotNull(), -(var_err + mean_err * mean_err))
-    return solved.select(*keys, score.alias("score"))
-
-
 def linear_score(features: Sequence[str]) -> Column:
     """``intercept + sum(coef_j * (x_j - mean_j) / scale_j)`` for rows joined to a model."""
     total: Column = F.col("intercept")
@@ -259,29 +220,62 @@ def fit_logistic(df: DataFrame, features: Sequence[str], target: str = "y_next_d
     return df.select(*keys, *feats, target).groupBy(*keys).applyInPandas(fit, schema)
 
 
-def cross_validated_auc(df: DataFrame, features: Sequence[str], target: str = "y_next_dir",
-                        keys: Sequence[str] = ("ticker", "fold"), role: str = "role",
-                        c: float = 1.0) -> DataFrame:
-    """Per (ticker, fold): logistic model fitted on the train rows, ROC AUC on the test rows.
+def fit_pooled_logistic(df: DataFrame, features: Sequence[str], target: str = "y_next_dir", c: float = 1.0,
+                        max_steps: int = 50) -> DataFrame:
+    """One logistic model over all rows of ``df``, of any number: ``coef, intercept, means, scales, n_obs``.
 
-    NULL when the train or the test rows hold a single class.
+    The objective is that of :func:`logistic_newton`.  Each step sums loss, gradient and
+    curvature inside the tasks and then over them, and halves itself until the loss falls
+    enough.  No row if ``df`` lacks one of the classes.
     """
-    feats = list(features)
-    keys = list(keys)
-    schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys) + ", score DOUBLE"
-
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        train = pdf[pdf[role] == "train"]
-        test = pdf[pdf[role] == "test"]
-        row = {k: pdf[k].iloc[0] for k in keys}
-        ytr = train[target].to_numpy(dtype=float)
-        yte = test[target].to_numpy(dtype=float)
-        value = None
-        if len(ytr) and len(yte) and ytr.min() != ytr.max() and yte.min() != yte.max():
-            coef, b0, means, scales = logistic_newton(train[feats].to_numpy(dtype=float), ytr, c)
-            s = ((test[feats].to_numpy(dtype=float) - means) / scales) @ coef + b0
-            value = roc_auc(yte, 1.0 / (1.0 + np.exp(-s)))
-        row["score"] = value
-        return pd.DataFrame([row])
+    spark, feats, p = df.sparkSession, list(features), len(features)
+    rows = stored_copy(df.select(*[F.col(f).cast("double") for f in feats], F.col(target).cast("double").alias("_y")), "logistic-rows")
+    facts = rows.agg(
+        F.count("_y").alias("n"), F.sum("_y").alias("ups"), F.array(*[F.avg(f) for f in feats]).alias("means"),
+        F.array(*[F.when(F.min(f) < F.max(f), F.stddev_pop(f)).otherwise(1.0) for f in feats]).alias("scales"),
+    ).first()
+    n, ups = facts["n"], facts["ups"]
+    if not n or ups in (0, n):
+        return spark.createDataFrame([], MODEL_FIELDS)
+    means, scales = np.array(facts["means"]), np.where(np.array(facts["scales"]) > 0, facts["scales"], 1.0)
+    penalty = np.append(np.ones(p), 0.0)
+
+    def objective(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Loss, gradient and curvature at ``beta`` (the intercept comes last)."""
+
+        def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + (p + 1) + (p + 1) ** 2)
+            for batch in batches:
+                *x, y = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+                z = np.column_stack([(np.column_stack(x) - means) / scales, np.ones(len(y))])
+                s, w = z @ beta, np.where(y > 0, n / (2.0 * ups), n / (2.0 * (n - ups)))
+                prob = 1.0 / (1.0 + np.exp(-s))
+                total[0] += w @ (np.logaddexp(0.0, s) - y * s)
+                total[1 : p + 2] += z.T @ (w * (prob - y))
+                total[p + 2 :] += ((z.T * (w * prob * (1.0 - prob))) @ z).ravel()
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "part"])
+
+        sums = rows.mapInArrow(task_sums, "place BIGINT, part DOUBLE").groupBy("place").agg(F.sum("part").alias("total"))
+        total = c * np.array([r["total"] for r in sorted(sums.collect(), key=lambda r: r["place"])])
+        loss = total[0] + 0.5 * float(penalty @ beta**2)
+        return loss, total[1 : p + 2] + penalty * beta, total[p + 2 :].reshape(p + 1, p + 1) + np.diag(penalty)
 
-    return df.select(*keys, role, *feats, target).groupBy(*keys).applyInPandas(score, schema)
+    beta = np.zeros(p + 1)
+    loss, gradient, curvature = objective(beta)
+    for _ in range(max_steps):
+        step = np.linalg.solve(curvature, gradient)
+        gain = float(gradient @ step)
+        if gain <= 1e-12 * loss:  # one last full step is exact to rounding
+            beta = beta - step
+            break
+        share = 1.0
+        while True:
+            candidate = objective(beta - share * step)
+            if candidate[0] <= loss - 1e-4 * share * gain or share < 1e-6:
+                break
+            share /= 2
+        beta = beta - share * step
+        loss, gradient, curvature = candidate
+    else:
+        raise RuntimeError(f"the logistic model did not settle in {max_steps} steps")
+    return spark.createDataFrame([(beta[:-1].tolist(), float(beta[-1]), means.tolist(), scales.tolist(), n)], MODEL_FIELDS)

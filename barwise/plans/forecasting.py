@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.operators import evaluation, models
+from barwise.operators import cross_validation, evaluation, models
 from barwise.operators.backtest import positions_backtest
 from barwise.operators.features import build_features as features_of
-from barwise.operators.features import feature_names, fold_rows, time_series_folds as folds_of
+from barwise.operators.features import feature_names, fold_blocks, time_series_folds as folds_of
 from barwise.plans.backtests import METRIC_COLUMNS
 from barwise.plans.common import RETURNS_SQL, closes_of, returns_of
 from barwise.plans.ingest import sector_map
@@ -48,14 +48,19 @@ def fit_pooled_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.fit_ridge(build_features(spark, base_dir), FEATURES, "y_next_ret", [], RIDGE_ALPHA)
 
 
-def _fold_rows(features: DataFrame) -> DataFrame:
-    return fold_rows(features, N_SPLITS)
+def fit_pooled_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One class-balanced logistic regression of next-day direction over every ticker's feature rows together."""
+    return models.fit_pooled_logistic(build_features(spark, base_dir), FEATURES, "y_next_dir", LOGISTIC_C)
+
+
+def ridge_folds(features: DataFrame) -> DataFrame:
+    """Each ticker's ridge model of every fold's train rows, with its score on the test rows."""
+    return cross_validation.ridge_folds(fold_blocks(features, N_SPLITS), FEATURES, "y_next_ret", "ticker", alpha=RIDGE_ALPHA)
 
 
 def cross_validate_ridge_scores(features: DataFrame) -> DataFrame:
     """``ticker, fold, score``: negative test MSE of ridge fitted on each fold's train rows."""
-    return models.ridge_fold_scores(_fold_rows(features), FEATURES, "y_next_ret", ["ticker", "fold"],
-                                    "role", RIDGE_ALPHA)
+    return ridge_folds(features).select("ticker", "fold", "score")
 
 
 def cross_validate_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,8 +70,7 @@ def cross_validate_ridge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cross_validate_logistic_scores(features: DataFrame) -> DataFrame:
     """``ticker, fold, score``: test ROC AUC of logistic models fitted per fold."""
-    return models.cross_validated_auc(_fold_rows(features), FEATURES, "y_next_dir", ["ticker", "fold"],
-                                      c=LOGISTIC_C)
+    return cross_validation.logistic_fold_scores(fold_blocks(features, N_SPLITS), FEATURES, "y_next_dir", "ticker", c=LOGISTIC_C)
 
 
 def cross_validate_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,9 +83,8 @@ def forecast_positions(features: DataFrame) -> DataFrame:
 
     Every fold's scaler and ridge are fitted on its train rows and predict its test rows.
     """
-    rows, series = _fold_rows(features), ["ticker", "fold"]
-    model = models.fit_ridge(rows.filter("role = 'train'"), FEATURES, "y_next_ret", series, RIDGE_ALPHA)
-    predicted = models.predict(rows.filter("role = 'test'"), model, FEATURES, series)
+    tested = fold_blocks(features, N_SPLITS).filter("block > 0").withColumn("fold", F.col("block") - 1)
+    predicted = models.predict(tested, ridge_folds(features), FEATURES, ["ticker", "fold"])
     return predicted.select("ticker", "date", (F.col("y_pred") > ROUNDING).cast("double").alias("position"))
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from barwise.operators import models
+from barwise.operators import cross_validation, models
 from barwise.plans import forecasting as fc
 
 
@@ -55,6 +55,31 @@ def test_logistic_meets_optimality_conditions(spark, small):
         assert np.max(np.abs(grad)) < 1e-6
 
 
+def test_pooled_logistic_meets_optimality_conditions(spark, medium):
+    feats = fc.build_features(spark, medium).toPandas()
+    found = fc.fit_pooled_logistic(spark, medium).collect()
+    assert len(found) == 1 and found[0].n_obs == len(feats)
+    x, y = feats[fc.FEATURES].to_numpy(), feats.y_next_dir.to_numpy(dtype=float)
+    assert np.allclose(found[0].means, x.mean(0)) and np.allclose(found[0].scales, x.std(0))
+    z = _standardise(x)
+    w = np.where(y > 0, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    coef = np.array(found[0].coef)
+    p = 1 / (1 + np.exp(-(z @ coef + found[0].intercept)))
+    grad = np.append(coef, 0.0) + np.hstack([z, np.ones((len(y), 1))]).T @ (w * (p - y))
+    assert np.max(np.abs(grad)) < 1e-6
+
+
+def test_pooled_logistic_on_odd_tables(spark):
+    """Separable classes, a constant feature, a single class and no rows; the one-group fit is the yardstick."""
+    rows = [(0.1, float(i), int(i > 20)) for i in range(60)]
+    df = spark.createDataFrame(rows, "c DOUBLE, x DOUBLE, y INT").repartition(7)
+    found = models.fit_pooled_logistic(df, ["c", "x"], "y", c=100.0).first()
+    coef, intercept, means, scales = models.logistic_newton(np.array([r[:2] for r in rows]), np.array([float(r[2]) for r in rows]), 100.0)
+    assert np.allclose([*found.coef, found.intercept], [*coef, intercept], rtol=1e-6, atol=1e-8) and found.scales[0] == 1.0
+    assert models.fit_pooled_logistic(df.filter("y = 1"), ["c", "x"], "y").count() == 0
+    assert models.fit_pooled_logistic(df.limit(0), ["c", "x"], "y").count() == 0
+
+
 def test_folds_never_train_on_the_future(spark, small):
     folds = fc.time_series_folds(spark, small).toPandas()
     for (t, f), g in folds.groupby(["ticker", "fold"]):
@@ -67,10 +92,10 @@ def test_folds_never_train_on_the_future(spark, small):
 def test_cross_validated_auc_is_null_for_one_class(spark):
     rows = []
     for i in range(30):
-        rows.append(("A", 0, "train" if i < 20 else "test", float(i), 1 if i % 2 else 0))
-        rows.append(("B", 0, "train" if i < 20 else "test", float(i), 1))
-    df = spark.createDataFrame(pd.DataFrame(rows, columns=["ticker", "fold", "role", "x", "y"]))
-    got = {r.ticker: r.score for r in models.cross_validated_auc(df, ["x"], "y").collect()}
+        rows.append(("A", int(i >= 20), float(i), 1 if i % 2 else 0))
+        rows.append(("B", int(i >= 20), float(i), 1))
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["ticker", "block", "x", "y"]))
+    got = {r.ticker: r.score for r in cross_validation.logistic_fold_scores(df, ["x"], "y").collect()}
     assert got["B"] is None and 0.0 <= got["A"] <= 1.0
 
 
@@ -114,10 +139,10 @@ def test_cross_validated_ridge_equals_refitting_each_fold(spark, medium):
 
 def test_fold_scores_on_a_constant_feature(spark):
     # A feature constant in the train rows keeps scale 1; its test values still enter the error.
-    rows = [("A", 0, "train", 1.0, float(i), 0.01 * i) for i in range(8)]
-    rows += [("A", 0, "test", 2.0, float(i), 0.02 * i) for i in range(8, 12)]
-    df = spark.createDataFrame(pd.DataFrame(rows, columns=["ticker", "fold", "role", "c", "x", "y"]))
-    score = models.ridge_fold_scores(df, ["c", "x"], "y").first().score
+    rows = [("A", 0, 1.0, float(i), 0.01 * i) for i in range(8)]
+    rows += [("A", 1, 2.0, float(i), 0.02 * i) for i in range(8, 12)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["ticker", "block", "c", "x", "y"]))
+    score = cross_validation.ridge_folds(df, ["c", "x"], "y").first().score
     tr = np.array([[1.0, float(i)] for i in range(8)])
     b, b0, mu, sd = _ridge_fit(tr, np.array([0.01 * i for i in range(8)]))
     te = np.array([[2.0, float(i)] for i in range(8, 12)])
