@@ -1,14 +1,20 @@
 """Grouped statistics over the panel and its returns.
 
-All of these are hash aggregates with a partial (map-side) step, so a ticker or sector
-holding a large share of the rows is pre-reduced on every partition before the shuffle.
+All but the running statistics are hash aggregates with a partial (map-side) step, so a ticker
+or sector holding a large share of the rows is pre-reduced on every partition before the shuffle.
 """
 
 from __future__ import annotations
 
+import heapq
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise.functions.windows import cumulative
+
 
 def return_stats(returns: DataFrame, ret: str = "ret", key: str = "ticker") -> DataFrame:
     """``n, mean, variance, std, median`` per key; variance and std are NULL for one value.
@@ -26,6 +32,46 @@ def return_stats(returns: DataFrame, ret: str = "ret", key: str = "ticker") -> D
     )
 
 
+def running_median(values: np.ndarray) -> np.ndarray:
+    """Median of ``values[: i + 1]`` at every place i, in O(n log n).
+
+    Two heaps hold the smaller and the larger half of the values so far, so that the middle
+    ones are always on top.
+    """
+    small, large = [], []  # ``small`` holds negated values: its top is the largest
+    out = np.empty(len(values))
+    for i, value in enumerate(values.tolist()):
+        if len(small) == len(large):
+            heapq.heappush(small, -heapq.heappushpop(large, value))
+            out[i] = -small[0]
+        else:
+            heapq.heappush(large, -heapq.heappushpop(small, -value))
+            out[i] = (large[0] - small[0]) / 2.0
+    return out
+
+
+def running_stats(returns: DataFrame, ret: str = "ret", key: str = "ticker", order: str = "date") -> DataFrame:
+    """``key, order, n, mean, variance, std, median`` of all values up to and including each row.
+
+    Variance and std are NULL for the first value; the median is exact.  The moments are
+    windows over the series and the median walks it once, on the same partitioning.  A series
+    must fit a task, as a daily one does.
+    """
+    w = cumulative(key, order)
+    moments = returns.filter(F.col(ret).isNotNull()).select(
+        key, order, ret, F.count(ret).over(w).alias("n"), F.avg(ret).over(w).alias("mean"),
+        F.var_samp(ret).over(w).alias("variance"), F.stddev_samp(ret).over(w).alias("std"),
+    )
+    fields = {f.name: f.dataType.simpleString() for f in moments.schema.fields if f.name != ret}
+
+    def with_median(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort")
+        return pdf.assign(median=running_median(pdf[ret].to_numpy(dtype=float)))[[*fields, "median"]]
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items()) + ", median DOUBLE"
+    return moments.groupBy(key).applyInPandas(with_median, schema)
+
+
 def approx_median(df: DataFrame, value: str, key: str, accuracy: int = 10000,
                   out: str = "median_approx") -> DataFrame:
     """``n`` and a value whose rank is within ``n / accuracy`` of the middle, with bounded state."""

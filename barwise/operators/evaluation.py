@@ -95,17 +95,19 @@ def regression_metrics(df: DataFrame, y: str, p: str, group: str) -> DataFrame:
     )
 
 
+def _stored_pairs(df: DataFrame, y: str, p: str, group: str) -> DataFrame:
+    """``group, _y, _p`` of the rows that have all three, stored once: ranking reads them twice."""
+    rows = df.select(group, F.col(y).alias("_y"), F.col(p).alias("_p"))
+    return stored_copy(rows.dropna(), "metric-rows")
+
+
 def large_group_regression_metrics(df: DataFrame, y: str, p: str, group: str,
                                    partitions: int | None = None) -> DataFrame:
     """:func:`regression_metrics` for groups that may each hold a large share of the rows
     (sectors, venues): the ranks come from :func:`spread_mid_ranks`, so no group is
     gathered into one task; the sums are mergeable aggregates.  The input rows are
     stored once; their count sizes the range partitionings (:func:`rank_partitions`)."""
-    rows = stored_copy(
-        df.select(group, F.col(y).alias("_y"), F.col(p).alias("_p"))
-        .filter(F.col(group).isNotNull() & F.col("_y").isNotNull() & F.col("_p").isNotNull()),
-        "metric-rows",
-    )
+    rows = _stored_pairs(df, y, p, group)
     n = partitions or rank_partitions(rows)
     ranked = spread_mid_ranks(spread_mid_ranks(rows, group, "_y", "_ry", n), group, "_p", "_rp", n)
     err = F.col("_y") - F.col("_p")
@@ -117,10 +119,8 @@ def large_group_regression_metrics(df: DataFrame, y: str, p: str, group: str,
     )
 
 
-def classification_metrics(df: DataFrame, y: str, p: str, group: str) -> DataFrame:
-    """``group, n, auc, accuracy``; AUC counts ties half and is NULL with one class;
-    accuracy predicts up when ``p > 0.5`` strictly."""
-    ranked = df.select(group, F.col(y).alias("_y"), F.col(p).alias("_p"), mid_rank(p, group).alias("_r"))
+def _direction_metrics(ranked: DataFrame, group: str) -> DataFrame:
+    """``group, n, auc, accuracy`` from ``_y``, ``_p`` and the mid-rank ``_r`` of ``_p``."""
     n1 = F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("double")
     n = F.count(F.lit(1))
     n0 = n - n1
@@ -128,3 +128,18 @@ def classification_metrics(df: DataFrame, y: str, p: str, group: str) -> DataFra
     auc = F.when((n1 > 0) & (n0 > 0), (rank_sum - n1 * (n1 + 1) / 2.0) / (n1 * n0))
     hit = ((F.col("_p") > 0.5).cast("int") == F.col("_y")).cast("double")
     return ranked.groupBy(group).agg(n.alias("n"), auc.alias("auc"), F.avg(hit).alias("accuracy"))
+
+
+def classification_metrics(df: DataFrame, y: str, p: str, group: str) -> DataFrame:
+    """``group, n, auc, accuracy``; AUC counts ties half and is NULL with one class;
+    accuracy predicts up when ``p > 0.5`` strictly."""
+    ranked = df.select(group, F.col(y).alias("_y"), F.col(p).alias("_p"), mid_rank(p, group).alias("_r"))
+    return _direction_metrics(ranked, group)
+
+
+def large_group_classification_metrics(df: DataFrame, y: str, p: str, group: str,
+                                       partitions: int | None = None) -> DataFrame:
+    """:func:`classification_metrics` for groups that may each hold a large share of the rows,
+    ranked as in :func:`large_group_regression_metrics`."""
+    rows = _stored_pairs(df, y, p, group)
+    return _direction_metrics(spread_mid_ranks(rows, group, "_p", "_r", partitions or rank_partitions(rows)), group)

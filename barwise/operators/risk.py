@@ -84,20 +84,43 @@ def calibrate(returns: DataFrame, horizon: int, ret: str = "ret", key: str = "ti
     )
 
 
+def simulated_tail(seed: int, n_paths: int, confidence: float, salt: Column, block: int = 500) -> Column:
+    """``struct<var, cvar>`` of ``n_paths`` standard normal losses drawn for ``salt``.
+
+    The draws are made block by block, and only the largest losses are kept, as many as the
+    quantile and the mean beyond it need (201 of 20,000 at 99%).
+    """
+    place = confidence * (n_paths - 1)
+    kept, share = n_paths - math.floor(place), place - math.floor(place)
+
+    def with_block(top: Column, b: Column) -> Column:
+        paths = F.sequence(b * block, F.least((b + 1) * block, F.lit(n_paths)) - 1)
+        losses = F.transform(paths, lambda i: -normal_draw(seed, i, salt))
+        return F.slice(F.sort_array(F.concat(top, losses), asc=False), 1, kept)
+
+    blocks = F.sequence(F.lit(0), F.lit((n_paths - 1) // block))
+
+    def summed_up(top: Column) -> Column:
+        low = F.element_at(top, -1)
+        var = low if kept == 1 else low + share * (F.element_at(top, -2) - low)
+        beyond = F.filter(top, lambda x: x >= var)
+        return F.struct(var.alias("var"), (F.aggregate(beyond, F.lit(0.0), lambda s, x: s + x) / F.size(beyond)).alias("cvar"))
+
+    return F.aggregate(blocks, F.array().cast("array<double>"), with_block, summed_up)
+
+
 def monte_carlo_var(returns: DataFrame, confidence: float = 0.99, horizon: int = 10, n_paths: int = 20000,
                     seed: int = 0, ret: str = "ret", key: str = "ticker",
-                    independent_tickers: bool = False) -> DataFrame:
+                    independent_tickers: bool = True) -> DataFrame:
     """Monte Carlo VaR and CVaR of a normal ``horizon``-day log return per ticker.
 
-    Each ticker's loss on path ``i`` is ``-(m + s * z_i)``.  By default every ticker is
-    simulated with the same seed, so all tickers share the draws ``z_i``; since the loss
-    is an increasing affine map of ``-z``, the quantile and the tail mean of the losses
-    are that same map applied to the quantile and tail mean of ``-z``.  The draws are
-    then generated and reduced once, on ``spark.range`` partitions, and the per-ticker
-    work is a projection: O(paths + tickers) instead of O(paths * tickers).
+    Each ticker's loss on path ``i`` is ``-(m + s * z_i)``, an increasing affine map of ``-z``.
+    So the quantile and the tail mean of the losses are that same map applied to those of
+    ``-z``.  Every ticker has its own draws, hashed from (seed, ticker, path), and holds only the
+    tail of them (:func:`simulated_tail`); nothing is shuffled after the calibration.
 
-    With ``independent_tickers=True`` each ticker gets its own draws, hashed from
-    (seed, ticker, path), and its own tail statistics.
+    With ``independent_tickers=False`` all tickers share one set of draws, which are made and
+    reduced once: O(paths + tickers) instead of O(paths * tickers).
 
     ``key, mc_var, mc_cvar, n_paths``.
     """
@@ -106,21 +129,18 @@ def monte_carlo_var(returns: DataFrame, confidence: float = 0.99, horizon: int =
         raise ValueError("n_paths must be >= 2 and horizon >= 1")
     params = calibrate(returns, horizon, ret, key)
     if independent_tickers:
-        paths = params.select(key, "m", "s", F.explode(F.sequence(F.lit(0), F.lit(n_paths - 1))).alias("path"))
-        losses = paths.select(
-            key, (-(F.col("m") + F.col("s") * normal_draw(seed, F.col("path"), F.col(key)))).alias("loss")
-        )
-        tails = tail_statistics(losses, key, confidence)
-        return tails.select(key, F.col("var").alias("mc_var"), F.col("cvar").alias("mc_cvar"),
-                            F.lit(n_paths).cast("bigint").alias("n_paths"))
-    spark: SparkSession = returns.sparkSession
-    draws = spark.range(n_paths).select((-normal_draw(seed, F.col("id"))).alias("loss"))
-    # Both statistics are scalar subqueries: they stay inside the lazy plan.
-    q_value = draws.agg(F.percentile("loss", confidence)).scalar()
-    tail_value = draws.filter(F.col("loss") >= q_value).agg(F.avg("loss")).scalar()
-    return params.select(
+        tails = params.select(key, "m", "s", simulated_tail(seed, n_paths, confidence, F.col(key)).alias("tail"))
+        var, cvar = F.col("tail")["var"], F.col("tail")["cvar"]
+    else:
+        spark: SparkSession = returns.sparkSession
+        draws = spark.range(n_paths).select((-normal_draw(seed, F.col("id"))).alias("loss"))
+        # Both statistics are scalar subqueries: they stay inside the lazy plan.
+        var = draws.agg(F.percentile("loss", confidence)).scalar()
+        cvar = draws.filter(F.col("loss") >= var).agg(F.avg("loss")).scalar()
+        tails = params
+    return tails.select(
         key,
-        (-F.col("m") + F.col("s") * q_value).alias("mc_var"),
-        (-F.col("m") + F.col("s") * tail_value).alias("mc_cvar"),
+        (-F.col("m") + F.col("s") * var).alias("mc_var"),
+        (-F.col("m") + F.col("s") * cvar).alias("mc_cvar"),
         F.lit(n_paths).cast("bigint").alias("n_paths"),
     )

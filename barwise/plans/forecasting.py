@@ -154,11 +154,11 @@ def classification_report(features: DataFrame) -> DataFrame:
 
 
 def write_report(report: DataFrame, label: str) -> DataFrame:
-    """Stores a report once as Parquet, writes it as JSON (one summary per ticker) and
-    returns the stored copy."""
+    """Stores a report once as Parquet, writes it as JSON (one summary per ticker, missing
+    scores as null) and returns the stored copy."""
     root = scratch_path(report.sparkSession, label)
     stored = materialise(report, f"{root}/table")
-    stored.write.mode("overwrite").json(f"{root}/json")
+    stored.write.mode("overwrite").option("ignoreNullFields", False).json(f"{root}/json")
     return stored
 
 
@@ -200,6 +200,12 @@ def per_group_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.large_group_regression_metrics(rows, "y_next_ret", "mean_5", "sector")
 
 
+def per_group_direction_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AUC and accuracy of the naive direction forecast per sector."""
+    rows = with_sector(naive_forecasts(spark, base_dir), sector_map(spark, base_dir))
+    return evaluation.large_group_classification_metrics(rows, "y_next_dir", "p_up", "sector")
+
+
 FEATURES_SQL = RETURNS_SQL + """,
 f AS (
   SELECT ticker, date,

@@ -238,8 +238,16 @@ GROUP BY ticker, year(date)
 
 
 def sql_query(spark: SparkSession, base_dir: str, sql: str = EXAMPLE_USER_SQL) -> DataFrame:
-    """User SQL over the cleaned panel registered as ``prices`` (by default a yearly summary)."""
-    return run_sql(spark, panel_of(spark, base_dir), sql)
+    """User SQL over the cleaned panel registered as ``prices`` (by default a yearly summary).
+
+    An empty panel is an error.  One ticker with a priced bar nearly always settles that, so the
+    whole panel isn't cleaned for it.
+    """
+    panel = panel_of(spark, base_dir)
+    priced = read_table(spark, base_dir, "price_bars").filter("close > 0 AND NOT isnan(close)").select("ticker").first()
+    if priced is None or (panel.filter(F.col("ticker") == priced["ticker"]).isEmpty() and panel.isEmpty()):
+        raise ValueError("the price panel is empty: nothing to query")
+    return run_sql(spark, panel, sql)
 
 
 # The panel after each load is built from all rows landed so far and compared with the one before.

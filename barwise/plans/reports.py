@@ -74,7 +74,7 @@ def build_risk_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> Da
         F.struct("cv_auc", "auc", "accuracy").alias("forecast"),
         F.struct("rows", "tickers", "first_date", "last_date").alias("panel"),
         F.struct("mean_sharpe").alias("backtest"),
-    ).write.mode("overwrite").json(f"{out_dir}/report_json")
+    ).write.mode("overwrite").option("ignoreNullFields", False).json(f"{out_dir}/report_json")
     return stored.select(*REPORT_COLUMNS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barwise.operators import timeseries as ts
 from barwise.operators.aggregates import panel_profile as profile_of
 from barwise.operators.aggregates import return_stats as stats_of
+from barwise.operators.aggregates import running_stats
 from barwise.functions.windows import cumulative
 from barwise.plans.common import PANEL_SQL, RETURNS_SQL, closes_of, panel_of, returns_of
 
@@ -99,6 +100,11 @@ def return_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats_of(returns_of(spark, base_dir))
 
 
+def running_return_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, variance, std and exact median of each ticker's returns as they stood after every return."""
+    return running_stats(returns_of(spark, base_dir))
+
+
 def approx_return_median(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median of each ticker's returns with rank error at most ``n / accuracy``."""
     return returns_of(spark, base_dir).groupBy("ticker").agg(
@@ -202,6 +208,13 @@ SELECT ticker, count(*) AS n, avg(ret) AS mean, var_samp(ret) AS variance, stdde
 FROM returns GROUP BY ticker
 """
 
+RUNNING_RETURN_STATS_SQL = "WITH " + RETURNS_SQL + """
+SELECT ticker, date, count(*) OVER w AS n, avg(ret) OVER w AS mean, var_samp(ret) OVER w AS variance,
+       stddev_samp(ret) OVER w AS std, median(ret) OVER w AS median
+FROM returns
+WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 PANEL_PROFILE_SQL = "WITH " + PANEL_SQL + """
 SELECT count(*) AS rows, count(DISTINCT ticker) AS tickers, count(DISTINCT date) AS dates,
        min(date) AS first_date, max(date) AS last_date
