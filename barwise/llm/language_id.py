@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barwise.llm.text import blocks, byte_view
+from barwise.session import stored_copy
 
 GRAM = 4
 #: Least share of a language's n-grams that one n-gram must have to be typical.
@@ -112,7 +113,9 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     known = _padded(known.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")))
     counts = known.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    shares = counts.withColumn("total", F.sum("n").over(Window.partitionBy("lang"))).withColumn("share", F.col("n") / F.col("total"))
+    counts = stored_copy(counts, "n-grams")
+    # Summed in every task first: a language's n-grams are never gathered in one.
+    shares = counts.join(counts.groupBy("lang").agg(F.sum("n").alias("total")), "lang").withColumn("share", F.col("n") / F.col("total"))
     typical = (
         shares.filter(F.col("share") >= MIN_SHARE)
         .withColumn("most", F.max("share").over(Window.partitionBy("gram")))

@@ -2,8 +2,9 @@
 
 Assignments, access keys and long hexadecimal runs are found by their form.  Beyond those,
 every long run of encoding characters that mixes letters and digits takes a battery of
-randomness tests over the alphabet of its encoding: chi-squared uniformity of its characters,
-runs above and below the middle of the alphabet, and correlation of neighbours.  Texts are
+randomness tests over the alphabet of its encoding: chi-squared uniformity of its characters
+and of their kinds (upper case, lower case, digits), runs above and below the middle of the
+alphabet, and correlation of neighbours.  Texts are
 full of long strings that are no secrets, so a string is dismissed as ordinary if its combined
 p-value is rejected by the Benjamini-Hochberg rule among all strings of about its length: of
 the strings dismissed, at most ``FALSE_DISMISSALS`` are expected to be random after all, and
@@ -99,29 +100,44 @@ def randomness(string: Column) -> Column:
         high, middle = lambda v: (v >= size / 2).cast("double"), (size - 1) / 2
         neighbours = F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
         total = lambda items, value: F.aggregate(items, F.lit(0.0), lambda s, v: s + value(v))
+        below = lambda limit: F.size(F.filter(values, lambda v: v < limit)).cast("double")
         return F.struct(
             F.size(values).cast("double").alias("n"),
             size.alias("size"),
             total(F.array_distinct(values), lambda v: F.pow(F.size(F.filter(values, lambda x: x == v)).cast("double"), F.lit(2.0))).alias("squares"),
+            below(F.when(size == 64, 26).otherwise(10)).alias("first_kind"),
+            below(F.when(size == 64, 52).otherwise(size)).alias("two_kinds"),
             total(values, high).alias("high"),
             total(neighbours, lambda p: F.abs(high(p["a"]) - high(p["b"]))).alias("turns"),
             total(neighbours, lambda p: (p["a"] - middle) * (p["b"] - middle)).alias("products"),
         )
 
     def scores(c: Column) -> Column:
-        """The three test statistics, each about standard normal if the string is random."""
+        """The four test statistics, each about standard normal if the string is random."""
         n, size, high = c["n"], c["size"], c["high"]
         uniform = (c["squares"] * size / n - n - size + 1) / F.sqrt(2 * (size - 1) * (n - 1) / n)
         runs = bind(2 * high * (n - high), lambda m: F.when(m > n, (c["turns"] - m / n) / F.sqrt(m * (m - n) / (n * n * (n - 1)))).otherwise(8.0))
         serial = c["products"] * 12 / (size * size - 1) / F.sqrt(n - 1)
-        return F.array(F.greatest(uniform, F.lit(0.0)), runs, serial)  # letters spread too evenly are no sign of text
+        return F.array(F.greatest(uniform, F.lit(0.0)), runs, serial, kinds(c))  # letters spread too evenly are no sign of text
+
+    def kinds(c: Column) -> Column:
+        """The chi-squared test of the kinds of characters, which tells even for short strings, as a normal score.
+
+        Kinds are upper case, lower case and the rest, or else digits and letters.
+        """
+        n, first, second = c["n"], c["first_kind"], c["two_kinds"] - c["first_kind"]
+        expected = lambda held, share: F.pow(held - n * share, F.lit(2.0)) / (n * share)
+        three = expected(first, 26 / 64) + expected(second, 26 / 64) + expected(n - first - second, 12 / 64)
+        two = (first - n * 10 / c["size"]) / F.sqrt(n * 10 / c["size"] * (1 - 10 / c["size"]))
+        # With two degrees of freedom, the cube root of a chi-squared value is close to normal.
+        return F.when(c["size"] == 64, F.greatest((F.cbrt(three / 2) - 8 / 9) * 3.0, F.lit(0.0))).otherwise(two)
 
     values = bind(
         alphabet,
         lambda a: bind(F.filter(F.transform(F.split(plain, ""), lambda c: (F.instr(a, c) - 1).cast("double")), lambda v: v >= 0), lambda v: counted(v, F.char_length(a).cast("double"))),
     )
     logs = F.aggregate(bind(values, scores), F.lit(0.0), lambda s, z: s - F.log(_two_sided(z)))
-    return bind(logs, lambda half: F.exp(-half) * (1 + half + half * half / 2))
+    return bind(logs, lambda half: F.exp(-half) * (1 + half + half * half / 2 + half * half * half / 6))
 
 
 def _length_class(string: Column) -> Column:
@@ -199,13 +215,13 @@ def dismissal_limits(docs: DataFrame) -> dict[int, float]:
     return {r["class"]: r["p"] for r in rejected.filter("dismissed").groupBy("class").agg(F.max("p").alias("p")).collect()}
 
 
-def secret_spans(text: Column, limits: dict[int, float]) -> Column:
+def secret_spans(text: Column, limits: dict[int, float], widened: bool = False) -> Column:
     """``array<struct<start, place, end>>`` of all secrets, by start and then by the place of their kind in ``KINDS``.
 
     Spans are in code points, ``end`` exclusive.  Matches of one kind don't overlap.  Where a
     secret of known form is only a part of a run of encoding characters, the rest of the run is
-    judged by itself; what is too short for that belongs to the secret before it, or else to the
-    one after it.
+    judged by itself.  What is too short for that is left out, or if ``widened`` belongs to the
+    secret before it, or else to the one after it.
     """
 
     def dismissed(string: Column) -> Column:
@@ -216,14 +232,14 @@ def secret_spans(text: Column, limits: dict[int, float]) -> Column:
 
     def found(known: Column, rest: Column) -> Column:
         def joined(short: Column) -> Column:
-            def widened(s: Column) -> Column:
+            def with_short(s: Column) -> Column:
                 before = F.get(F.filter(short, lambda p: (p["end"] == s["start"]) & ~p["follows"]), F.lit(0))
                 after = F.get(F.filter(short, lambda p: p["start"] == s["end"]), F.lit(0))
                 return F.struct(F.coalesce(before["start"], s["start"]).alias("start"), s["place"].alias("place"), F.coalesce(after["end"], s["end"]).alias("end"))
 
-            return F.when(F.size(short) > 0, F.transform(known, widened).cast(SPANS)).otherwise(known)
+            return F.when(F.size(short) > 0, F.transform(known, with_short).cast(SPANS)).otherwise(known)
 
-        whole = bind(F.filter(rest, lambda p: ~p["found"].rlike(CANDIDATE)), joined)
+        whole = bind(F.filter(rest, lambda p: ~p["found"].rlike(CANDIDATE)), joined) if widened else known
         return F.sort_array(F.concat(whole, _spans("random", F.filter(rest, lambda p: _tested(p) & ~dismissed(p["found"])))))
 
     return _in_runs(text, found, F.sort_array(_assigned(text)))
@@ -238,9 +254,11 @@ def scan(docs: DataFrame) -> DataFrame:
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``MASK``; overlapping ones become one mask.
 
+    Short remainders of a run go with the secret that they are joined to.
+
     ``n_chars`` follows where it is present.  All rows and other columns stay as they are.
     """
-    spans = secret_spans(F.coalesce("text", F.lit("")), dismissal_limits(docs))
+    spans = secret_spans(F.coalesce("text", F.lit("")), dismissal_limits(docs), widened=True)
 
     def masked(found: Column) -> Column:
         def step(s: Column, span: Column) -> Column:

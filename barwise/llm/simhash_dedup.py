@@ -195,5 +195,6 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2
     """
     found = near_duplicates(docs.filter("doc_id IS NOT NULL"), shingle_words, max_bits)
     kept = found.filter("doc_id = component_id").select(F.col("doc_id").alias("kept_doc_id")).distinct()
-    named = docs.filter("doc_id IS NOT NULL").join(kept, F.col("doc_id") == F.col("kept_doc_id"), "left_semi")
+    named = docs.filter("doc_id IS NOT NULL")
+    named = named.join(kept, named["doc_id"] == kept["kept_doc_id"], "left_semi")
     return named.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id IS NULL"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwise.llm.text import free_name
 from barwise.session import stored_copy
 
 #: Larger means are drawn as a sum of draws with at most this mean, which keeps the table of
@@ -60,24 +61,25 @@ def mix_sources(docs: DataFrame, weights: DataFrame, epochs: float = 1.0, seed:
     ``weights`` (``source, weight``) names each source once; a null source is one like any
     other.  Rows equal in id and text are drawn alike.  A column ``copy`` of ``docs`` is replaced.
     """
+    draw, copies, order = (free_name(docs, name) for name in ("mix_draw", "mix_copies", "mix_place"))
     parts = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
     rates = repetition_rates(docs, weights, epochs).withColumn("parts", parts)
-    rates = rates.select(F.struct(F.col("source"), "parts", _cumulative(F.col("rate") / F.col("parts")).alias("sums")).alias("mix_draw"))
+    rates = rates.select(F.struct(F.col("source"), "parts", _cumulative(F.col("rate") / F.col("parts")).alias("sums")).alias(draw))
     # Stored, so that the join knows the table's size before it decides to broadcast it.
     rates = stored_copy(rates, "mix-rates")
-    joined = docs.join(rates, docs["source"].eqNullSafe(F.col("mix_draw.source")))
+    joined = docs.join(rates, docs["source"].eqNullSafe(F.col(f"{draw}.source")))
     identity = F.xxhash64("doc_id", "text")
 
     def uniform(part: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(identity, F.lit(seed), part), 11) * F.lit(2.0**-53)
 
     drawn = F.aggregate(
-        F.sequence(F.lit(1), F.col("mix_draw.parts")),
+        F.sequence(F.lit(1), F.col(f"{draw}.parts")),
         F.lit(0),
-        lambda s, part: s + F.size(F.filter(F.col("mix_draw.sums"), lambda bound: bound <= uniform(part))),
+        lambda s, part: s + F.size(F.filter(F.col(f"{draw}.sums"), lambda bound: bound <= uniform(part))),
     )
     kept = [c for c in docs.columns if c != "copy"]
-    repeated = joined.withColumn("mix_copies", drawn).filter("mix_copies > 0")
-    repeated = repeated.select(*kept, F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("copy"))
+    repeated = joined.withColumn(copies, drawn).filter(F.col(copies) > 0)
+    repeated = repeated.select(*kept, F.explode(F.sequence(F.lit(1), F.col(copies))).alias("copy"))
     place = F.xxhash64(F.lit(seed), identity, "copy")
-    return repeated.withColumn("mix_place", place).repartition("mix_place").sortWithinPartitions("mix_place").drop("mix_place")
+    return repeated.withColumn(order, place).repartition(order).sortWithinPartitions(order).drop(order)
