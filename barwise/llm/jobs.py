@@ -9,11 +9,12 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwise.llm import byte_bpe, curve_neighbours, exact_index, language_id, lattice_lm, middle_fill, passage_dedup, secret_scan
 from barwise.llm import simhash_dedup, site_quality, source_mixing, syncmers, trie_codes
+from barwise.llm.succession import with_next
 from barwise.llm.text import id_share, texts
 from barwise.session import stored_copy
 from barwise.sources.tables import read_table
@@ -96,25 +97,6 @@ def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def following_ids(docs: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
-    """``doc_id, next_id``: the next smaller ``doc_id``; after the smallest comes the largest.
-
-    Ids are ranked within ranges of about ``rows_per_task``; only the ranges' bounds and
-    largest ids reach the driver.
-    """
-    ids = docs.select("doc_id")
-    parts = ids.count() // rows_per_task + 1
-    bounds = sorted({int(q) for q in ids.approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)}) if parts > 1 else []
-    part = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]).cast("array<long>"), lambda b: b <= F.col("doc_id")))
-    ranged = ids.withColumn("part", part)
-    tops = {r["part"]: r["top"] for r in ranged.groupBy("part").agg(F.max("doc_id").alias("top")).collect()}
-    below = F.lit(max(tops.values(), default=None))
-    for k, top in sorted(tops.items()):
-        below = F.when(F.col("part") > k, F.lit(top)).otherwise(below)
-    inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy(F.desc("doc_id")))
-    return ranged.select("doc_id", F.coalesce(inside, below).alias("next_id"))
-
-
 def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited text, whose second half comes from the next document.
 
@@ -122,15 +104,8 @@ def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     edited text and of the next document (by falling ``doc_id``).
     """
     docs = texts(read_table(spark, base_dir, "documents"))
-    marks = stored_copy(syncmers.fingerprint(docs), "fingerprints")
-    halves = docs.select("doc_id", F.floor(F.char_length("text") / 2).cast("int").alias("half"))
-    # Likeness to the next document is settled first, so that no fingerprint travels with the texts.
-    near = following_ids(docs).join(marks, "doc_id").join(marks.toDF("next_id", "next_mark"), "next_id")
-    near = near.select("doc_id", "next_id", syncmers.likeness(F.col("fingerprint"), F.col("next_mark")).alias("near_next"))
-    wanted = near.join(halves, "doc_id").withColumnRenamed("doc_id", "owner")
-    lent = docs.join(wanted, F.col("doc_id") == F.col("next_id")).select("owner", "near_next", F.expr("substring(text, 1, half)").alias("lent"))
-    both = docs.join(lent, F.col("doc_id") == F.col("owner")).join(marks.toDF("marked", "mark"), F.col("doc_id") == F.col("marked"))
-    edited = both.withColumn("n_chars", F.char_length("text")).withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_chars div 2), lent)"))
+    both = with_next(docs.withColumn("mark", syncmers.sample(F.col("text"))), ["text", "mark"]).withColumn("n_chars", F.char_length("text"))
+    edited = both.withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_chars div 2), substring(next_text, 1, n_chars div 2))"))
     edited = edited.withColumn("edited_mark", syncmers.sample(F.col("edited")))
     return edited.select(
         "doc_id",
@@ -139,7 +114,7 @@ def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         syncmers.as_text(F.col("mark")).alias("fingerprint"),
         syncmers.as_text(F.col("edited_mark")).alias("edited_fingerprint"),
         syncmers.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
-        "near_next",
+        syncmers.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"),
     )
 
 
