@@ -41,9 +41,10 @@ def directory(entries: DataFrame, capacity: int) -> DataFrame:
     """
     cells = entries.groupBy(F.shiftrightunsigned("key", 64 - DEPTH).alias("cell")).agg(F.count("*").alias("held"))
     levels = cells.select("cell", "held", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
-    held = F.sum("held").over(Window.partitionBy("depth", F.expr(f"shiftright(cell, {DEPTH} - depth)")))
-    fits = (held <= capacity) | (F.col("depth") == DEPTH)
-    return levels.withColumn("fits", fits).filter("fits").groupBy("cell").agg(F.min("depth").alias("depth"))
+    levels = levels.withColumn("bits", F.expr(f"shiftright(cell, {DEPTH} - depth)"))
+    buckets = levels.groupBy("depth", "bits").agg(F.sum("held").alias("all_held"))
+    fitting = buckets.filter((F.col("all_held") <= capacity) | (F.col("depth") == DEPTH))
+    return levels.join(fitting, ["depth", "bits"]).groupBy("cell").agg(F.min("depth").alias("depth"))
 
 
 def build_index(docs: DataFrame, capacity: int = 65_536, key_bits: int = 64) -> DataFrame:
