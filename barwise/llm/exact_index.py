@@ -42,9 +42,10 @@ def directory(entries: DataFrame, capacity: int) -> DataFrame:
     cells = entries.groupBy(F.shiftrightunsigned("key", 64 - DEPTH).alias("cell")).agg(F.count("*").alias("held"))
     levels = cells.select("cell", "held", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth"))
     levels = levels.withColumn("bits", F.expr(f"shiftright(cell, {DEPTH} - depth)"))
-    buckets = levels.groupBy("depth", "bits").agg(F.sum("held").alias("all_held"))
-    fitting = buckets.filter((F.col("all_held") <= capacity) | (F.col("depth") == DEPTH))
-    return levels.join(fitting, ["depth", "bits"]).groupBy("cell").agg(F.min("depth").alias("depth"))
+    # Buckets are counted in every task first, and the overfull ones are fewer than 2 ** DEPTH.
+    overfull = levels.filter(F.col("depth") < DEPTH).groupBy("depth", "bits").agg(F.sum("held").alias("all_held")).filter(F.col("all_held") > capacity)
+    split = levels.join(F.broadcast(overfull), ["depth", "bits"], "left").withColumn("next", F.when(F.col("all_held").isNotNull(), F.col("depth") + 1).otherwise(0))
+    return split.groupBy("cell").agg(F.max("next").alias("depth"))
 
 
 def build_index(docs: DataFrame, capacity: int = 65_536, key_bits: int = 64) -> DataFrame:
