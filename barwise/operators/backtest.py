@@ -233,3 +233,29 @@ def pandas_strategy_positions(panel: DataFrame, rule: PandasStrategy, name: str
     a positions table for :func:`positions_backtest`."""
     found = with_pandas_positions(panel, rule, key, order, columns)
     return found.select(F.lit(name).alias("strategy"), key, order, "position")
+
+
+def trades(positioned: DataFrame, key: str = "ticker", order: str = "date", price: str = "close",
+           position: str = "position") -> DataFrame:
+    """Every unbroken stretch of rows that hold ``key``: ``key, entry_date, exit_date, entry_close,
+    exit_close, days, log_return``.
+
+    A trade is entered at the stretch's first row and left at the row after it.  If there is none,
+    it is still open: ``exit_date`` is NULL and the last row's price stands for the exit.
+    """
+    w = series_window(key, order)
+    held = F.col(position) > 0
+    begins = held & ~F.coalesce(F.lag(position).over(w) > 0, F.lit(False))
+    rows = positioned.select(
+        key, F.col(order).alias("_at"), F.col(price).alias("_price"), held.alias("_held"), begins.cast("int").alias("_begins"),
+        F.lead(order).over(w).alias("_next_at"), F.lead(price).over(w).alias("_next_price"),
+    )
+    numbered = rows.withColumn("_trade", F.sum("_begins").over(cumulative(key, "_at"))).filter("_held")
+    found = numbered.groupBy(key, "_trade").agg(
+        F.min("_at").alias("entry_date"),
+        F.max_by("_next_at", "_at").alias("exit_date"),
+        F.min_by("_price", "_at").alias("entry_close"),
+        F.max_by(F.coalesce("_next_price", "_price"), "_at").alias("exit_close"),
+        F.count("_next_at").alias("days"),
+    )
+    return found.drop("_trade").withColumn("log_return", positive_log_ratio(F.col("exit_close"), F.col("entry_close")))

@@ -22,15 +22,15 @@ def feature_names(lags: Sequence[int] = DEFAULT_LAGS, vol_windows: Sequence[int]
     return names
 
 
-def build_features(returns: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
+def feature_rows(returns: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
                    vol_windows: Sequence[int] = DEFAULT_VOL_WINDOWS, ret: str = "ret",
                    key: str = "ticker", order: str = "date") -> DataFrame:
     """Features known at the close of day t and targets of day t+1, per return row t.
 
     ``ret_lag_k = r[t-k]``; ``vol_w`` and ``mean_w`` are the sample std and mean of
     ``r[t-w..t-1]`` (full windows only); ``y_next_ret = r[t+1]`` and ``y_next_dir`` is 1
-    when it is positive.  ``r[t]`` itself is neither a feature nor a target.  Rows with
-    any missing value are dropped, so a ticker with n closes gives n-22 rows by default.
+    when it is positive.  ``r[t]`` itself is neither a feature nor a target.  Rows with a
+    missing feature are dropped.  Only a series' newest row has no targets yet.
     """
     if not lags or min(lags) < 1 or (vol_windows and min(vol_windows) < 2):
         raise ValueError("lags must be >= 1 and volatility windows >= 2")
@@ -45,7 +45,14 @@ def build_features(returns: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
     nxt = F.lead(ret, 1).over(w)
     cols.append(nxt.alias("y_next_ret"))
     cols.append(F.when(nxt.isNull(), None).otherwise((nxt > 0).cast("int")).alias("y_next_dir"))
-    return returns.select(*cols).dropna()
+    return returns.select(*cols).dropna(subset=feature_names(lags, vol_windows))
+
+
+def build_features(returns: DataFrame, lags: Sequence[int] = DEFAULT_LAGS,
+                   vol_windows: Sequence[int] = DEFAULT_VOL_WINDOWS, ret: str = "ret",
+                   key: str = "ticker", order: str = "date") -> DataFrame:
+    """The :func:`feature_rows` whose targets are known: n-22 for a ticker with n closes by default."""
+    return feature_rows(returns, lags, vol_windows, ret, key, order).dropna()
 
 
 def fold_blocks(features: DataFrame, n_splits: int = 5, key: str = "ticker", order: str = "date") -> DataFrame:

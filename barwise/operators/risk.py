@@ -8,8 +8,11 @@ beyond it.
 
 from __future__ import annotations
 
+import bisect
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -144,3 +147,68 @@ def monte_carlo_var(returns: DataFrame, confidence: float = 0.99, horizon: int =
         (-F.col("m") + F.col("s") * cvar).alias("mc_cvar"),
         F.lit(n_paths).cast("bigint").alias("n_paths"),
     )
+
+
+def portfolio_var(member_returns: DataFrame, confidence: float = 0.99, horizon: int = 10, n_paths: int = 20000,
+                  seed: int = 0, key: str = "portfolio_id") -> DataFrame:
+    """VaR and CVaR of equally weighted portfolios: ``key, hist_var, hist_cvar, n_windows, mc_var, mc_cvar``.
+
+    ``member_returns`` (``key, date, ticker, ret``) holds dates on which every member has a return.
+    History takes the mean of the members' returns as the portfolio's.  The simulation draws the
+    members' horizon returns jointly; the mean of jointly normal returns is itself normal, with
+    the mean of their drifts and the mean of all their covariances, so that mean is drawn
+    directly, once per path.
+    """
+    daily = member_returns.groupBy(key, "date").agg(F.avg("ret").alias("ret"))
+    history = historical_var(daily, confidence, horizon, key=key)
+    drifts = calibrate(member_returns.withColumn("member", F.struct(key, "ticker")), horizon, key="member")
+    drift = drifts.groupBy(F.col("member")[key].alias(key)).agg(F.avg("m").alias("m"))
+    spread = daily.groupBy(key).agg((F.stddev_samp("ret") * math.sqrt(horizon)).alias("s"))
+    tail = simulated_tail(seed, n_paths, confidence, F.col(key))
+    simulated = drift.join(spread, key).select(key, "m", "s", tail.alias("tail"))
+    return history.join(simulated, key).select(
+        key, "hist_var", "hist_cvar", "n_windows",
+        (F.col("s") * F.col("tail")["var"] - F.col("m")).alias("mc_var"),
+        (F.col("s") * F.col("tail")["cvar"] - F.col("m")).alias("mc_cvar"),
+    )
+
+
+#: A loss beyond VaR by less than this is rounding noise.
+ROUNDING = 1e-12
+
+
+def _excess_losses(losses: np.ndarray, confidence: float, horizon: int, first: int) -> np.ndarray:
+    """By how much each loss beats the quantile of those that ended before its window, from place ``first`` on.
+
+    The losses so far are kept sorted, so that each quantile is read from two places.
+    """
+    so_far, found = sorted(losses[:first].tolist()), []
+    for i in range(first, len(losses) - horizon):
+        bisect.insort(so_far, losses[i])
+        place = confidence * (len(so_far) - 1)
+        low = so_far[int(place)]
+        high = so_far[min(int(place) + 1, len(so_far) - 1)]
+        found.append(losses[i + horizon] - (low + (place - int(place)) * (high - low)))
+    return np.array(found)
+
+
+def var_breaches(returns: DataFrame, confidence: float = 0.99, horizon: int = 10, min_returns: int = 252,
+                 ret: str = "ret", key: str = "ticker", order: str = "date") -> DataFrame:
+    """How often the following ``horizon`` days lost more than the historical VaR known that day.
+
+    ``key, days, breaches, breach_rate, worst_excess``; a day counts once ``min_returns`` returns
+    are known.  ``worst_excess`` is negative if no loss reached its VaR.  A series must fit a
+    task, as a daily one does.
+    """
+    _check_confidence(confidence)
+    windows = horizon_returns(returns, horizon, ret, key, order, out="_h").select(key, order, (-F.col("_h")).alias("loss"))
+
+    def tested(pdf: pd.DataFrame) -> pd.DataFrame:
+        losses = pdf.sort_values(order)["loss"].to_numpy(dtype=float)
+        excess = _excess_losses(losses, confidence, horizon, max(min_returns - horizon, 0))
+        breaches = int((excess > ROUNDING).sum())
+        rows = [(pdf[key].iloc[0], len(excess), breaches, breaches / len(excess), excess.max())] if len(excess) else []
+        return pd.DataFrame(rows, columns=[key, "days", "breaches", "breach_rate", "worst_excess"])
+
+    schema = f"{key} {returns.schema[key].dataType.simpleString()}, days BIGINT, breaches BIGINT, breach_rate DOUBLE, worst_excess DOUBLE"
+    return windows.groupBy(key).applyInPandas(tested, schema)

@@ -22,6 +22,7 @@ from barwise.operators.backtest import (
     run_backtest,
     short_series,
     strategy_curves,
+    trades,
     with_pandas_positions,
     with_positions,
 )
@@ -43,6 +44,11 @@ def momentum_positions(spark: SparkSession, base_dir: str, lookback: int = 252,
     return with_positions(closes_of(spark, base_dir), momentum_strategy(lookback, skip)).select("date", "ticker", "position")
 
 
+def momentum_trades(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
+    """Every trade of the momentum strategy: when each ticker was bought and sold, and what it earned."""
+    return trades(with_positions(closes_of(spark, base_dir), momentum_strategy(lookback, skip)))
+
+
 def momentum_curves(spark: SparkSession, base_dir: str, lookback: int = 252, skip: int = 21) -> DataFrame:
     """Per-row momentum backtest curve, including the drawdown column."""
     return strategy_curves(with_positions(closes_of(spark, base_dir), momentum_strategy(lookback, skip)))
@@ -289,3 +295,16 @@ FROM dd GROUP BY strategy, ticker
 SHORT_HISTORY_TICKERS_SQL = "WITH " + PANEL_SQL + """
 SELECT ticker, count(*) AS rows FROM panel GROUP BY ticker HAVING count(*) < 5
 """
+
+# A trade is named by its rows' place among all rows less their place among the held ones.
+MOMENTUM_TRADES_SQL = "WITH " + CURVES_SQL + """,
+placed AS (
+  SELECT ticker, date, close, pos, row_number() OVER w AS i, lead(date) OVER w AS next_date, lead(close) OVER w AS next_close
+  FROM positioned WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+held AS (SELECT *, i - row_number() OVER (PARTITION BY ticker ORDER BY date) AS trade FROM placed WHERE pos = 1)
+SELECT ticker, min(date) AS entry_date, CASE WHEN count(next_date) = count(*) THEN max(next_date) END AS exit_date,
+       arg_min(close, date) AS entry_close, arg_max(coalesce(next_close, close), date) AS exit_close,
+       count(next_date) AS days, ln(arg_max(coalesce(next_close, close), date) / arg_min(close, date)) AS log_return
+FROM held GROUP BY ticker, trade
+"""

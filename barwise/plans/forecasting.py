@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barwise.operators import cross_validation, evaluation, models
 from barwise.operators.backtest import positions_backtest
 from barwise.operators.features import build_features as features_of
-from barwise.operators.features import feature_names, fold_blocks, time_series_folds as folds_of
+from barwise.operators.features import feature_names, feature_rows, fold_blocks, time_series_folds as folds_of
 from barwise.plans.backtests import METRIC_COLUMNS
 from barwise.plans.common import RETURNS_SQL, closes_of, returns_of
 from barwise.plans.ingest import sector_map
@@ -119,6 +119,19 @@ def predict_up_probability(spark: SparkSession, base_dir: str) -> DataFrame:
     return up_probabilities(build_features(spark, base_dir)).select("ticker", "date", "p_up", "y_pred_dir")
 
 
+def next_day_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``ticker, as_of, y_pred, p_up``: return and chance of a rise expected for the day after each ticker's newest bar.
+
+    Models learn from all rows with a known next return.  ``p_up`` is NULL if those were all rises or all falls.
+    """
+    rows = stored_copy(feature_rows(returns_of(spark, base_dir)), "features")
+    known, newest = rows.filter("y_next_ret IS NOT NULL"), rows.filter("y_next_ret IS NULL").select("ticker", F.col("date").alias("as_of"), *FEATURES)
+    returns = models.predict(newest, models.fit_ridge(known, FEATURES, "y_next_ret", ["ticker"], RIDGE_ALPHA), FEATURES)
+    rises = models.predict(newest, models.fit_logistic(known, FEATURES, "y_next_dir", ["ticker"], LOGISTIC_C), FEATURES, out="score")
+    p_up = (1.0 / (1.0 + F.exp(-F.col("score")))).alias("p_up")
+    return returns.select("ticker", "as_of", "y_pred").join(rises.select("ticker", p_up), "ticker", "left")
+
+
 def _fold_scores(scores: DataFrame) -> DataFrame:
     collected = scores.groupBy("ticker").agg(
         F.sort_array(F.collect_list(F.struct("fold", "score"))).alias("_s"),

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from barwise.operators import profit, risk
 from barwise.plans.common import PANEL_SQL, RETURNS_SQL, closes_of, returns_of
+from barwise.plans.portfolios import align_returns
+from barwise.session import stored_copy
 
 VAR_CONFIDENCE = 0.99
 VAR_HORIZON = 10
@@ -38,6 +40,19 @@ def var_report(spark: SparkSession, base_dir: str, confidence: float = VAR_CONFI
     )
 
 
+def var_breaches(spark: SparkSession, base_dir: str, confidence: float = VAR_CONFIDENCE,
+                 horizon: int = VAR_HORIZON) -> DataFrame:
+    """How often each ticker's next ten days lost more than the 99% VaR known that day."""
+    return risk.var_breaches(returns_of(spark, base_dir), confidence, horizon)
+
+
+def portfolio_var(spark: SparkSession, base_dir: str, confidence: float = VAR_CONFIDENCE,
+                  horizon: int = VAR_HORIZON) -> DataFrame:
+    """Ten-day 99% VaR and CVaR of every portfolio with equal weights, from history and from simulation."""
+    members = stored_copy(align_returns(spark, base_dir), "member-returns")
+    return risk.portfolio_var(members, confidence, horizon, MC_PATHS, MC_SEED)
+
+
 def max_profit_with_fee(spark: SparkSession, base_dir: str, fee: float = PROFIT_FEE) -> DataFrame:
     """Best perfect-foresight profit per ticker with a fee per round trip."""
     return profit.max_profit_with_fee(closes_of(spark, base_dir), fee)
