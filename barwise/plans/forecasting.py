@@ -12,7 +12,7 @@ from barwise.operators.features import feature_names, feature_rows, fold_blocks,
 from barwise.plans.backtests import METRIC_COLUMNS
 from barwise.plans.common import RETURNS_SQL, closes_of, returns_of
 from barwise.plans.ingest import sector_map
-from barwise.session import scratch_path, stored_copy
+from barwise.session import scratch_path, stored_copy, temporary_copies
 from barwise.sources.constituents import with_sector
 
 FEATURES = feature_names()
@@ -181,14 +181,16 @@ def forecast_regression_report(spark: SparkSession, base_dir: str) -> DataFrame:
     The feature table feeds three branches (folds, in-sample fit, metrics); it is
     stored once so its windows run once.
     """
-    features = stored_copy(build_features(spark, base_dir), "forecast-features")
-    return write_report(regression_report(features), "forecast-regression")
+    with temporary_copies(spark):
+        features = stored_copy(build_features(spark, base_dir), "forecast-features")
+        return write_report(regression_report(features), "forecast-regression")
 
 
 def forecast_classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated AUC plus in-sample AUC and accuracy per ticker, written as JSON."""
-    features = stored_copy(build_features(spark, base_dir), "forecast-features")
-    return write_report(classification_report(features), "forecast-classification")
+    with temporary_copies(spark):
+        features = stored_copy(build_features(spark, base_dir), "forecast-features")
+        return write_report(classification_report(features), "forecast-classification")
 
 
 def naive_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:

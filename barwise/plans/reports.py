@@ -15,7 +15,7 @@ from barwise.plans.common import closes_of
 from barwise.plans.forecasting import classification_report, materialise
 from barwise.plans.ingest import sector_map
 from barwise.plans.risk import MC_PATHS, MC_SEED, PROFIT_FEE, VAR_CONFIDENCE, VAR_HORIZON
-from barwise.session import scratch_path
+from barwise.session import scratch_path, stored_copy, temporary_copies
 from barwise.sources.constituents import with_sector
 
 REPORT_COLUMNS = [
@@ -31,9 +31,9 @@ def build_risk_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> Da
     of the report reads them back, so no cleaning or window is repeated for each part.  Writes the backtest
     metrics as CSV and the report as nested JSON (one object per ticker).
     """
-    panel = materialise(panel, f"{out_dir}/panel")
-    returns = materialise(log_returns(panel), f"{out_dir}/returns")
-    curves = materialise(strategy_curves(with_positions(panel)), f"{out_dir}/curves")
+    panel = stored_copy(panel, "report-panel")
+    returns = stored_copy(log_returns(panel), "report-returns")
+    curves = stored_copy(strategy_curves(with_positions(panel)), "report-curves")
     metrics = backtest_metrics(curves)
     metrics.orderBy(F.col("sharpe").desc(), "ticker").write.mode("overwrite").option("header", True).csv(
         f"{out_dir}/backtest_metrics_csv"
@@ -41,8 +41,8 @@ def build_risk_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> Da
     hist = risk.historical_var(returns, VAR_CONFIDENCE, VAR_HORIZON)
     mc = risk.monte_carlo_var(returns, VAR_CONFIDENCE, VAR_HORIZON, MC_PATHS, MC_SEED)
     bound = profit.max_profit_with_fee(panel, PROFIT_FEE)
-    features = materialise(build_features(returns), f"{out_dir}/features")
-    forecast = materialise(classification_report(features), f"{out_dir}/forecast").select(
+    features = stored_copy(build_features(returns), "report-features")
+    forecast = stored_copy(classification_report(features), "report-forecast").select(
         "ticker", F.col("cv_mean").alias("cv_auc"), "auc", "accuracy"
     )
     profile = panel_profile(panel)
@@ -81,7 +81,8 @@ def build_risk_report(spark: SparkSession, panel: DataFrame, out_dir: str) -> Da
 def risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """VaR, shortfall, profit bound and forecast scores per ticker, with the panel
     profile and backtest summary attached."""
-    return build_risk_report(spark, closes_of(spark, base_dir), scratch_path(spark, "risk-report"))
+    with temporary_copies(spark):
+        return build_risk_report(spark, closes_of(spark, base_dir), scratch_path(spark, "risk-report"))
 
 
 def sector_backtest_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

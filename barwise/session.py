@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that ``stored_copy`` has made inside the current ``temporary_copies`` block.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 SCALE_SETTINGS = {
     # Re-plan at run time: coalesce small shuffle partitions, split skewed join
@@ -74,5 +79,25 @@ def stored_copy(df: DataFrame, label: str) -> DataFrame:
     returns the stored table: its lineage is cut, and every later use reads the same
     rows instead of recomputing (and possibly re-partitioning) the plan."""
     path = scratch_path(df.sparkSession, label)
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Removes every copy that :func:`stored_copy` makes inside the block once the block ends.
+
+    Only for blocks that write their results elsewhere: no table used afterwards may still read
+    such a copy.
+    """
+    made: list[str] = []
+    before = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(before)
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -138,3 +138,20 @@ def test_sql_over_an_empty_panel_is_an_error(spark, small, scratch):
     for folder in ("none", "replaced"):
         with pytest.raises(ValueError, match="empty"):
             ingest.sql_query(spark, f"{scratch}/{folder}", "SELECT count(*) FROM prices")
+
+
+def test_reports_leave_only_their_results(spark, small):
+    from barwise.session import checkpoint_root, stored_copy, temporary_copies
+
+    folder = checkpoint_root(spark).removeprefix("file:") + "/barwise"
+    kept = stored_copy(spark.range(3), "kept")
+    before = set(os.listdir(folder))
+    for job, label in [(forecasting.forecast_regression_report, "forecast-regression"), (reports.risk_report, "risk-report")]:
+        report = job(spark, small)
+        (left,) = set(os.listdir(folder)) - before
+        assert left.startswith(label) and report.count() > 0
+        before.add(left)
+    with pytest.raises(RuntimeError), temporary_copies(spark):
+        stored_copy(spark.range(3), "lost")
+        raise RuntimeError
+    assert set(os.listdir(folder)) == before and kept.count() == 3
