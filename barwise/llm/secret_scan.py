@@ -97,10 +97,18 @@ def randomness(string: Column) -> Column:
     def counted(values: Column, size: Column) -> Column:
         """What the tests need of a string: its length, squared letter counts, letters in the upper
         half of the alphabet, changes between the halves and products of neighbours."""
-        high, middle = lambda v: (v >= size / 2).cast("double"), (size - 1) / 2
+        middle = (size - 1) / 2
         neighbours = F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        total = lambda items, value: F.aggregate(items, F.lit(0.0), lambda s, v: s + value(v))
-        below = lambda limit: F.size(F.filter(values, lambda v: v < limit)).cast("double")
+
+        def high(v: Column) -> Column:
+            return (v >= size / 2).cast("double")
+
+        def total(items: Column, value: Callable[[Column], Column]) -> Column:
+            return F.aggregate(items, F.lit(0.0), lambda s, v: s + value(v))
+
+        def below(limit: Column) -> Column:
+            return F.size(F.filter(values, lambda v: v < limit)).cast("double")
+
         return F.struct(
             F.size(values).cast("double").alias("n"),
             size.alias("size"),
@@ -126,8 +134,11 @@ def randomness(string: Column) -> Column:
         Kinds are upper case, lower case and the rest, or else digits and letters.
         """
         n, first, second = c["n"], c["first_kind"], c["two_kinds"] - c["first_kind"]
-        expected = lambda held, share: F.pow(held - n * share, F.lit(2.0)) / (n * share)
-        three = expected(first, 26 / 64) + expected(second, 26 / 64) + expected(n - first - second, 12 / 64)
+
+        def distance(held: Column, share: float) -> Column:
+            return F.pow(held - n * share, F.lit(2.0)) / (n * share)
+
+        three = distance(first, 26 / 64) + distance(second, 26 / 64) + distance(n - first - second, 12 / 64)
         two = (first - n * 10 / c["size"]) / F.sqrt(n * 10 / c["size"] * (1 - 10 / c["size"]))
         # With two degrees of freedom, the cube root of a chi-squared value is close to normal.
         return F.when(c["size"] == 64, F.greatest((F.cbrt(three / 2) - 8 / 9) * 3.0, F.lit(0.0))).otherwise(two)

@@ -16,7 +16,10 @@ def _range_of(value: Column, bounds: list[int]) -> Column:
     """How many of the sorted ``bounds`` are not above ``value``, looked up in two steps."""
     width = math.isqrt(len(bounds)) + 1
     groups = [bounds[i : i + width] for i in range(0, len(bounds), width)]
-    held = lambda items: F.size(F.filter(items.cast("array<long>"), lambda b: b <= value))
+
+    def held(items: Column) -> Column:
+        return F.size(F.filter(items.cast("array<long>"), lambda b: b <= value))
+
     group = F.greatest(held(F.lit([g[0] for g in groups])) - 1, F.lit(0))
     inner = F.element_at(F.array(*[F.lit(g) for g in groups]), group + 1) if groups else F.array()
     return group * width + held(inner)
