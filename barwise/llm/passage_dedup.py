@@ -8,12 +8,13 @@ its border's hash does.  A phrase here is all stretches that share a border, wit
 The dictionary of distinct phrases with their counts then does most of the work: a phrase that
 occurs twice is repeated as a whole, and one whose border occurs nowhere else is not repeated
 at all.  What is left are phrases that differ from others only in part, as at the edges of a
-shared passage.  Of those, one occurrence each is compared stretch by stretch with the others
-of its border; a border with very many phrases is compared in parts, and then one of each
-distinct stretch across the parts.  Stretches are put in the order of their hashes rather than of their bytes:
-only equality over ``SPAN`` bytes is asked for, and it brings equal ones together just as well.
+shared passage.  Of those, one occurrence each is put into corpus order, border by border, from
+two suffix arrays: the parse's, which orders borders by the text that follows them, and the
+dictionary's, which orders the endings that lead up to a border.  Every ending takes its places
+in the order of the parse; equal stretches are then neighbours that agree over ``SPAN`` bytes.
 
-So copies cost one dictionary entry, and no task holds more than a bounded part of a border.
+So copies cost one dictionary entry, and no task holds more than a bounded part of a border: one
+with very many phrases is ordered in parts, of which the distinct stretches are then matched.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,13 +37,12 @@ SPAN = 400
 GRAM = 64
 #: Bytes of text parsed at a time; the parser holds about ten numbers for each.
 PARSE_BYTES = 2 << 20
-#: Distinct phrases of one border that one task compares, about.
+#: Distinct phrases of one border that one task puts in order, about.
 BORDER_PHRASES = 10_000
-#: Phrases that a task compares together unless a border holds more.
+#: Phrases that a task orders together unless a border holds more.
 PHRASES_AT_A_TIME = 2_000
 #: A phrase is common if it makes up more than one in so many; so there are never more common ones than this.
 COMMON = 1_000
-STRETCHES = ["doc_id", "text_hash", "border", "part", "parts", "starts", "hashes"]
 
 _BASE = 0x9E3779B97F4A7C15
 _LETTERS = np.random.default_rng(7).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,7 +76,7 @@ def _hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases of each text: the border's hash, the phrase's hash, its first stretch and their number."""
+    """Phrases of each text: hashes of border and phrase, the first stretch, the bytes from there to the border, and the number of stretches."""
     for batch in blocks(batches, limit=PARSE_BYTES):
         data, offsets = byte_view(batch.column("text"))
         counts = np.maximum(np.diff(offsets) - SPAN + 1, 0)
@@ -98,30 +99,28 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, border, owner = starts[first], border[first], owner[first]
         phrase = _hashes(sums, low, low + held + SPAN - 1) ^ ((border - low) * 1_000_003 + held).astype(np.uint64) * np.uint64(_BASE)
         ids = [batch.column(c).take(pa.array(owner)) for c in ("doc_id", "text_hash")]
-        numbers = [grams[border].view(np.int64), phrase.view(np.int64), (low - offsets[owner]).astype(np.int32), held.astype(np.int32)]
-        yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, numbers)], ["doc_id", "text_hash", "border", "phrase", "start", "n"])
+        places = [c.astype(np.int32) for c in (low - offsets[owner], border - low, held)]
+        numbers = [grams[border].view(np.int64), phrase.view(np.int64), *places]
+        yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, numbers)], ["doc_id", "text_hash", "border", "phrase", "start", "lead", "n"])
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of all stretches of the listed phrases; each phrase goes to one part of its border."""
-    for batch in blocks(batches, limit=PARSE_BYTES):
-        rows, starts, hashes = [], [], []
-        for row in range(batch.num_rows):
-            sums = _sums(byte_view(batch.column("text").slice(row, 1))[0])
-            for phrase in batch.column("phrases")[row].as_py():
-                starts.append(np.arange(phrase["start"], phrase["start"] + phrase["n"], dtype=np.int32))
-                hashes.append(_hashes(sums, starts[-1], starts[-1] + SPAN).view(np.int64))
-                rows.append((row, phrase["border"], batch.column("text_hash")[row].as_py() % phrase["parts"], phrase["parts"]))
-        if rows:
-            owner, *numbers = (np.array(c, np.int64) for c in zip(*rows))
-            ids = [batch.column(c).take(pa.array(owner)) for c in ("doc_id", "text_hash")]
-            lists = _lists([len(s) for s in starts], np.concatenate(starts), np.concatenate(hashes))
-            yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, numbers), *lists], STRETCHES)
+def _backwards(strings: pa.Array) -> pa.Array:
+    """Every string with its bytes in reverse."""
+    data, offsets = byte_view(strings)
+    ends = (offsets[-1] - offsets[::-1]).copy()
+    turned = pa.Array.from_buffers(pa.large_binary(), len(strings), [None, pa.py_buffer(ends), pa.py_buffer(data[::-1].copy())])
+    return turned.take(pa.array(np.arange(len(strings))[::-1]))
 
 
-def _lists(lengths: list | np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
-    return [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in columns]
+def _common(strings: pa.Array, alike: np.ndarray) -> np.ndarray:
+    """How many bytes each string shares with the one before it; -1 where they aren't ``alike``."""
+    data, offsets = byte_view(strings)
+    length = np.diff(offsets)
+    grid = np.zeros((len(length), length.max() + 1), np.uint8)
+    grid[np.arange(grid.shape[1]) < length[:, None]] = data
+    differ = grid[1:] != grid[:-1]
+    shared = np.where(differ.any(axis=1), differ.argmax(axis=1), grid.shape[1])
+    return np.append(-1, np.where(alike, np.minimum(shared, np.minimum(length[1:], length[:-1])), -1))
 
 
 def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -139,41 +138,65 @@ def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+def _corpus_order(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each phrase and stretch in it: whether it equals another one, and whether it is the first of its equals.
+
+    ``table`` comes in the order of the parse: by border, part and the text after the border.
+    The text before the border reads backwards from there.
+    """
+    k = table.num_rows
+    lead, n, border, part = (table.column(c).to_numpy() for c in ("lead", "n", "border", "part"))
+    dictionary = pc.sort_indices(table, [(c, "ascending") for c in ("border", "part", "before")]).to_numpy()
+
+    def alike(order: np.ndarray) -> np.ndarray:
+        return (border[order][1:] == border[order][:-1]) & (part[order][1:] == part[order][:-1])
+
+    place, ending = np.arange(k), np.empty(k, np.int64)
+    after = _common(table.column("after").combine_chunks(), alike(place))
+    before = _common(table.column("before").combine_chunks().take(pa.array(dictionary)), alike(dictionary))
+    repeated, first = np.zeros((2, k, n.max()), bool)
+    for length in range(lead.max() + 1):
+        # Stretches that begin this many bytes before their border.
+        rows = np.flatnonzero((length <= lead) & (length > lead - n))
+        ending[dictionary] = np.maximum.accumulate(np.where(before < length, place, 0))
+        following = np.maximum.accumulate(np.where(after < SPAN - length, place, 0))
+        rows = rows[np.argsort(ending[rows], kind="stable")]
+        same = (ending[rows][1:] == ending[rows][:-1]) & (following[rows][1:] == following[rows][:-1])
+        if len(rows):
+            repeated[rows, lead[rows] - length] = np.append(same, False) | np.append(False, same)
+            first[rows, lead[rows] - length] = np.append(True, ~same)
+    return repeated, first
+
+
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs (``start, n``) of stretches that equal another one of the same part of their border.
 
-    Of borders with several parts, one of each distinct stretch follows, dealt to parts by its
-    hash: those meet the ones of the other parts next.
+    Of borders with several parts, one of each distinct stretch follows with its hash, to be
+    matched with those of the other parts.
     """
     for table in _whole_parts(batches):
-        listed = [table.column(c).combine_chunks() for c in ("starts", "hashes")]
-        row = np.repeat(np.arange(table.num_rows), listed[0].value_lengths().to_numpy())
-        starts, hashes = (c.flatten().to_numpy() for c in listed)
-        border, parts = (table.column(c).to_numpy()[row] for c in ("border", "parts"))
-        order = np.lexsort((border, hashes))
-        same = (hashes[order][1:] == hashes[order][:-1]) & (border[order][1:] == border[order][:-1])
-
-        def marked(rows: np.ndarray, columns: dict[str, pa.Array]) -> pa.RecordBatch:
-            ids = {c: table.column(c).combine_chunks().take(pa.array(rows)) for c in ("doc_id", "text_hash")}
-            kinds = {"start": pa.int32(), "n": pa.int32()} | {c: table.schema.field(c).type for c in STRETCHES[2:]}
-            return pa.RecordBatch.from_pydict(ids | {c: columns.get(c, pa.nulls(len(rows), kind)) for c, kind in kinds.items()})
-
-        found = np.sort(order[np.append(same, False) | np.append(False, same)])
-        if len(found):
-            first = np.flatnonzero(np.append(True, (row[found][1:] != row[found][:-1]) | (starts[found][1:] != starts[found][:-1] + 1)))
-            n = np.diff(np.append(first, len(found))).astype(np.int32)
-            yield marked(row[found[first]], {"start": pa.array(starts[found[first]]), "n": pa.array(n)})
-
-        one = order[np.append(True, ~same)]
-        one = one[parts[one] > 1]
-        if len(one):
-            part = hashes[one] % parts[one]
-            by_part = np.lexsort((starts[one], part, row[one]))
-            one, part = one[by_part], part[by_part]
-            first = np.flatnonzero(np.append(True, (row[one][1:] != row[one][:-1]) | (part[1:] != part[:-1])))
-            lists = _lists(np.diff(np.append(first, len(one))), starts[one], hashes[one])
-            numbers = border[one[first]], part[first], np.ones(len(first), np.int64)
-            yield marked(row[one[first]], dict(zip(STRETCHES[2:], [*map(pa.array, numbers), *lists])))
+        backwards = _backwards(table.column("before").combine_chunks())
+        table = table.set_column(table.schema.get_field_index("before"), "before", backwards)
+        repeated, first = _corpus_order(table)
+        start, lead, parts = (table.column(c).to_numpy() for c in ("start", "lead", "parts"))
+
+        def marked(rows: np.ndarray, at: np.ndarray, n: np.ndarray, hashes: pa.Array) -> pa.RecordBatch:
+            ids = [table.column(c).combine_chunks().take(pa.array(rows)) for c in ("doc_id", "text_hash", "border")]
+            places = [pa.array(c.astype(np.int32)) for c in (start[rows] + at, n)]
+            return pa.RecordBatch.from_arrays([*ids, *places, hashes], ["doc_id", "text_hash", "border", "start", "n", "hash"])
+
+        edges = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+        rows, at = np.nonzero(edges == 1)
+        if len(rows):
+            yield marked(rows, at, np.nonzero(edges == -1)[1] - at, pa.nulls(len(rows), pa.int64()))
+
+        rows, at = np.nonzero(first & (parts > 1)[:, None])
+        if len(rows):
+            length, hashes = lead[rows] - at, np.zeros(len(rows), np.uint64)
+            for column, size in (("before", length), ("after", SPAN - length)):
+                data, offsets = byte_view(table.column(column).combine_chunks())
+                hashes = hashes * np.uint64(_BASE) + _hashes(_sums(data), offsets[rows], offsets[rows] + size)
+            yield marked(rows, at, np.ones(len(rows)), pa.array(hashes.view(np.int64)))
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,15 +227,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Of each text's UTF-8 bytes, those covered by ``SPAN`` bytes that also start anywhere else,
     in the same text or another one, are removed; ``kept`` is what is left, which may cut a
     character.  All stretches are judged on the texts as given.  A null text is empty, and a
-    text under ``SPAN`` bytes keeps everything.  Repeated rows repeat each other.  Stretches
-    are told apart by two 64-bit hashes, of their border and of themselves.
+    text under ``SPAN`` bytes keeps everything.  Repeated rows repeat each other.  Whole
+    phrases, and the stretches of a border that is ordered in parts, are told apart by 64-bit hashes.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("text_hash"), text.alias("text"))
     doc = f"doc_id {id_type}, text_hash long"
-    phrases = stored_copy(rows.mapInArrow(_parse, f"{doc}, border long, phrase long, start int, n int"), "phrases")
-    first = F.min_by(F.struct("doc_id", "text_hash", "start", "n"), F.struct("text_hash", "start")).alias("first")
+    phrases = stored_copy(rows.mapInArrow(_parse, f"{doc}, border long, phrase long, start int, lead int, n int"), "phrases")
+    first = F.min_by(F.struct("doc_id", "text_hash", "start", "lead", "n"), F.struct("text_hash", "start")).alias("first")
     dictionary = phrases.groupBy("border", "phrase").agg(F.count("*").alias("copies"), first)
     borders = dictionary.groupBy("border").agg(F.sum("copies").alias("all"), F.count("*").alias("distinct")).filter("all > 1")
     shared = stored_copy(dictionary.join(borders, "border"), "shared-phrases")
@@ -225,20 +248,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     parts = F.ceil(F.col("distinct") / BORDER_PHRASES).alias("parts")
     compared = shared.filter("distinct > 1").select("first.*", "border", parts)
-    compared = compared.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "n", "border", "parts")).alias("phrases"))
+    compared = compared.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("border", "parts", "start", "lead", "n")).alias("phrases"))
 
     def of_text(marks: DataFrame, how: str) -> DataFrame:
         marks = marks.withColumnsRenamed({"doc_id": "marked_id", "text_hash": "marked_hash"})
         return rows.join(marks, (F.col("text_hash") == F.col("marked_hash")) & F.col("doc_id").eqNullSafe(F.col("marked_id")), how).drop("marked_id", "marked_hash")
 
-    def compare(stretches: DataFrame) -> DataFrame:
-        dealt = stretches.repartition("border", "part").sortWithinPartitions("border", "part")
-        return dealt.mapInArrow(_repeated, f"{doc}, start int, n int, {stretch}")
-
-    stretch = "border long, part long, parts long, starts array<int>, hashes array<long>"
-    within = stored_copy(compare(of_text(compared, "inner").mapInArrow(_stretches, f"{doc}, {stretch}")), "compared-stretches")
-    across = compare(within.filter("parts IS NOT NULL").select(STRETCHES))
-    partly = within.union(across).filter("start IS NOT NULL").select("doc_id", "text_hash", "start", "n")
+    cut = f"""inline(transform(phrases, p -> struct(
+        p.border, pmod(text_hash, p.parts) AS part, p.parts, p.start, p.lead, p.n,
+        substring(CAST(text AS BINARY), p.start + 1, p.lead) AS before,
+        substring(CAST(text AS BINARY), p.start + p.lead + 1, p.n + {SPAN - 1} - p.lead) AS after)))"""
+    phrase_bytes = of_text(compared, "inner").selectExpr("doc_id", "text_hash", cut)
+    in_parse_order = phrase_bytes.repartition("border", "part").sortWithinPartitions("border", "part", "after")
+    ordered = stored_copy(in_parse_order.mapInArrow(_repeated, f"{doc}, border long, start int, n int, hash long"), "ordered-stretches")
+    distinct = ordered.filter("hash IS NOT NULL")
+    across = distinct.join(distinct.groupBy("border", "hash").count().filter("count > 1"), ["border", "hash"], "left_semi")
+    partly = ordered.filter("hash IS NULL").unionByName(across).select("doc_id", "text_hash", "start", "n")
     runs = whole.union(partly).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     marked = of_text(runs, "left").select("doc_id", "text", "runs")
     return marked.mapInArrow(_removed, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
