@@ -101,13 +101,15 @@ def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited text, whose second half comes from the next document.
 
     ``near_edited`` and ``near_next`` compare the document's fingerprint with those of the
-    edited text and of the next document (by falling ``doc_id``).
+    edited text and of the next document (by falling ``doc_id``).  ``placed_edited`` and
+    ``placed_next`` compare all their anchors, place by place.
     """
-    docs = texts(read_table(spark, base_dir, "documents"))
-    both = with_next(docs.withColumn("mark", syncmers.sample(F.col("text"))), ["text", "mark"]).withColumn("n_chars", F.char_length("text"))
+    both = with_next(texts(read_table(spark, base_dir, "documents")), ["text"]).withColumn("n_chars", F.char_length("text"))
     edited = both.withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_chars div 2), substring(next_text, 1, n_chars div 2))"))
-    edited = edited.withColumn("edited_mark", syncmers.sample(F.col("edited")))
-    return edited.select(
+    found = edited.select("*", *[syncmers.anchors(F.col(c)).alias(f"{c}_anchors") for c in ("text", "edited", "next_text")])
+    own, changed, following = (F.col(f"{c}_anchors") for c in ("text", "edited", "next_text"))
+    marked = found.select("*", syncmers.sample(own).alias("mark"), syncmers.sample(changed).alias("edited_mark"), syncmers.sample(following).alias("next_mark"))
+    return marked.select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
@@ -115,6 +117,8 @@ def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
         syncmers.as_text(F.col("edited_mark")).alias("edited_fingerprint"),
         syncmers.likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
         syncmers.likeness(F.col("mark"), F.col("next_mark")).alias("near_next"),
+        syncmers.shared_in_place(own, changed).alias("placed_edited"),
+        syncmers.shared_in_place(own, following).alias("placed_next"),
     )
 
 

@@ -45,6 +45,7 @@ def test_edited_texts_and_their_likeness(spark, scratch):
         half = len(text) // 2
         edited = text[: len(text) - half] + other[:half]
         assert row.n_chars == len(text) and row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert 0 <= row.near_edited <= 1 and 0 <= row.near_next <= 1
+        assert all(0 <= share <= 1 for share in (row.near_edited, row.near_next, row.placed_edited, row.placed_next))
+        assert text != other or row.placed_next == row.near_next == 1
         assert row.near_next == 1 or row.fingerprint != found[j].fingerprint
         assert marks.setdefault(text, row.fingerprint) == row.fingerprint
