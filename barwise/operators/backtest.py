@@ -84,8 +84,8 @@ def strategy_curves(positioned: DataFrame, key: str | Sequence[str] = "ticker",
     return curve.select(*keys, order, "position", "ret", "pnl", "equity", "drawdown")
 
 
-def backtest_metrics(curves: DataFrame, key: str | Sequence[str] = "ticker") -> DataFrame:
-    """Per series: ``sharpe, annual_return, annual_vol, max_drawdown``.
+def backtest_metrics(curves: DataFrame, key: str | Sequence[str] = "ticker", more: Sequence[Column] = ()) -> DataFrame:
+    """Per series: ``sharpe, annual_return, annual_vol, max_drawdown``, then the aggregates in ``more``.
 
     ``annual_return = mean(pnl) * 252`` and ``annual_vol = sample std(pnl) * sqrt(252)``;
     warm-up zero positions count.  Sharpe is their ratio, 0 when the volatility is 0.
@@ -95,11 +95,12 @@ def backtest_metrics(curves: DataFrame, key: str | Sequence[str] = "ticker") ->
         (F.avg("pnl") * TRADING_DAYS).alias("annual_return"),
         (F.stddev_samp("pnl") * math.sqrt(TRADING_DAYS)).alias("annual_vol"),
         F.coalesce(F.min("drawdown"), F.lit(0.0)).alias("max_drawdown"),
+        *more,
     )
     sharpe = F.when(F.col("annual_vol") == 0, F.lit(0.0)).otherwise(
         safe_ratio(F.col("annual_return"), F.col("annual_vol"))
     )
-    return agg.select(*keys, sharpe.alias("sharpe"), "annual_return", "annual_vol", "max_drawdown")
+    return agg.select(*keys, sharpe.alias("sharpe"), *agg.columns[len(keys):])
 
 
 def short_series(panel: DataFrame, key: str = "ticker", min_rows: int = MIN_BACKTEST_ROWS) -> DataFrame:

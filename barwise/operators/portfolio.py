@@ -275,27 +275,38 @@ def mean_variance_weights(covariance: DataFrame, settings: DataFrame) -> DataFra
     return rows.groupBy("portfolio_id").applyInPandas(solve, schema)
 
 
-def solve_status(specs: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Whether each portfolio's optimal weights were found: ``portfolio_id, members, days,
-    success, objective, message``.
-
-    ``aligned`` is :func:`align_returns` of ``specs`` (stored, as it is read twice).  A
-    portfolio with fewer than two days, or with a risk aversion or bounds that make no
-    sense, is reported and doesn't stop the others.
-    """
+def checked_settings(specs: DataFrame) -> DataFrame:
+    """``portfolio_id, members, risk_aversion, long_only, fault``; ``fault`` says what makes no
+    sense about a portfolio's settings and is null where all is well."""
     conf = specs.groupBy("portfolio_id").agg(
         F.count_distinct("ticker").alias("members"),
         F.count_distinct(F.struct("risk_aversion", "long_only")).alias("settings"),
         F.max("risk_aversion").alias("risk_aversion"), F.max(F.col("long_only").cast("int")).alias("long_only"),
     )
-    days = aligned.groupBy("portfolio_id").agg(F.count_distinct("date").alias("days"))
     aversion = F.col("risk_aversion")
     fault = (
         F.when(F.col("settings") != 1, "its rows disagree on risk_aversion or long_only")
         .when(aversion.isNull() | F.isnan(aversion) | (aversion < 0) | (aversion == float("inf")), "risk_aversion is not a finite number >= 0")
-        .when(F.col("days") < 2, "its members share fewer than two days of returns")
     )
-    conf = conf.join(days, "portfolio_id", "left").fillna(0, ["days"]).withColumn("fault", fault)
+    return conf.withColumn("fault", fault).drop("settings")
+
+
+def valid_settings(specs: DataFrame) -> DataFrame:
+    """``portfolio_id, risk_aversion, long_only`` of the portfolios whose settings make sense."""
+    return checked_settings(specs).filter("fault IS NULL").select("portfolio_id", "risk_aversion", "long_only")
+
+
+def solve_status(specs: DataFrame, aligned: DataFrame) -> DataFrame:
+    """Whether each portfolio's optimal weights were found: ``portfolio_id, members, days,
+    success, objective, message``.
+
+    ``aligned`` is :func:`align_returns` of ``specs`` (stored, as it is read twice).  A
+    portfolio with fewer than two days, or with a risk aversion or bounds that make no
+    sense, is reported and doesn't stop the others.
+    """
+    days = aligned.groupBy("portfolio_id").agg(F.count_distinct("date").alias("days"))
+    fault = F.coalesce("fault", F.when(F.col("days") < 2, "its members share fewer than two days of returns"))
+    conf = checked_settings(specs).join(days, "portfolio_id", "left").fillna(0, ["days"]).withColumn("fault", fault)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         lam, (lo, hi) = float(pdf["risk_aversion"].iloc[0]), bounds(bool(pdf["long_only"].iloc[0]))

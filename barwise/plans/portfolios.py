@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwise.operators import portfolio
+from barwise.operators import portfolio, rebalancing
 from barwise.operators.timeseries import log_returns
 from barwise.plans.common import RETURNS_SQL
 from barwise.session import stored_copy
@@ -64,6 +64,24 @@ def risk_aversion_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     return portfolio.risk_aversion_sweep(return_covariance(spark, base_dir), SWEEP_GRID)
 
 
+def portfolio_rebalance_weights(spark: SparkSession, base_dir: str, lookback: int = 252, hold: int = 21) -> DataFrame:
+    """The weights each portfolio would have held: set every ``hold`` days from the ``lookback`` days before.
+
+    ``set_after`` is the last day known when the weights were set; ``change`` is how far a
+    weight moved from the one before it (all of it at the first setting).
+    """
+    specs = _specs(spark, base_dir)
+    vectors = stored_copy(rebalancing.return_vectors(align_returns(spark, base_dir), lookback, hold), "return-vectors")
+    return rebalancing.weight_changes(rebalancing.rebalanced_weights(vectors, specs, lookback, hold))
+
+
+def portfolio_rebalance_backtest(spark: SparkSession, base_dir: str, lookback: int = 252, hold: int = 21) -> DataFrame:
+    """Metrics of every portfolio run with weights set every ``hold`` days from the ``lookback`` days before."""
+    vectors = stored_copy(rebalancing.return_vectors(align_returns(spark, base_dir), lookback, hold), "return-vectors")
+    weights = rebalancing.rebalanced_weights(vectors, _specs(spark, base_dir), lookback, hold)
+    return rebalancing.rebalance_metrics(rebalancing.rebalanced_curves(vectors, weights))
+
+
 ALIGNED_SQL = RETURNS_SQL + """,
 mem AS (SELECT DISTINCT portfolio_id, ticker FROM portfolio_specs),
 size AS (SELECT portfolio_id, count(*) AS m FROM mem GROUP BY portfolio_id),
