@@ -172,25 +172,26 @@ def run_backtest(panel: DataFrame, strategy: Strategy | None = None, key: str =
 
 
 def align_positions(panel: DataFrame, positions: DataFrame, strategy: str = "strategy",
-                    key: str = "ticker", order: str = "date", position: str = "position") -> DataFrame:
-    """Positions of every (strategy, ticker) placed on that ticker's panel dates.
+                    key: str = "ticker", order: str = "date", position: str = "position",
+                    carry: Sequence[str] = ()) -> DataFrame:
+    """Positions of every (strategy, ticker) placed on that ticker's panel dates, with the
+    panel's columns ``carry``.
 
     A date without a position row, or with a NULL position, is flat (0).  Position rows
     on dates the panel lacks are ignored.
     """
     pos = positions.groupBy(strategy, key, order).agg(F.max(position).alias(position))
     pairs = pos.select(strategy, key).distinct()
-    grid = pairs.join(panel.select(key, order), key)
+    grid = pairs.join(panel.select(key, order, *carry), key)
     return grid.join(pos, [strategy, key, order], "left").select(
-        strategy, key, order, F.coalesce(F.col(position), F.lit(0.0)).cast("double").alias(position)
+        strategy, key, order, F.coalesce(F.col(position), F.lit(0.0)).cast("double").alias(position), *carry
     )
 
 
 def positions_backtest(panel: DataFrame, positions: DataFrame, strategy: str = "strategy",
                        key: str = "ticker", order: str = "date") -> BacktestResult:
     """Backtest of user-supplied positions, one series per (strategy, ticker)."""
-    aligned = align_positions(panel, positions, strategy, key, order)
-    positioned = aligned.join(panel.select(key, order, "close"), [key, order])
+    positioned = align_positions(panel, positions, strategy, key, order, carry=["close"])
     curves = strategy_curves(positioned, [strategy, key], order)
     metrics = backtest_metrics(curves, [strategy, key])
     portfolio = portfolio_curve(
