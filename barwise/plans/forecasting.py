@@ -91,7 +91,8 @@ def forecast_positions(features: DataFrame) -> DataFrame:
 def forecast_strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Metrics of trading every ticker on its own out-of-sample return forecasts; flat on days without one."""
     features = stored_copy(build_features(spark, base_dir), "features")
-    positions = forecast_positions(features).withColumn("strategy", F.lit("forecast"))
+    # Stored, as the backtest reads positions twice: for the tickers and for the days.
+    positions = stored_copy(forecast_positions(features), "forecast-positions").withColumn("strategy", F.lit("forecast"))
     return positions_backtest(closes_of(spark, base_dir), positions).metrics.select(*METRIC_COLUMNS)
 
 
