@@ -178,12 +178,14 @@ def align_positions(panel: DataFrame, positions: DataFrame, strategy: str = "str
     panel's columns ``carry``.
 
     A date without a position row, or with a NULL position, is flat (0).  Position rows
-    on dates the panel lacks are ignored.
+    on dates the panel lacks are ignored.  Both sides have a row per ticker and date, so they are
+    always merged: stored positions take a few bits each, which makes any number look small
+    enough to send whole to every task.
     """
     pos = positions.groupBy(strategy, key, order).agg(F.max(position).alias(position))
     pairs = pos.select(strategy, key).distinct()
     grid = pairs.join(panel.select(key, order, *carry), key)
-    return grid.join(pos, [strategy, key, order], "left").select(
+    return grid.join(pos.hint("merge"), [strategy, key, order], "left").select(
         strategy, key, order, F.coalesce(F.col(position), F.lit(0.0)).cast("double").alias(position), *carry
     )
 

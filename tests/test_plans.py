@@ -55,3 +55,10 @@ def test_backtest_of_an_empty_panel_fails(spark, small, scratch):
     bars.limit(0).write.parquet(os.path.join(folder, "price_bars.parquet"))
     with pytest.raises(ValueError, match="empty"):
         bt.momentum_backtest(spark, folder)
+
+
+def test_positions_are_merged_onto_the_panel_not_broadcast(spark, small):
+    aligned = backtests.strategy_positions_aligned(spark, small)
+    assert aligned.collect()  # joins are settled as they run
+    joins = [line for line in _plan(aligned).split("\n") if "Join [" in line and "date#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
