cross_sectional_rank: rank small dates with one shuffle of the rows

Symptom: Ranking closes by date shuffled each row's date and close four times, after the panel was already clean.
Evidence: Over 10 times sf0.1 (0.04 GB) the query wrote 106 MB and read 118 MB of shuffle data; 44 MB of that cleans the panel, the rest counted values, ordered the counts by range and joined them back.
Fix: Dates no larger than an even share of the rows per partition are ranked by a plain rank window. Only larger dates still go through counts in ranges, so no date ends up in one long task.
Effect: at 1 GB of input CPU 376 -> 255 s, shuffle 1.03 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.20 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1228 -> 765 s, shuffle 5.54 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.26 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 364 -> 241 s, shuffle 1.03 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -33,24 +33,46 @@ def rank_partitions(rows: DataFrame) -> int:
 
 
 def spread_ranks(df: DataFrame, group: str, value: str, out: str, method: str = "average",
-                 descending: bool = False, partitions: int | None = None) -> DataFrame:
+                 descending: bool = False, partitions: int | None = None, many_groups: bool = False) -> DataFrame:
     """Adds ``out``, the rank of ``value`` within ``group``, for groups of any size.
 
     ``method`` is ``average`` (ties share the mean of their positions) or ``min`` (ties
     share the first position and leave gaps); ``descending`` ranks the largest first.
-    A rank window keeps a whole group in one task.  Here equal values are counted first,
-    on the map side, so a value that fills much of a group becomes one row.  The counts
-    are range-partitioned on ``(group, value)`` and stored once under the checkpoint
-    folder (this runs a job); a value's rank is the count of all rows before it, in its
-    own range and in the group's earlier ones.  The ranks are joined back to the rows,
-    where adaptive execution splits the rows of a frequent value.  ``df`` is read twice,
-    so pass a stored table.  Rows with a NULL group or value are dropped.
+    A rank window keeps a whole group in one task, so ranks come from :func:`_ranged_ranks`.
+    Set ``many_groups`` where most groups are small: those up to an even share of the rows
+    per partition are then ranked by a window, which moves each row once, and only larger
+    ones, fewer than there are partitions, by ranges.  ``df`` is read several times, so pass
+    a stored table.  Rows with a NULL group or value are dropped.
     """
     if method not in ("average", "min"):
         raise ValueError(f"method must be 'average' or 'min', got {method!r}")
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(value).desc() if descending else F.col(value).asc()
+    if not many_groups:
+        return _ranged_ranks(rows, group, value, out, method, order, n)
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    large = [row[0] for row in sizes.filter(F.col("_n") > df.count() / n).collect()]
+
+    by_value = Window.partitionBy(group).orderBy(order)
+    first, last = F.rank().over(by_value), F.count(F.lit(1)).over(by_value)
+    rank = ((first + last) / 2 if method == "average" else first).cast("double")
+    if not large:
+        return rows.withColumn(out, rank)
+    in_large = F.col(group).isin(large)
+    ranged = _ranged_ranks(rows.filter(in_large), group, value, out, method, order, n)
+    return rows.filter(~in_large).withColumn(out, rank).unionByName(ranged)
+
+
+def _ranged_ranks(rows: DataFrame, group: str, value: str, out: str, method: str, order: Column, n: int) -> DataFrame:
+    """The ranks of :func:`spread_ranks` for groups that may be too large for one task.
+
+    Equal values are counted first, on the map side, so a value that fills much of a group
+    becomes one row.  The counts are range-partitioned on ``(group, value)`` and stored once
+    under the checkpoint folder (this runs a job); a value's rank is the count of all rows
+    before it, in its own range and in the group's earlier ones.  The ranks are joined back
+    to the rows, where adaptive execution splits the rows of a frequent value.
+    """
     counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     ranged = counts.repartitionByRange(n, F.col(group), order).withColumn("_range", F.spark_partition_id())
     ranged = stored_copy(ranged, "value-counts")

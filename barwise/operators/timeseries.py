@@ -116,14 +116,14 @@ def cross_sectional_rank(panel: DataFrame, value: str = "close", by: str = "date
     """Rank of ``value`` within each ``by`` (highest first); ties share a rank and leave gaps.
 
     A rank window gathers each ``by`` group (every ticker of a date) into one task.
-    With ``large_groups`` the ranks come from range-partitioned counts instead
-    (:func:`barwise.operators.evaluation.spread_ranks`), sized so that each task ranks a
-    bounded number of rows however many tickers a date holds; this runs jobs at once.
+    With ``large_groups`` only groups that fit a task are ranked that way, and larger ones by
+    range-partitioned counts (:func:`barwise.operators.evaluation.spread_ranks`), so that each
+    task ranks a bounded number of rows however many tickers a date holds; this runs jobs at once.
     """
     name = out or f"rank_{value}"
     if large_groups:
         rows = stored_copy(panel, "rank-rows")
-        ranked = spread_ranks(rows, by, value, name, "min", True, rank_partitions(rows))
+        ranked = spread_ranks(rows, by, value, name, "min", True, rank_partitions(rows), many_groups=True)
         return ranked.withColumn(name, F.col(name).cast("bigint"))
     w = Window.partitionBy(by).orderBy(F.col(value).desc())
     return panel.withColumn(name, F.rank().over(w).cast("bigint"))

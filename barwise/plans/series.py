@@ -59,8 +59,8 @@ def rolling_avg_volume(spark: SparkSession, base_dir: str, window: int = 20) ->
 def cross_sectional_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rank of each ticker's close among all tickers on the same date (1 = highest).
 
-    A date holds every listed ticker, so the ranks are spread over range partitions
-    rather than gathered per date.
+    A date with more than an even share of the rows is ranked over range partitions
+    rather than in one task.
     """
     ranked = ts.cross_sectional_rank(closes_of(spark, base_dir), large_groups=True)
     return ranked.select("date", "ticker", "close", "rank_close")

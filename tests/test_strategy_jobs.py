@@ -90,6 +90,23 @@ def test_ranks_of_mostly_tied_values_are_native(spark, method, descending):
     assert sorted(map(tuple, ranked.toPandas()[["g", "v", "r"]].values)) == sorted(map(tuple, want.values))
 
 
+@pytest.mark.parametrize("method, descending", [("average", True), ("min", True), ("min", False)])
+def test_ranks_of_large_and_small_groups_together(spark, method, descending):
+    groups = ["large"] * 300 + [f"small {i % 60}" for i in range(300)] + [None, "small 1", "empty"]
+    values = [float(i % 7) for i in range(600)] + [1.0, None, None]
+    frame = spark.createDataFrame(list(zip(groups, values)), "g STRING, v DOUBLE")
+    ranked = evaluation.spread_ranks(frame.union(frame.limit(400)), "g", "v", "r", method, descending, 5, many_groups=True)
+    rows = frame.union(frame.limit(400)).toPandas().dropna()
+    want = rows.assign(r=rows.groupby("g")["v"].rank(method=method, ascending=not descending))
+    assert sorted(map(tuple, ranked.toPandas()[["g", "v", "r"]].values)) == sorted(map(tuple, want.values))
+
+
+def test_ranks_of_small_groups_move_each_row_once(spark):
+    frame = spark.range(400).selectExpr("id % 40 AS g", "CAST(id % 9 AS DOUBLE) AS v")
+    plan = evaluation.spread_ranks(frame, "g", "v", "r", "min", partitions=5, many_groups=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_solve_status_names_each_fault(spark):
     returns = return_rows(spark, {"A": [0.01, -0.02, 0.03, 0.0], "B": [0.0, 0.01, -0.01, 0.02], "C": [0.01]})
     specs = [(1, "A", 1.0, True), (1, "B", 1.0, True), (1, "B", 1.0, True), (2, "A", -1.0, True), (3, "A", 1.0, True),
