return_correlation: send returns to portfolios by the year, not by the day

Symptom: Each daily return was shuffled as its own row, once for every portfolio that lists its ticker, and then pivoted in pandas.
Evidence: Over 10 times sf0.1 (0.04 GB) the query shuffled 81 MB: 40 MB cleans the panel, and 35 MB in 2,485,634 rows took returns to their portfolio's year.
Fix: A ticker's returns of a year are put in one row where they already lie together, before they are joined to the portfolios. The matrix of a portfolio's year is filled from these rows without a pivot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 346 -> 412 s, shuffle 0.82 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 235 -> 171 MB; at 6 GB of input CPU 1488 -> 1018 s, shuffle 4.97 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 470 -> 337 MB; with hot keys, at 1 GB of input CPU 414 -> 320 s, shuffle 0.82 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 235 -> 171 MB.

@@ -37,9 +37,18 @@ def members(specs: DataFrame) -> DataFrame:
 
 
 def member_returns(specs: DataFrame, returns: DataFrame) -> DataFrame:
-    """``portfolio_id, date, ticker, ret`` for every member return."""
-    return members(specs).join(returns.select("date", "ticker", "ret"), "ticker").select(
-        "portfolio_id", "date", "ticker", "ret"
+    """The rows of ``returns`` with a ``portfolio_id``, once for every portfolio that lists their ticker."""
+    return members(specs).join(returns, "ticker").select("portfolio_id", *returns.columns)
+
+
+def yearly_returns(returns: DataFrame) -> DataFrame:
+    """``ticker, year, days, rets``: one row for each year of a ticker, with its days of the year and returns.
+
+    Returns that lie together by ticker, as :func:`barwise.operators.timeseries.log_returns`
+    leaves them, are put in lists where they are.
+    """
+    return returns.dropna(subset=["date", "ret"]).groupBy("ticker", F.year("date").alias("year")).agg(
+        F.collect_list(F.dayofyear("date").cast("smallint")).alias("days"), F.collect_list("ret").alias("rets")
     )
 
 
@@ -58,11 +67,26 @@ def align_returns(specs: DataFrame, returns: DataFrame) -> DataFrame:
 
 
 def _block_partials(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per ordered pair of tickers: partial sums over the dates both have, in one block."""
-    pid = int(pdf["portfolio_id"].iloc[0])
+    """:func:`_pair_partials` of one portfolio's rows of one year."""
     wide = pdf.pivot_table(index="date", columns="ticker", values="ret", aggfunc="first")
-    names = list(wide.columns)
-    x = wide.to_numpy(dtype=float)
+    return _pair_partials(int(pdf["portfolio_id"].iloc[0]), list(wide.columns), wide.to_numpy(dtype=float))
+
+
+def _yearly_partials(pdf: pd.DataFrame) -> pd.DataFrame:
+    """:func:`_pair_partials` of one portfolio's :func:`yearly_returns` of one year."""
+    pdf = pdf.sort_values("ticker")
+    x = np.full((367, len(pdf)), np.nan)
+    for column, (days, rets) in enumerate(zip(pdf["days"], pdf["rets"])):
+        x[days[::-1], column] = rets[::-1]  # the first return of a repeated day counts
+    traded = ~np.isnan(x).all(axis=1)
+    return _pair_partials(int(pdf["portfolio_id"].iloc[0]), list(pdf["ticker"]), x[traded])
+
+
+def _pair_partials(pid: int, names: list[str], x: np.ndarray) -> pd.DataFrame:
+    """Per ordered pair of tickers: partial sums over the dates both have, in one block.
+
+    ``x`` holds a row per date and a column per ticker, NaN where a ticker has no return.
+    """
     mask = ~np.isnan(x)
     x0 = np.where(mask, x, 0.0)
     m = mask.astype(float)
@@ -106,12 +130,16 @@ def pair_moments(rows: DataFrame) -> DataFrame:
     """Per (portfolio, ordered ticker pair): common dates ``days``, means, co-moments and
     whether each side is constant over those dates.
 
-    ``rows`` holds ``portfolio_id, date, ticker, ret``.
+    ``rows`` holds ``portfolio_id, date, ticker, ret``, or ``portfolio_id`` and the columns of
+    :func:`yearly_returns`, which take less room on their way to their portfolio's year.
     """
-    blocks = rows.withColumn("_block", F.year("date"))
-    partials = blocks.groupBy("portfolio_id", "_block").applyInPandas(
-        lambda pdf: _block_partials(pdf.drop(columns=["_block"])), PARTIAL_SCHEMA
-    )
+    if "rets" in rows.columns:
+        partials = rows.groupBy("portfolio_id", "year").applyInPandas(_yearly_partials, PARTIAL_SCHEMA)
+    else:
+        blocks = rows.withColumn("_block", F.year("date"))
+        partials = blocks.groupBy("portfolio_id", "_block").applyInPandas(
+            lambda pdf: _block_partials(pdf.drop(columns=["_block"])), PARTIAL_SCHEMA
+        )
     pair = Window.partitionBy("portfolio_id", "ticker_a", "ticker_b")
     total = F.sum("n").over(pair)
     merged = partials.withColumn("_n", total).withColumn(
@@ -144,7 +172,7 @@ def return_correlation(specs: DataFrame, returns: DataFrame) -> DataFrame:
     mem = members(specs)
     pairs = mem.alias("a").join(mem.alias("b"), "portfolio_id").filter(F.col("a.ticker") < F.col("b.ticker"))
     pairs = pairs.select("portfolio_id", F.col("a.ticker").alias("ticker_a"), F.col("b.ticker").alias("ticker_b"))
-    mom = pair_moments(member_returns(specs, returns)).filter(F.col("ticker_a") < F.col("ticker_b"))
+    mom = pair_moments(member_returns(specs, yearly_returns(returns))).filter(F.col("ticker_a") < F.col("ticker_b"))
     joined = pairs.join(mom, ["portfolio_id", "ticker_a", "ticker_b"], "left")
     return joined.select(
         "portfolio_id", "ticker_a", "ticker_b", pearson_from_moments().alias("corr"),

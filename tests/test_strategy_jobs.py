@@ -10,9 +10,10 @@ import pandas as pd
 import pytest
 
 from barwise.operators import evaluation, portfolio
+from barwise.operators.timeseries import log_returns
 from barwise.plans import backtests, ingest, portfolios
 from barwise.sources.panel import price_panel
-from helpers import day, return_rows
+from helpers import close_panel, day, return_rows
 
 METRICS = ["sharpe", "annual_return", "annual_vol", "max_drawdown"]
 
@@ -107,6 +108,30 @@ def test_ranks_of_small_groups_move_each_row_once(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_correlation_over_years_with_gaps_and_repeated_rows(spark):
+    rng = np.random.default_rng(3)
+    days = pd.date_range("2019-12-20", "2021-01-10").date
+    frame = pd.DataFrame([(d, t, rng.normal()) for d in days for t in "ABCD" if rng.random() < 0.8], columns=["date", "ticker", "ret"])
+    odd = pd.DataFrame([(days[0], "E", 0.5), (days[1], "E", None), (None, "A", 0.1)], columns=frame.columns)
+    rows = pd.concat([frame, frame[:200], odd]).astype(object)
+    returns = spark.createDataFrame(rows.where(rows.notna(), None).values.tolist(), "date DATE, ticker STRING, ret DOUBLE")
+    specs = spark.createDataFrame([(p, t) for p, held in [(1, "ABBC"), (2, "BDEZ")] for t in held], "portfolio_id BIGINT, ticker STRING")
+    wide = pd.concat([frame, odd[:1]]).pivot(index="date", columns="ticker", values="ret").assign(Z=np.nan)
+    got = {(r.portfolio_id, r.ticker_a, r.ticker_b): (r.corr, r.days) for r in portfolio.return_correlation(specs, returns).collect()}
+    assert set(got) == {(1, "A", "B"), (1, "A", "C"), (1, "B", "C")} | {(2, a, b) for a, b in ["BD", "BE", "BZ", "DE", "DZ", "EZ"]}
+    for (_, a, b), (corr, shared) in got.items():
+        both = wide[[a, b]].astype(float).dropna()
+        assert shared == len(both)
+        assert corr == pytest.approx(both[a].corr(both[b])) if shared > 1 else corr is None
+
+
+def test_returns_are_shuffled_to_portfolios_by_the_year(spark):
+    returns = log_returns(close_panel(spark, {"A": range(1, 500), "B": range(2, 300)}))
+    yearly = portfolio.yearly_returns(returns)
+    assert yearly._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {(r.ticker, r.year): len(r.rets) for r in yearly.collect()} == {("A", 2024): 365, ("A", 2025): 133, ("B", 2024): 297}
+
+
 def test_solve_status_names_each_fault(spark):
     returns = return_rows(spark, {"A": [0.01, -0.02, 0.03, 0.0], "B": [0.0, 0.01, -0.01, 0.02], "C": [0.01]})
     specs = [(1, "A", 1.0, True), (1, "B", 1.0, True), (1, "B", 1.0, True), (2, "A", -1.0, True), (3, "A", 1.0, True),
